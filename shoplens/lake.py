@@ -72,8 +72,8 @@ class Lake:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        from shoplens.plans.dims import dim_product
-        return dim_product(self.silver("products"), self.raw("sub_categories"),
+        from shoplens.plans.dims import catalogue_products, dim_product
+        return dim_product(catalogue_products(self.raw("products")), self.raw("sub_categories"),
                            self.raw("categories"))
 
     @cached_property

@@ -22,6 +22,16 @@ def dim_calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame
         F.last_day("date").alias("month_end"))
 
 
+def catalogue_products(raw_products: DataFrame) -> DataFrame:
+    """Products whose id occurs on exactly one row and whose cost and markup
+    are positive, with text trimmed and empty text as NULL."""
+    from shoplens.operators.contract import PRODUCTS
+    from shoplens.operators.quality import clean_to_contract, duplicate_key_flag
+
+    cleaned = duplicate_key_flag(clean_to_contract(raw_products, PRODUCTS), ("product_id",))
+    return cleaned.where(~F.col("_dup_key") & (F.col("cost") > 0) & (F.col("markup") > 0)).drop("_dup_key")
+
+
 def dim_product(products: DataFrame, sub_categories: DataFrame, categories: DataFrame) -> DataFrame:
     """Products flattened with their sub-category and category names. The
     sub-category id is taken from the sub-category row, so an orphan
