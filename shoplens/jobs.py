@@ -126,3 +126,116 @@ def funnel_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_stats(spark: SparkSession, root: str) -> DataFrame:
     return Lake(spark, root).monthly_stats
+
+
+# -- measures ---------------------------------------------------------------
+def _kpis():
+    from shoplens.plans import kpis
+
+    return kpis
+
+
+def kpi_cac(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return _kpis().kpi_cac(lake.dim_customer, lake.marketing_payback, lake.actions, lake.start, lake.end)
+
+
+def kpi_channel_return(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return _kpis().kpi_channel_return(lake.marketing_payback, lake.actions)
+
+
+def kpi_cumulative_return(spark: SparkSession, root: str) -> DataFrame:
+    return _kpis().kpi_cumulative_return(Lake(spark, root).marketing_payback)
+
+
+def kpi_customer_base(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return _kpis().kpi_customer_base(lake.rfm_history, lake.fact_sales, lake.start, lake.end)
+
+
+def kpi_churn_retention(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return _kpis().kpi_churn_retention(lake.rfm_history, lake.start, lake.end)
+
+
+def kpi_average_ticket(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return _kpis().kpi_average_ticket(lake.fact_sales, lake.start, lake.end)
+
+
+def kpi_segment_mix(spark: SparkSession, root: str) -> DataFrame:
+    return _kpis().kpi_segment_mix(Lake(spark, root).rfm_segments)
+
+
+def kpi_recurrence(spark: SparkSession, root: str) -> DataFrame:
+    return _kpis().kpi_recurrence(Lake(spark, root).monthly_stats)
+
+
+def kpi_funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return _kpis().kpi_funnel_conversion(Lake(spark, root).funnel_monthly)
+
+
+def kpi_abandonment_loss(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    k = _kpis()
+    return k.kpi_abandonment_loss(lake.funnel_monthly,
+                                  k.kpi_average_ticket(lake.fact_sales, lake.start, lake.end))
+
+
+def kpi_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    return _kpis().kpi_year_over_year(Lake(spark, root).monthly_stats)
+
+
+def kpi_executive_summary(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    k = _kpis()
+    churn = k.kpi_churn_retention(lake.rfm_history, lake.start, lake.end)
+    cac = k.kpi_cac(lake.dim_customer, lake.marketing_payback, lake.actions, lake.start, lake.end)
+    return k.kpi_executive_summary(lake.monthly_stats, lake.marketing_payback, churn, cac)
+
+
+def kpi_ltv_12m(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return _kpis().kpi_ltv_12m(lake.fact_sales, lake.start, lake.end)
+
+
+def kpi_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return _kpis().kpi_cohort_retention(Lake(spark, root).fact_sales)
+
+
+def kpi_top_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _kpis().kpi_top_customers(Lake(spark, root).fact_sales)
+
+
+def kpi_promo_only_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _kpis().kpi_promo_only_customers(Lake(spark, root).silver("shop_orders"))
+
+
+def kpi_at_risk_list(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return _kpis().kpi_at_risk_list(lake.rfm_segments, lake.dim_customer, lake.rfm_legend, lake.end)
+
+
+def reconcile_orders_events(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return _kpis().reconcile_orders_events(lake.silver("shop_orders"), lake.silver("ga_events"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return _kpis().approx_order_value_quantiles(lake.silver("shop_orders"), lake.start, lake.end)
+
+
+def kpi_funnel_by_region(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans.funnel import funnel_by_region
+
+    lake = Lake(spark, root)
+    return funnel_by_region(lake.silver("ga_events"), lake.start, lake.end)
+
+
+def approx_distinct_sessions_monthly(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans.funnel import approx_distinct_sessions
+
+    lake = Lake(spark, root)
+    return approx_distinct_sessions(lake.silver("ga_events"), lake.start, lake.end)

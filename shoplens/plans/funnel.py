@@ -102,14 +102,16 @@ def funnel_by_region(events: DataFrame, start: dt.date, end: dt.date) -> DataFra
 
 
 def approx_distinct_sessions(events: DataFrame, start: dt.date, end: dt.date,
-                             rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct sessions per month and stage; at
-    this relative standard deviation small counts come out exact."""
+                             lg_k: int = 14) -> DataFrame:
+    """Estimated distinct sessions per month and stage from mergeable HLL
+    sketches (DataSketches). Small groups stay in the sketch's exact list
+    mode; large ones have a relative standard error of about 1.04 / 2^(lg_k/2)
+    (0.8% at the default). Per-day sketches could be stored and unioned."""
     staged = staged_events(events, start, end)
     key = F.xxhash64(F.col("ga_session_id"), F.col("user_pseudo_id"),
                      F.col("ga_session_id").isNull(), F.col("user_pseudo_id").isNull())
     counts = staged.groupBy("month_end", "stage").agg(
-        F.approx_count_distinct(key, rsd).alias("_n"))
+        F.hll_sketch_agg(key, lg_k).alias("_sketch"))
     return counts.select("month_end", F.col("stage").cast("int").alias("stage"),
                          stage_name(F.col("stage")).alias("stage_name"),
-                         F.col("_n").cast("double").alias("sessions_approx"))
+                         F.hll_sketch_estimate("_sketch").cast("double").alias("sessions_approx"))
