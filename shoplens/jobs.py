@@ -239,3 +239,175 @@ def approx_distinct_sessions_monthly(spark: SparkSession, root: str) -> DataFram
 
     lake = Lake(spark, root)
     return approx_distinct_sessions(lake.silver("ga_events"), lake.start, lake.end)
+
+
+# -- audits and profiles ------------------------------------------------------
+PRIMARY_KEYS = {
+    "shop_orders": ("order_id",), "order_items": ("order_item_id",), "customers": ("customer_id",),
+    "products": ("product_id",), "categories": ("category_id",),
+    "sub_categories": ("sub_category_id",), "mkt_campaigns": ("campaign_id",),
+    "mkt_actions": ("action_id",), "mkt_spend": ("date", "action_id"),
+}
+
+FOREIGN_KEYS = (
+    ("sub_categories", "category_id", "categories", "category_id"),
+    ("products", "sub_category_id", "sub_categories", "sub_category_id"),
+    ("shop_orders", "customer_id", "customers", "customer_id"),
+    ("order_items", "order_id", "shop_orders", "order_id"),
+    ("order_items", "product_id", "products", "product_id"),
+    ("mkt_spend", "action_id", "mkt_actions", "action_id"),
+    ("mkt_actions", "campaign_id", "mkt_campaigns", "campaign_id"),
+)
+
+# Business rules over the orders and customers as stored, with their date
+# columns read as yyyy-MM-dd[( |T)HH:mm:ss]; each returns an error count.
+BUSINESS_RULES = {
+    "delivered_before_shipped":
+        "SELECT count(*) FROM {shop_orders} WHERE delivery_date < shipped_date",
+    "ordered_before_signup":
+        "SELECT count(*) FROM {shop_orders} o JOIN {customers} c ON o.customer_id = c.customer_id "
+        "WHERE CAST(to_date(o.order_date) AS TIMESTAMP_NTZ) < c.signup_date",
+}
+
+
+def _union(frames):
+    out = None
+    for f in frames:
+        out = f if out is None else out.unionByName(f)
+    return out
+
+
+def audit_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.audits import audit_primary_key as pk
+
+    lake = Lake(spark, root)
+    return _union(pk(lake.raw(t), t, key) for t, key in PRIMARY_KEYS.items())
+
+
+def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.audits import audit_foreign_key
+
+    lake = Lake(spark, root)
+    return _union(audit_foreign_key(lake.raw(c), c, cc, lake.raw(p), p, pc)
+                  for c, cc, p, pc in FOREIGN_KEYS)
+
+
+def audit_sql_rule(spark: SparkSession, root: str) -> DataFrame:
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from shoplens.functions.dates import parse_timestamp_text
+    from shoplens.operators.audits import run_sql_rules
+
+    lake = Lake(spark, root)
+    tag = uuid.uuid4().hex[:8]
+    views = {"shop_orders": f"rule_orders_{tag}", "customers": f"rule_customers_{tag}"}
+    lake.raw("shop_orders").withColumns({
+        c: parse_timestamp_text(F.col(c)) for c in ("order_date", "shipped_date", "delivery_date")
+    }).createOrReplaceTempView(views["shop_orders"])
+    lake.raw("customers").withColumn(
+        "signup_date", parse_timestamp_text(F.col("signup_date"))
+    ).createOrReplaceTempView(views["customers"])
+    try:
+        return run_sql_rules(spark, {n: sql.format(**views) for n, sql in BUSINESS_RULES.items()})
+    finally:
+        for v in views.values():
+            spark.catalog.dropTempView(v)
+
+
+def reconcile_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.audits import reconcile_order_totals as reconcile
+
+    lake = Lake(spark, root)
+    return reconcile(lake.raw("shop_orders"), lake.raw("order_items"))
+
+
+def profile_numeric(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.profiling import profile_numeric as profile
+
+    return profile(Lake(spark, root).raw("order_items"), CONTRACT["order_items"].columns)
+
+
+def profile_categorical(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.profiling import profile_categorical as profile
+
+    cols = ["order_date", "shipped_date", "delivery_date", "order_status", "payment_method",
+            "transaction_id", "action_code"]
+    return profile(Lake(spark, root).raw("shop_orders"), cols)
+
+
+def audit_schema(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.audits import audit_schema as schema
+    from shoplens.sources.tables import find_table
+
+    names = ("shop_orders", "order_items", "customers", "ga_events", "mkt_spend")
+    tables = {n: find_table(spark, root, n) for n in names}
+    return schema(spark, tables, {n: CONTRACT[n] for n in names})
+
+
+def audit_nulls_blanks(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.audits import audit_nulls_blanks as audit
+
+    return audit(Lake(spark, root).raw("customers"), CONTRACT["customers"],
+                 ["first_name", "email", "city", "state"])
+
+
+def audit_types(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.audits import audit_types as audit
+
+    return audit(Lake(spark, root).raw("shop_orders"), CONTRACT["shop_orders"])
+
+
+def audit_unique(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.audits import audit_unique as audit
+
+    lake = Lake(spark, root)
+    return audit(lake.raw("customers"), "customers", ["customer_id"]).unionByName(
+        audit(lake.raw("products"), "products", ["name"]))
+
+
+def audit_numeric(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.audits import audit_numeric as audit
+
+    return audit(Lake(spark, root).raw("order_items"), CONTRACT["order_items"])
+
+
+def audit_regex(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.audits import audit_regex as audit
+
+    return audit(Lake(spark, root).raw("customers"), CONTRACT["customers"])
+
+
+def audit_domain(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.audits import audit_domain as audit
+
+    return audit(Lake(spark, root).raw("customers"), CONTRACT["customers"])
+
+
+def audit_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every audit on every contract table, stacked; a table whose audit
+    cannot be planned (absent, or missing a column) is skipped."""
+    from shoplens.operators import audits as A
+    from shoplens.sources.tables import find_table
+
+    frames = []
+    for name, contract in CONTRACT.items():
+        df = find_table(spark, root, name)
+        if df is None:
+            continue
+        try:
+            blank = [f.name for f in contract.fields if f.required and f.type == "string"]
+            checks = (A.null_blank_checks(df, contract, blank) + A.type_checks(df, contract)
+                      + A.numeric_checks(df, contract) + A.pattern_checks(df, contract)
+                      + A.domain_checks(df, contract))
+            parts = [A.report(df, name, checks)]
+            if contract.key:
+                parts.append(A.audit_primary_key(df, name, contract.key))
+            uniques = [f.name for f in contract.fields if f.unique and f.name not in contract.key]
+            if uniques:
+                parts.append(A.audit_unique(df, name, uniques))
+            frames.append(_union(parts))
+        except Exception:  # an unusable table is skipped, the report goes on
+            continue
+    return _union(frames)
