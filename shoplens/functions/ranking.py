@@ -42,19 +42,19 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
     ranged = materialize(ranged)
     part = F.shiftright(F.col(_ROW), 33)
     stats = (ranged.groupBy(part.alias(_PART), *group_cols)
-             .agg(F.min(_ROW).alias("_first"), F.count(F.lit(1)).alias("_cnt")))
+             .agg(F.min(_ROW).alias("_rank_first"), F.count(F.lit(1)).alias("_rank_cnt")))
     by_group = Window.partitionBy(*group_cols)
     stats = stats.withColumn(
-        "_offset",
-        F.sum("_cnt").over(by_group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)))
+        "_rank_offset",
+        F.sum("_rank_cnt").over(by_group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)))
     if size_col:
-        stats = stats.withColumn(size_col, F.sum("_cnt").over(by_group))
-    stats = stats.drop("_cnt")
+        stats = stats.withColumn(size_col, F.sum("_rank_cnt").over(by_group))
+    stats = stats.drop("_rank_cnt")
     joined = ranged.withColumn(_PART, part).join(stats, [_PART, *group_cols], "inner")
     ranked = joined.withColumn(
         rank_col,
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col(_ROW) - F.col("_first") + 1).cast("long"))
-    return ranked.drop(_ROW, _PART, "_first", "_offset")
+        (F.coalesce(F.col("_rank_offset"), F.lit(0)) + F.col(_ROW) - F.col("_rank_first") + 1).cast("long"))
+    return ranked.drop(_ROW, _PART, "_rank_first", "_rank_offset")
 
 
 def tile_of(rank: Column, size: Column, tiles: int) -> Column:

@@ -411,3 +411,61 @@ def audit_report(spark: SparkSession, root: str) -> DataFrame:
         except Exception:  # an unusable table is skipped, the report goes on
             continue
     return _union(frames)
+
+
+# -- commerce -----------------------------------------------------------------
+def price_items_asof(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans.commerce import price_items_asof as asof
+
+    lake = Lake(spark, root)
+    return asof(lake.silver("order_items"), lake.silver("shop_orders"), lake.raw("price_changes"),
+                lake.raw("products"))
+
+
+def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans.commerce import order_totals as totals
+
+    lake = Lake(spark, root)
+    return totals(lake.silver("shop_orders"), lake.silver("order_items"))
+
+
+def shipping_by_region(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans.commerce import shipping_by_region as shipping
+
+    lake = Lake(spark, root)
+    return shipping(lake.silver("shop_orders"), lake.silver("customers"))
+
+
+def campaign_daily_share(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans.commerce import campaign_daily_share as shares
+
+    lake = Lake(spark, root)
+    return shares(lake.actions, lake.start, lake.end)
+
+
+def campaign_catalog(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans.commerce import campaign_catalog as catalog
+
+    lake = Lake(spark, root)
+    return catalog(lake.raw("mkt_actions"), lake.raw("mkt_campaigns"))
+
+
+def budget_rollup(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans.marketing import budget_rollup as rollup
+
+    lake = Lake(spark, root)
+    return rollup(lake.silver("mkt_spend"), lake.actions, lake.campaigns)
+
+
+def stitch_session_identity(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans.commerce import stitch_session_identity as stitch
+
+    lake = Lake(spark, root)
+    return stitch(lake.silver("ga_events"), lake.silver("shop_orders"), lake.silver("customers"))
+
+
+def enrich_utm(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.plans.commerce import enrich_utm as enrich
+
+    lake = Lake(spark, root)
+    return enrich(lake.silver("shop_orders"), lake.actions, lake.campaigns)

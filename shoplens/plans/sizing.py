@@ -1,0 +1,17 @@
+"""Broadcasts that are checked, not assumed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a derived side may have and still be shipped to every executor.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when the side has at most `max_rows` rows (counted,
+    stopping at the bound); otherwise leave the join to a shuffle, where
+    adaptive execution splits skewed partitions."""
+    seen = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if seen <= max_rows else df
