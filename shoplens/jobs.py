@@ -469,3 +469,138 @@ def enrich_utm(spark: SparkSession, root: str) -> DataFrame:
 
     lake = Lake(spark, root)
     return enrich(lake.silver("shop_orders"), lake.actions, lake.campaigns)
+
+
+# -- pipelines that write tables ----------------------------------------------
+def _out(spark: SparkSession, name: str) -> str:
+    from shoplens.session import output_root
+
+    return output_root(spark, name)
+
+
+def gold_build(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the gold star schema under the session's warehouse folder."""
+    from shoplens.plans.gold import build_gold
+
+    return build_gold(Lake(spark, root), _out(spark, "gold"))
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Gate all ten contract tables into silver and quarantine folders and
+    append to the quality log; returns this run's log rows."""
+    import uuid
+
+    from shoplens.operators.quality import run_quality_gate
+
+    lake = Lake(spark, root)
+    base = _out(spark, "quality")
+    run_id = uuid.uuid4().hex
+    results = run_quality_gate({n: lake.raw(n) for n in CONTRACT}, CONTRACT, f"{base}/silver",
+                               f"{base}/quarantine", f"{base}/quality_log", run_id)
+    rows = [(r.table_name, r.rows_read, r.rows_kept, r.rows_quarantined, float(r.reject_pct), r.status)
+            for r in results]
+    from shoplens.operators.quality import QUALITY_LOG_SCHEMA
+
+    return spark.createDataFrame(rows, QUALITY_LOG_SCHEMA)
+
+
+def ingest_erp_extract(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources.erp import WHOLE_TABLES
+    from shoplens.sources.erp import ingest_erp_extract as ingest
+
+    lake = Lake(spark, root)
+    names = (*WHOLE_TABLES, "shop_orders", "order_items")
+    return ingest(spark, {n: lake.raw(n) for n in names}, _out(spark, "bronze_erp"))
+
+
+def extract_since_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources.erp import extract_since_cutoff as extract
+
+    lake = Lake(spark, root)
+    return extract(lake.raw("shop_orders"), lake.raw("order_items"))
+
+
+def ingest_marketing_api(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources.marketing_api import land_api_pages
+
+    return land_api_pages(Lake(spark, root).raw("api_pages"), _out(spark, "bronze_marketing"))
+
+
+def ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.sources.clickstream import ingest_manifest as manifest
+
+    return manifest(Lake(spark, root).raw("ga_events"))
+
+
+def export_jsonl(spark: SparkSession, root: str) -> DataFrame:
+    """Write shop_orders as JSON lines and read the files back."""
+    from shoplens.sources.exports import export_jsonl as export
+    from shoplens.sources.exports import read_jsonl
+
+    orders = Lake(spark, root).raw("shop_orders")
+    path = _out(spark, "export_jsonl/shop_orders")
+    export(orders, path)
+    return read_jsonl(spark, path, orders.schema)
+
+
+def export_json_array(spark: SparkSession, root: str) -> DataFrame:
+    """Write customers as JSON-array documents of at most 10,000 rows."""
+    from shoplens.sources.exports import export_json_array as export
+
+    customers = Lake(spark, root).raw("customers")
+    return export(customers, _out(spark, "export_json_array/customers"), max_rows=10_000)
+
+
+def export_relational(spark: SparkSession, root: str) -> DataFrame:
+    """Write fact_sales to an embedded, process-local database and read it
+    back (money as double)."""
+    import uuid
+
+    from shoplens.sources.exports import export_relational as export
+    from shoplens.sources.exports import read_relational
+
+    url = f"jdbc:derby:memory:shoplens_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    export(Lake(spark, root).fact_sales, url, "fact_sales", props)
+    back = read_relational(spark, url, "fact_sales", props)
+    # Derby reports unquoted identifiers in upper case.
+    return back.toDF(*[c.lower() for c in back.columns])
+
+
+def sink_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver events with one output per landed file, sorted by time."""
+    from pyspark.sql import functions as F
+
+    from shoplens.operators.quality import OK, REASON, tag_table
+    from shoplens.sources.sinks import file_report, sink_by_file
+
+    tagged = tag_table(Lake(spark, root).raw("ga_events"), CONTRACT["ga_events"], keep=("load_file",))
+    silver = tagged.where(F.col(REASON) == OK).drop(REASON)
+    path = _out(spark, "silver_events_by_file")
+    sink_by_file(silver, path)
+    return file_report(spark, path)
+
+
+def normalize_locale(spark: SparkSession, root: str) -> DataFrame:
+    from shoplens.operators.cleansing import normalize_locale as normalize
+
+    return normalize(Lake(spark, root).raw("shop_orders"))
+
+
+def load_contract_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Register every contract table found under `root` as a view named
+    after it and report which were found, with their row counts."""
+    from pyspark.sql import functions as F
+
+    from shoplens.sources.tables import load_contract_tables as load
+
+    found = load(spark, root, CONTRACT)
+    out = None
+    for name in CONTRACT:
+        if name in found:
+            part = found[name].agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("table_name"), F.lit(True).alias("found"), F.col("rows").cast("bigint"))
+        else:
+            part = spark.createDataFrame([(name, False, None)], "table_name string, found boolean, rows bigint")
+        out = part if out is None else out.unionByName(part)
+    return out

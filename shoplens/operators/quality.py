@@ -64,8 +64,10 @@ def cast_to_contract(col: Column, source_type: T.DataType, target: str) -> Colum
     raise ValueError(f"unknown contract type {target!r}")
 
 
-def clean_to_contract(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Project onto the contract's columns, in contract order, cleaned."""
+def clean_to_contract(df: DataFrame, contract: TableContract,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project onto the contract's columns, in contract order, cleaned;
+    `keep` names extra columns (such as lineage) carried through as they are."""
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in contract.fields:
@@ -74,7 +76,7 @@ def clean_to_contract(df: DataFrame, contract: TableContract) -> DataFrame:
         else:
             c = F.lit(None)
         cols.append(c.cast(spark_type(f.type)).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(k) for k in keep])
 
 
 def _field_rules(f: Field) -> list[tuple[Column, str]]:
@@ -112,7 +114,7 @@ def duplicate_key_flag(df: DataFrame, key: tuple[str, ...], flag: str = "_dup_ke
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop(*renamed)
 
 
-def tag_rejects(cleaned: DataFrame, contract: TableContract) -> DataFrame:
+def tag_rejects(cleaned: DataFrame, contract: TableContract, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add `reject_reason`: the first failing rule, else 'OK'.
 
     Order: a duplicated primary key (every copy is rejected), then column by
@@ -128,12 +130,13 @@ def tag_rejects(cleaned: DataFrame, contract: TableContract) -> DataFrame:
         for cond, label in _field_rules(f):
             reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
     reason = F.lit(OK) if reason is None else reason.otherwise(F.lit(OK))
-    return df.select(*[F.col(c) for c in contract.columns], reason.alias(REASON))
+    return df.select(*[F.col(c) for c in contract.columns], *[F.col(k) for k in keep],
+                     reason.alias(REASON))
 
 
-def tag_table(raw: DataFrame, contract: TableContract) -> DataFrame:
+def tag_table(raw: DataFrame, contract: TableContract, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean and tag a raw table: one row per input row, repeats kept."""
-    return tag_rejects(clean_to_contract(raw, contract), contract)
+    return tag_rejects(clean_to_contract(raw, contract, keep), contract, keep)
 
 
 def silver_rows(tagged: DataFrame) -> DataFrame:
@@ -196,3 +199,25 @@ def run_gate(tagged: DataFrame, contract: TableContract, silver_path: str,
         silver_rows(kept).write.mode("overwrite").parquet(silver_path)
     kept.unpersist()
     return result
+
+
+def run_quality_gate(tables: dict[str, DataFrame], contracts: dict[str, TableContract],
+                     silver_root: str, quarantine_root: str, log_path: str,
+                     run_id: str) -> list[GateResult]:
+    """Gate every table: publish silver on a pass, always publish the
+    quarantine, and append one row per table to the quality log. A critical
+    table does not stop the others."""
+    results = []
+    for name, contract in contracts.items():
+        if name not in tables:
+            continue
+        tagged = tag_table(tables[name], contract)
+        results.append(run_gate(tagged, contract, f"{silver_root.rstrip('/')}/{name}",
+                                f"{quarantine_root.rstrip('/')}/{name}"))
+    if results:
+        spark = next(iter(tables.values())).sparkSession
+        rows = [(run_id, r.table_name, r.rows_read, r.rows_kept, r.rows_quarantined,
+                 float(r.reject_pct), r.status) for r in results]
+        spark.createDataFrame(rows, "run_id string, " + QUALITY_LOG_SCHEMA).write.mode(
+            "append").parquet(log_path)
+    return results
