@@ -38,38 +38,62 @@ EVENT_SCHEMA = T.StructType([
 MANIFEST_SCHEMA = "file string, status string, rows bigint, bad_rows bigint"
 
 
-def read_event_files(spark: SparkSession, paths: list[str],
+def landing_units(spark: SparkSession, landing_root: str) -> dict[str, str]:
+    """Export files waiting in a landing folder, by name: plain files, or
+    Hive-style sub-folders `load_file=<name>` holding one export each."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(landing_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    units = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory() and name.startswith("load_file="):
+            units[name.split("=", 1)[1]] = status.getPath().toString()
+        elif status.isFile():
+            units[name] = status.getPath().toString()
+    return units
+
+
+def read_event_files(spark: SparkSession, landing_root: str, paths: list[str],
                      schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
-    """Read newline-delimited JSON files with the declared schema; a line
+    """Read newline-delimited JSON exports with the declared schema; a line
     that does not parse keeps its text in `_corrupt_record`, and a file that
-    cannot be read at all is skipped rather than failing the job."""
+    cannot be read at all is skipped rather than failing the job. Each row
+    carries the name of the export it came from in `source_file`."""
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     df = (spark.read.schema(with_corrupt)
           .option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", CORRUPT)
           .option("ignoreCorruptFiles", "true")
+          .option("basePath", landing_root)
           .json(paths))
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    name = F.col("load_file") if "load_file" in df.columns else F.col("_metadata.file_name")
+    out = df.withColumn("source_file", name)
+    return out.drop("load_file") if "load_file" in df.columns else out
 
 
-def ingest_clickstream_files(spark: SparkSession, paths: Iterable[str], bronze_path: str,
+def ingest_clickstream_files(spark: SparkSession, landing_root: str, bronze_path: str,
                              landed: Iterable[str] = ()) -> DataFrame:
-    """Land each new export file as its own bronze output and report it.
+    """Land each new export file of a landing folder as its own bronze
+    output (a partition of `bronze_path`) and report it.
 
     Files whose name is in `landed` (from an earlier run) are skipped, so a
     restart lands nothing twice. All new files are read by one distributed
-    scan and written in one job, partitioned by source file; the manifest is
-    computed from what was written.
+    scan and written by one job; the manifest is computed from what was
+    written. No new file gives an empty report and a warning.
     """
     done = set(landed)
-    todo = [p for p in paths if p.rstrip("/").rsplit("/", 1)[-1] not in done]
+    todo = {n: p for n, p in landing_units(spark, landing_root).items() if n not in done}
     if not todo:
-        log.warning("no new clickstream files to land")
+        log.warning("no new clickstream files to land under %s", landing_root)
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    rows = read_event_files(spark, todo)
-    (rows.write.mode("append").partitionBy("source_file").parquet(bronze_path))
-    written = spark.read.parquet(bronze_path).where(
-        F.col("source_file").isin([p.rstrip("/").rsplit("/", 1)[-1] for p in todo]))
+    rows = read_event_files(spark, landing_root, sorted(todo.values()))
+    rows.write.mode("append").partitionBy("source_file").parquet(bronze_path)
+    written = spark.read.parquet(bronze_path).where(F.col("source_file").isin(sorted(todo)))
     manifest = written.groupBy(F.col("source_file").alias("file")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(CORRUPT).isNotNull()).alias("bad_rows"))
     return manifest.select("file", F.when(F.col("bad_rows") == 0, "ok").otherwise("partial").alias("status"),
