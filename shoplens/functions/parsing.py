@@ -26,5 +26,6 @@ def parse_percent_column(col: Column, default: float = 0.0) -> Column:
     number = F.translate(F.regexp_replace(text, "%", ""), ",", ".").try_cast("double")
     once = F.when(has_pct, number / 100).otherwise(number)
     scaled = F.when(once > 1, once / 100).otherwise(once)
-    clamped = F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0))
+    # greatest/least skip NULLs, so clamp only parsed values.
+    clamped = F.when(scaled.isNotNull(), F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0)))
     return F.coalesce(clamped, F.lit(float(default)))
