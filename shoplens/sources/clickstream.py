@@ -92,7 +92,11 @@ def ingest_clickstream_files(spark: SparkSession, landing_root: str, bronze_path
         log.warning("no new clickstream files to land under %s", landing_root)
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     rows = read_event_files(spark, landing_root, sorted(todo.values()))
-    rows.write.mode("append").partitionBy("source_file").parquet(bronze_path)
+    # Contiguous runs of files per task: one output file per export, and a
+    # very large export is still split over several tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(n, F.col("source_file").asc(), F.col("event_timestamp").asc_nulls_last())
+     .write.mode("append").partitionBy("source_file").parquet(bronze_path))
     written = spark.read.parquet(bronze_path).where(F.col("source_file").isin(sorted(todo)))
     manifest = written.groupBy(F.col("source_file").alias("file")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(CORRUPT).isNotNull()).alias("bad_rows"))

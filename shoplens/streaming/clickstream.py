@@ -5,19 +5,18 @@ Both read a landing folder as a file stream (one export file, or one
 `load_file=<name>` sub-folder, per day), keep their progress in a
 checkpoint folder and can be stopped and restarted at any point. Lateness
 is unbounded by design (an event may be re-delivered any number of days
-later), so the deduplication state grows with the distinct events; on a
-cluster use the RocksDB state store provider.
+later). Deduplicated landing therefore keeps its memory in the bronze table
+itself, partitioned by event day, and each batch reads back only the days
+it touches; the daily funnel keeps its distinct sessions in the streaming
+state store (use the RocksDB provider on a cluster).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.dates import parse_date_text
 from shoplens.functions.text import clean_text
@@ -29,7 +28,7 @@ LANDING_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("load_file",
 DEDUP_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("first_file", T.StringType())])
 
 
-def read_landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 64) -> DataFrame:
+def read_landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 512) -> DataFrame:
     """The landing folder as a stream of rows, oldest files first. A flat
     file's name stands in for `load_file` when no sub-folder names it."""
     stream = (spark.readStream.schema(LANDING_SCHEMA)
@@ -39,39 +38,65 @@ def read_landing_stream(spark: SparkSession, landing_root: str, files_per_batch:
     return stream.withColumn("load_file", F.coalesce(F.col("load_file"), F.col("_metadata.file_name")))
 
 
-def _first_sighting(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an event identity once: on its first batch, with the smallest
-    file holding it in that batch; later re-deliveries emit nothing."""
-    if state.exists:
-        return
-    # One identity's copies in this batch: a handful of rows.
-    files = [f for b in batches for f in b["load_file"].dropna()]
-    first = min(files) if files else None
-    state.update((first,))
-    row = dict(zip(IDENTITY, key))
-    row["first_file"] = first
-    yield pd.DataFrame([row], columns=DEDUP_SCHEMA.fieldNames())
-
-
-def deduplicated_events(stream: DataFrame) -> DataFrame:
-    """Each distinct event identity (every column but the file) once, with
-    the first file that held it. State is keyed by the identity itself and
-    kept for good, since re-deliveries may come arbitrarily late."""
-    return stream.select(*IDENTITY, "load_file").groupBy(*IDENTITY).applyInPandasWithState(
-        _first_sighting, outputStructType=DEDUP_SCHEMA,
-        stateStructType="first_file string", outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout)
+def _event_day() -> Column:
+    """Bronze partition key: the event's date when readable, else NULL."""
+    return parse_date_text(clean_text(F.col("event_date")))
+
+
+def _landed_rows(spark: SparkSession, bronze_path: str, days: list) -> DataFrame | None:
+    """Identities already in bronze for the given event days; only those
+    day partitions are read."""
+    try:
+        landed = spark.read.parquet(bronze_path)
+    except AnalysisException:
+        return None  # nothing landed yet
+    known = [d for d in days if d is not None]
+    cond = F.col("event_day").isin(known) if known else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col("event_day").isNull()
+    return landed.where(cond).select(*[F.col(c).alias(f"_old_{c}") for c in IDENTITY])
+
+
+def land_new_events(batch: DataFrame, bronze_path: str) -> None:
+    """Write the batch's event identities that bronze does not hold yet.
+
+    Copies inside the batch collapse to one row carrying the smallest file;
+    identities already landed (by an earlier batch, or by an interrupted
+    attempt at this one) are removed by an anti join against just the
+    bronze partitions of the event days the batch touches. Re-running a
+    batch therefore writes nothing twice.
+    """
+    spark = batch.sparkSession
+    firsts = batch.groupBy(*IDENTITY).agg(F.min("load_file").alias("first_file")).withColumn(
+        "event_day", _event_day())
+    days = [r[0] for r in firsts.select("event_day").distinct().collect()]  # days in one batch
+    landed = _landed_rows(spark, bronze_path, days)
+    if landed is not None:
+        same = None
+        for c in IDENTITY:
+            term = F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+            same = term if same is None else same & term
+        firsts = firsts.join(landed, same, "left_anti")
+    # About one file per day; a very busy day is still split over tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.xxhash64(*IDENTITY)
+    (firsts.repartitionByRange(n, F.col("event_day").asc(), spread.asc())
+     .write.mode("append").partitionBy("event_day").parquet(bronze_path))
+
+
+def read_bronze_events(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The deduplicated bronze events, without their partition key."""
+    return spark.read.parquet(bronze_path).select(*DEDUP_SCHEMA.fieldNames())
 
 
 def run_clickstream_dedup(spark: SparkSession, landing_root: str, bronze_path: str,
-                          checkpoint: str, files_per_batch: int = 64) -> None:
+                          checkpoint: str, files_per_batch: int = 512) -> None:
     """Land everything currently in the landing folder into bronze, each
-    event exactly once, and stop. The file sink commits each batch in its
-    log together with the checkpoint, so a restart never writes a row twice."""
-    query = (deduplicated_events(read_landing_stream(spark, landing_root, files_per_batch))
-             .writeStream.format("parquet").option("path", bronze_path)
-             .option("checkpointLocation", checkpoint).outputMode("append")
+    event identity exactly once with the first file that held it, and stop.
+    Progress lives in the checkpoint, so a restart resumes where it left."""
+    query = (read_landing_stream(spark, landing_root, files_per_batch)
+             .writeStream.foreachBatch(lambda batch, _id: land_new_events(batch, bronze_path))
+             .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -99,7 +124,7 @@ def daily_funnel(stream: DataFrame) -> DataFrame:
 
 
 def run_daily_funnel(spark: SparkSession, landing_root: str, table_path: str, checkpoint: str,
-                     files_per_batch: int = 64) -> None:
+                     files_per_batch: int = 512) -> None:
     """Bring the daily funnel table up to date with the landing folder and
     stop. Each batch rewrites the (small) table from the complete counts, so
     re-running a batch after a failure leaves the same table."""

@@ -3,7 +3,9 @@
 import os
 import tempfile
 
-from shoplens.streaming.clickstream import LANDING_SCHEMA, run_clickstream_dedup, run_daily_funnel
+from shoplens.streaming.clickstream import (
+    LANDING_SCHEMA, read_bronze_events, run_clickstream_dedup, run_daily_funnel,
+)
 
 DAY1 = 1704103200000000  # 2024-01-01 10:00 UTC
 DAY2 = DAY1 + 86_400_000_000
@@ -29,19 +31,19 @@ def test_dedup_survives_restart_and_keeps_first_file(spark):
     _land(spark, landing, "ga_export_20240101_00.jsonl", [a, b, b])
     _land(spark, landing, "ga_export_20240102_00.jsonl", [a, c])
     run_clickstream_dedup(spark, landing, bronze, ckpt, files_per_batch=1)
-    first = {(r.ga_session_id, r.first_file) for r in spark.read.parquet(bronze).collect()}
+    first = {(r.ga_session_id, r.first_file) for r in read_bronze_events(spark, bronze).collect()}
     assert first == {("s0", "ga_export_20240101_00.jsonl"), ("s1", "ga_export_20240101_00.jsonl"),
                      ("s2", "ga_export_20240102_00.jsonl")}
     # A stop, a new file, and a restart from the same checkpoint.
     _land(spark, landing, "ga_export_20240103_00.jsonl", [c, d, a])
     run_clickstream_dedup(spark, landing, bronze, ckpt, files_per_batch=1)
-    rows = spark.read.parquet(bronze).collect()
+    rows = read_bronze_events(spark, bronze).collect()
     assert len(rows) == 4
     assert {r.ga_session_id: r.first_file for r in rows}["s3"] == "ga_export_20240103_00.jsonl"
     # Copies in one batch resolve to the smallest file.
     other = os.path.join(base, "bronze2")
     run_clickstream_dedup(spark, landing, other, os.path.join(base, "ckpt2"), files_per_batch=10)
-    again = {r.ga_session_id: r.first_file for r in spark.read.parquet(other).collect()}
+    again = {r.ga_session_id: r.first_file for r in read_bronze_events(spark, other).collect()}
     assert again["s0"] == "ga_export_20240101_00.jsonl" and len(again) == 4
 
 
