@@ -604,3 +604,37 @@ def load_contract_tables(spark: SparkSession, root: str) -> DataFrame:
             part = spark.createDataFrame([(name, False, None)], "table_name string, found boolean, rows bigint")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# -- models built by purpose ---------------------------------------------------
+def attribution_model(spark: SparkSession, root: str) -> DataFrame:
+    """Multi-touch attribution of completed orders to marketing actions."""
+    from shoplens.plans.journeys import attribution_model as attribute
+
+    lake = Lake(spark, root)
+    return attribute(lake.fact_sales, lake.silver("shop_orders"), lake.silver("ga_events"),
+                     lake.campaigns, lake.actions, lake.start, lake.end)
+
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Churn probability per buyer at the latest month-end (MLlib)."""
+    from shoplens.plans.churn import churn_prediction as predict
+
+    lake = Lake(spark, root)
+    return predict(lake.rfm_history, lake.dim_customer)
+
+
+def marketing_mix_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel's contribution to weekly sales from its adstocked spend."""
+    from shoplens.plans.mix import marketing_mix_model as mmm
+
+    lake = Lake(spark, root)
+    return mmm(lake.silver("mkt_spend"), lake.actions, lake.fact_sales, lake.start, lake.end)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units per category for the next three months, with backtest errors."""
+    from shoplens.plans.forecast import demand_forecast as forecast
+
+    lake = Lake(spark, root)
+    return forecast(lake.fact_sales, lake.dim_product, lake.end)
