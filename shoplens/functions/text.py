@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any script: ASCII controls such as tab
-# and newline, and Unicode space separators such as the no-break space.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space trimmed from both ends of text: the ASCII white space
+# characters (space, tab, line feed, vertical tab, form feed, carriage
+# return) and the Unicode space separators (no-break space, Ogham space
+# mark, en quad through hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space).
+WHITE_SPACE = (
+    " \t\n\x0b\x0c\r"
+    "             "
+    "    　"
+)
 
 
 def trim_spaces(col: Column) -> Column:
     """Trim white space, Unicode spaces included, from both ends."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def clean_text(col: Column) -> Column:

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import materialize
+
 
 def monthly_demand(fact_sales: DataFrame, dim_product: DataFrame, level: str = "category") -> DataFrame:
     """Units sold per series and month, with a zero for every month between
@@ -82,7 +84,9 @@ def demand_forecast(fact_sales: DataFrame, dim_product: DataFrame, end, horizon:
     than the last-value baseline's, and the last value otherwise; both
     errors are reported so a reader can judge the forecast.
     """
-    history = monthly_demand(fact_sales.where(F.col("sale_date") <= F.lit(end)), dim_product, level)
+    # A few rows per series, read by the forecast, the backtest and the
+    # baseline: fix them once rather than recompute the sales fact each time.
+    history = materialize(monthly_demand(fact_sales.where(F.col("sale_date") <= F.lit(end)), dim_product, level))
     fc = forecast_from(history, horizon)
     errors = backtest(history, horizon)
     last_value = history.groupBy("series").agg(F.max_by("quantity", "month").alias("_last_value"))

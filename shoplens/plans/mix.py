@@ -19,6 +19,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import materialize
+
 
 def weekly_spend(spend: DataFrame, actions: DataFrame) -> DataFrame:
     return spend.join(actions.select("action_id", F.col("source").alias("channel")), "action_id", "inner").groupBy(
@@ -49,8 +51,11 @@ def marketing_mix_model(spend: DataFrame, actions: DataFrame, fact_sales: DataFr
     """Per channel: spend, coefficient, contribution, share and return; one
     row with a NULL channel holds the base."""
     in_period = (F.col("week") >= F.date_trunc("week", F.lit(start)).cast("date")) & (F.col("week") <= F.lit(end))
-    sales = weekly_revenue(fact_sales).where(in_period)
-    stock = adstock(weekly_spend(spend, actions), sales.select("week"), decay, carryover_weeks).where(in_period)
+    # Weekly rows (one per week, and per channel and week) are read several
+    # times below; fix them once.
+    sales = materialize(weekly_revenue(fact_sales).where(in_period))
+    stock = materialize(adstock(weekly_spend(spend, actions), sales.select("week"), decay,
+                                carryover_weeks).where(in_period))
     # Channel names may differ only in case, so columns get positional names.
     channels = sorted(r[0] for r in stock.select("channel").distinct().collect() if r[0] is not None)
     slots = {c: f"_ch{i}" for i, c in enumerate(channels)}

@@ -198,3 +198,18 @@ def test_daily_share_worked_case(spark):
     day1 = {r.action_id: round(r.share, 10) for r in rows if r.day == D(2024, 1, 1)}
     assert day2 == {1: 0.45, 2: 0.30, 3: 0.25}
     assert day1 == {1: 0.6, 2: 0.4}
+
+
+def test_trim_matches_unicode_space_rule(spark):
+    import re
+
+    from shoplens.functions.text import WHITE_SPACE, clean_text
+
+    samples = ["  a b ", " x　", "\t\n", "", None, "​z", "é ", "   "]
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = [r[0] for r in df.select(clean_text(F.col("s"))).collect()]
+    pattern = re.compile(r"^[\s   -     　]+|"
+                         r"[\s   -     　]+$")
+    want = [None if s is None or pattern.sub("", s) == "" else pattern.sub("", s) for s in samples]
+    assert got == want
+    assert all(c.isspace() for c in WHITE_SPACE)
