@@ -42,18 +42,26 @@ def classify_traffic(events: DataFrame) -> DataFrame:
     return pairs.withColumn("traffic", traffic_class(F.col("source"), F.col("medium")))
 
 
-def first_sessions(events: DataFrame) -> DataFrame:
+def first_sessions(events: DataFrame, order: str = "session_id") -> DataFrame:
     """Per identified user, the first session: the smallest session id as
-    text, ties broken by campaign, source and medium (NULLs last).
+    text (`order="session_id"`, the original report's rule, although ids are
+    random), or the session whose earliest event is first (`"time"`); ties
+    are broken by campaign, source and medium (NULLs last).
 
     A min over a struct is an aggregate, so it is computed map-side first and
     a heavy user costs no more than a light one.
     """
-    sessions = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", "ga_session_id", "campaign", "source", "medium")
+    sessions = events.where(F.col("user_id").isNotNull())
+    if order == "time":
+        sessions = sessions.groupBy("user_id", "ga_session_id", "campaign", "source", "medium").agg(
+            F.min("event_timestamp").alias("_t"))
+    else:
+        sessions = sessions.select("user_id", "ga_session_id", "campaign", "source", "medium",
+                                   F.lit(0).alias("_t"))
     # NULLs sort first in a struct, so each nullable part carries an
     # is-null flag ahead of it to sort NULLs last.
     key = F.struct(
+        F.col("_t").isNull().alias("nt"), F.col("_t").alias("t"),
         F.col("ga_session_id").isNull().alias("n0"), F.col("ga_session_id").alias("s"),
         F.col("campaign").isNull().alias("n1"), F.col("campaign").alias("c"),
         F.col("source").isNull().alias("n2"), F.col("source").alias("so"),
@@ -67,10 +75,11 @@ def first_sessions(events: DataFrame) -> DataFrame:
         F.col("_first.m").alias("medium"))
 
 
-def first_touch_attribution(events: DataFrame, campaigns: DataFrame, actions: DataFrame) -> DataFrame:
+def first_touch_attribution(events: DataFrame, campaigns: DataFrame, actions: DataFrame,
+                            order: str = "session_id") -> DataFrame:
     """Each identified user's first session, resolved to a campaign by code
     and to an action by (campaign, source, medium); action dates are ignored."""
-    first = first_sessions(events)
+    first = first_sessions(events, order)
     by_code = unique_lookup(campaigns, ["code"], ["campaign_id"], "mkt_campaigns.code")
     by_channel = unique_lookup(actions, ["campaign_id", "source", "medium"], ["action_id"],
                                "mkt_actions (campaign_id, source, medium)")

@@ -83,19 +83,21 @@ def funnel_monthly(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame
 def funnel_by_region(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Monthly stage counts split by the session's region (the smallest
     region any of its events carries, NULL when none), with each region's
-    share of the month's and stage's sessions."""
-    staged = staged_events(events, start, end)
-    region = events.select("ga_session_id", "user_pseudo_id", "region").groupBy(
-        "ga_session_id", "user_pseudo_id").agg(F.min("region").alias("_region"))
+    share of the month's and stage's sessions.
+
+    Events collapse to distinct (month, stage, session) before meeting the
+    per-session regions, so the join carries sessions, not events.
+    """
+    visits = staged_events(events, start, end).select(
+        "month_end", "stage", "ga_session_id", "user_pseudo_id").distinct()
+    region = events.groupBy("ga_session_id", "user_pseudo_id").agg(F.min("region").alias("_region"))
     # NULL-safe join: NULL session ids and pseudo ids are values too.
-    s = staged.alias("e").join(
+    s = visits.alias("e").join(
         region.alias("r"),
         F.col("e.ga_session_id").eqNullSafe(F.col("r.ga_session_id"))
         & F.col("e.user_pseudo_id").eqNullSafe(F.col("r.user_pseudo_id")), "left")
-    s = s.select("e.month_end", "e.stage", "e.ga_session_id", "e.user_pseudo_id",
-                 F.col("r._region").alias("region"))
-    counts = s.groupBy("month_end", "region", "stage").agg(
-        F.countDistinct(session_key()).alias("sessions"))
+    counts = s.groupBy(F.col("e.month_end").alias("month_end"), F.col("r._region").alias("region"),
+                       F.col("e.stage").alias("stage")).agg(F.count(F.lit(1)).alias("sessions"))
     total = F.sum("sessions").over(Window.partitionBy("month_end", "stage"))
     return counts.select("month_end", "region", F.col("stage").cast("int").alias("stage"),
                          "sessions", (F.col("sessions") / total).alias("share"))

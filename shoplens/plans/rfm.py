@@ -106,11 +106,17 @@ def rfm_history(dim_customer: DataFrame, fact_sales: DataFrame,
     )
 
 
-def rfm_scores(history: DataFrame, tiles: int = TILES) -> DataFrame:
+def rfm_scores(history: DataFrame, tiles: int = TILES, buyers_only: bool = False,
+               monetary: str = "profit") -> DataFrame:
     """Quintile scores per month-end: R by days since purchase descending
-    (NULLs last), F by orders, M by profit, ties by customer id. Customers
-    without orders take part in the tiling but score 0."""
-    base = history.select("month_end", "customer_id", "days_since_purchase", "orders", "profit")
+    (NULLs last), F by orders, M by `monetary` (profit, as the original
+    report; or revenue), ties by customer id. Customers without orders take
+    part in the tiling but score 0, unless `buyers_only`, which tiles the
+    buyers alone."""
+    base = history.select("month_end", "customer_id", "days_since_purchase", "orders",
+                          F.col(monetary).alias("profit"))
+    if buyers_only:
+        base = base.where(F.col("orders") > 0)
     cid = F.col("customer_id").asc()
     r = rank_within(base, ["month_end"], [F.col("days_since_purchase").desc_nulls_last(), cid],
                     rank_col="_rank_r", size_col="_n")
@@ -123,6 +129,9 @@ def rfm_scores(history: DataFrame, tiles: int = TILES) -> DataFrame:
     scores = [F.when(buyer, F.col(c)).otherwise(F.lit(0)).cast("int").alias(c)
               for c in ("score_r", "score_f", "score_m")]
     out = m.select("month_end", "customer_id", *scores)
+    if buyers_only:
+        zero = [F.lit(0).cast("int").alias(c) for c in ("score_r", "score_f", "score_m")]
+        out = out.unionByName(history.where(F.col("orders") == 0).select("month_end", "customer_id", *zero))
     return out.withColumn("score_total",
                           (F.col("score_r") + F.col("score_f") + F.col("score_m")).cast("int"))
 

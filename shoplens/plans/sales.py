@@ -42,7 +42,7 @@ def allocate_order_charges(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def fact_sales(orders: DataFrame, items: DataFrame, dim_customer: DataFrame,
-               net_of_allocated_discount: bool = False) -> DataFrame:
+               net_of_allocated_discount: bool = False, proration_base: str = "header") -> DataFrame:
     """One row per line of a completed order (an order without lines keeps
     one row), with prorated charges, revenue, cost, profit and the days
     since the customer's first purchase.
@@ -50,16 +50,24 @@ def fact_sales(orders: DataFrame, items: DataFrame, dim_customer: DataFrame,
     The acquisition action is the customer's first-touch action, not the
     order's. Net revenue subtracts the whole order's discount from each line
     unless `net_of_allocated_discount` is set; profit ignores discount and
-    shipping.
+    shipping. Charges are prorated over gross + discount − shipping
+    (`proration_base="header"`, the original report's base, whose shares
+    need not add up to one) or over the sum of the order's line values
+    (`"lines"`, whose shares always do).
     """
     done = orders.where(F.upper(F.col("order_status")) == "COMPLETED")
     lines = items.select("order_item_id", "order_id", "product_id", "quantity",
                          "unit_cost", "item_value", "price")
     cust = dim_customer.select("customer_id", "action_id", "first_purchase_date")
     rows = done.join(lines, "order_id", "left").join(cust, "customer_id", "left")
-    alloc = charge_allocations(
-        _base(F.col("gross_amount"), F.col("discount"), F.col("shipping_cost")),
-        F.col("item_value"), F.col("discount"), F.col("shipping_cost"), F.col("free_shipping"))
+    if proration_base == "lines":
+        totals = lines.groupBy("order_id").agg(F.sum(money(F.col("item_value"))).alias("_lines_total"))
+        rows = rows.join(totals, "order_id", "left")
+        base = F.col("_lines_total")
+    else:
+        base = _base(F.col("gross_amount"), F.col("discount"), F.col("shipping_cost"))
+    alloc = charge_allocations(base, F.col("item_value"), F.col("discount"), F.col("shipping_cost"),
+                               F.col("free_shipping"))
     qty = F.col("quantity").cast("decimal(20,0)")
     gross_rev = money(F.col("price")) * qty
     line_cost = money(F.col("unit_cost")) * qty

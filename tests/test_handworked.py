@@ -213,3 +213,57 @@ def test_trim_matches_unicode_space_rule(spark):
     want = [None if s is None or pattern.sub("", s) == "" else pattern.sub("", s) for s in samples]
     assert got == want
     assert all(c.isspace() for c in WHITE_SPACE)
+
+
+def test_corrected_allocation_options(spark):
+    orders = spark.createDataFrame([_order(1)], ORDER_SCHEMA)
+    items = spark.createDataFrame([(11, 1, 5, 2, 10.0, 60.0, 30.0), (12, 1, 6, 1, 25.0, 40.0, 40.0)],
+                                  ITEM_SCHEMA)
+    cust = spark.createDataFrame([(1, 7, D(2024, 3, 5))], CUST_SCHEMA)
+    rows = {r.item_id: r for r in fact_sales(orders, items, cust, net_of_allocated_discount=True,
+                                             proration_base="lines").collect()}
+    assert (rows[11].discount, rows[12].discount) == (Decimal("6.00"), Decimal("4.00"))
+    assert (rows[11].net_revenue, rows[12].net_revenue) == (Decimal("54.00"), Decimal("36.00"))
+
+
+def test_buyers_only_tiling(spark):
+    history = spark.createDataFrame(
+        [(D(2024, 1, 31), i, days, orders, Decimal(profit), Decimal(profit))
+         for i, days, orders, profit in [(1, 50, 1, "5"), (2, 40, 2, "4"), (3, 30, 1, "3"),
+                                         (4, 20, 3, "2"), (5, 10, 1, "1"), (6, None, 0, "0")]],
+        "month_end date, customer_id bigint, days_since_purchase int, orders bigint, "
+        "profit decimal(18,2), revenue decimal(18,2)")
+    scores = {r.customer_id: r for r in rfm_scores(history, buyers_only=True).collect()}
+    assert [scores[i].score_r for i in range(1, 7)] == [1, 2, 3, 4, 5, 0]
+    assert scores[6].score_total == 0
+
+
+def test_first_session_by_time(spark):
+    from shoplens.plans.attribution import first_sessions
+
+    events = spark.createDataFrame(
+        [(1, "9", 200, "c", "s", "m"), (1, "10", 100, "c", "s", "m"), (1, "10", 300, "c", "s", "m")],
+        "user_id bigint, ga_session_id string, event_timestamp bigint, campaign string, source string, "
+        "medium string")
+    assert first_sessions(events).first().session_id == "10"
+    assert first_sessions(events, order="time").first().session_id == "10"
+    late = events.where("event_timestamp > 150")
+    assert first_sessions(late, order="time").first().session_id == "9"
+
+
+def test_recurring_as_repeat_buyers(spark):
+    from shoplens.plans.stats import monthly_stats
+
+    cust = spark.createDataFrame([(1, D(2024, 1, 3)), (2, D(2024, 2, 3))], "customer_id bigint, signup_date date")
+    sales = spark.createDataFrame(
+        [(1, 10, D(2024, 1, 5), Decimal("1.00"), Decimal("1.00")),
+         (1, 11, D(2024, 2, 5), Decimal("1.00"), Decimal("1.00")),
+         (2, 12, D(2024, 2, 6), Decimal("1.00"), Decimal("1.00"))],
+        "customer_id bigint, order_id bigint, sale_date date, net_revenue decimal(18,2), profit decimal(18,2)")
+    rows = {r.month_end: r for r in monthly_stats(cust, sales, D(2024, 1, 1), D(2024, 3, 31),
+                                                  recurring="repeat_buyers").collect()}
+    assert rows[D(2024, 1, 31)].recurring_customers is None
+    assert rows[D(2024, 2, 29)].recurring_customers == 1
+    default = {r.month_end: r for r in monthly_stats(cust, sales, D(2024, 1, 1), D(2024, 3, 31)).collect()}
+    assert default[D(2024, 2, 29)].recurring_customers == 1 and default[D(2024, 1, 31)].recurring_customers == 0
+    assert default[D(2024, 3, 31)].recurring_customers is None
