@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.money import MONEY, money, to_money
 from shoplens.functions.ranking import rank_within
 from shoplens.plans.lookups import unique_lookup
-from shoplens.plans.sizing import broadcast_if_small
+from shoplens.functions.sizing import broadcast_if_small
 
 # Brazilian macro-regions and the states in each.
 MACRO_REGIONS = {
