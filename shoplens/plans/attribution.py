@@ -44,8 +44,7 @@ def classify_traffic(events: DataFrame) -> DataFrame:
 
 def first_sessions(events: DataFrame, order: str = "session_id") -> DataFrame:
     """Per identified user, the first session: the smallest session id as
-    text (`order="session_id"`, the original report's rule, although ids are
-    random), or the session whose earliest event is first (`"time"`); ties
+    text (`order="session_id"`, the default, although ids are random), or the session whose earliest event is first (`"time"`); ties
     are broken by campaign, source and medium (NULLs last).
 
     A min over a struct is an aggregate, so it is computed map-side first and

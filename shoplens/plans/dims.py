@@ -53,8 +53,8 @@ def dim_product(products: DataFrame, sub_categories: DataFrame, categories: Data
 def dim_customer(customers: DataFrame, orders: DataFrame, first_touch: DataFrame,
                  completed_only: bool = False) -> DataFrame:
     """Customers with full name, demographics, first-touch action and traffic
-    class, and the date of their first order: of any status, as the original
-    report counts it, or only among completed orders with `completed_only`."""
+    class, and the date of their first order: of any status by default, or
+    only among completed orders with `completed_only`."""
     if completed_only:
         orders = orders.where(F.upper(F.col("order_status")) == "COMPLETED")
     first_order = orders.groupBy("customer_id").agg(

@@ -1,7 +1,7 @@
 """Business measures on top of the gold models.
 
-Where the original dashboard defines a formula, it is followed; where it only
-names an indicator, the docstring says which definition is ours.
+Measures with a standard formula (CAC, ROAS, churn) follow it; for the
+others each docstring states the definition used.
 """
 
 from __future__ import annotations

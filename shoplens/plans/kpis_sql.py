@@ -133,7 +133,7 @@ FROM pv LEFT JOIN ticket t USING (month_end)""")
 
 KPI_YEAR_OVER_YEAR_SQL = with_gold("", """
 SELECT m.month_end, m.revenue, p.revenue AS revenue_prior_year,
-       CASE WHEN p.revenue <> 0 THEN 100 * (CAST(m.revenue AS DOUBLE) - CAST(p.revenue AS DOUBLE)) / CAST(p.revenue AS DOUBLE) END AS pct_change
+       CASE WHEN p.revenue <> 0 THEN CAST(m.revenue - p.revenue AS DOUBLE) * 100 / CAST(p.revenue AS DOUBLE) END AS pct_change
 FROM monthly_stats m LEFT JOIN monthly_stats p ON p.month_end = last_day(m.month_end - INTERVAL 12 MONTH)""")
 
 KPI_LTV_12M_SQL = with_gold("""

@@ -68,9 +68,9 @@ def marketing_payback(fact_sales: DataFrame, spend: DataFrame, actions: DataFram
     `horizon_days` after the customer's first purchase, by sale month), spend,
     clicks, impressions and payback; empty cells stay NULL.
 
-    Sales count for every action once any spend is positive anywhere, which
-    is how the original report behaves; `paid_only=True` keeps only actions
-    that themselves have positive spend.
+    By default, sales count for every action as soon as any spend is
+    positive anywhere; `paid_only=True` keeps only actions that themselves
+    have positive spend.
     """
     grid = _month_grid(actions, start, end)
     sales = fact_sales.where(F.col("action_id").isNotNull()

@@ -21,7 +21,7 @@ TILES = 5
 # Segment grid on recency (R) and frequency (F) scores, first match wins:
 # (segment, rank, allowed R scores, allowed F scores). Everything else,
 # non-buyers (scores 0) included, is "Other". "Can't lose" (rank 9) sits
-# behind "At risk" in the original grid and is never reached.
+# behind "At risk" in the grid and is never reached.
 SEGMENT_RULES: tuple[tuple[str, int, tuple[int, ...], tuple[int, ...]], ...] = (
     ("Champions", 1, (5,), (4, 5)),
     ("Loyal", 2, (3, 4), (4, 5)),
@@ -109,8 +109,8 @@ def rfm_history(dim_customer: DataFrame, fact_sales: DataFrame,
 def rfm_scores(history: DataFrame, tiles: int = TILES, buyers_only: bool = False,
                monetary: str = "profit") -> DataFrame:
     """Quintile scores per month-end: R by days since purchase descending
-    (NULLs last), F by orders, M by `monetary` (profit, as the original
-    report; or revenue), ties by customer id. Customers without orders take
+    (NULLs last), F by orders, M by `monetary` (profit by default, or
+    revenue), ties by customer id. Customers without orders take
     part in the tiling but score 0, unless `buyers_only`, which tiles the
     buyers alone."""
     base = history.select("month_end", "customer_id", "days_since_purchase", "orders",

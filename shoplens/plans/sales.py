@@ -51,7 +51,7 @@ def fact_sales(orders: DataFrame, items: DataFrame, dim_customer: DataFrame,
     order's. Net revenue subtracts the whole order's discount from each line
     unless `net_of_allocated_discount` is set; profit ignores discount and
     shipping. Charges are prorated over gross + discount − shipping
-    (`proration_base="header"`, the original report's base, whose shares
+    (`proration_base="header"`, the default, whose shares
     need not add up to one) or over the sum of the order's line values
     (`"lines"`, whose shares always do).
     """

@@ -21,8 +21,8 @@ def monthly_stats(dim_customer: DataFrame, fact_sales: DataFrame,
     """New customers (by signup), active buyers, recurring buyers, revenue
     and profit per month-end; a month without data stays NULL.
 
-    Recurring is active − new (`"active_minus_new"`, as the original report,
-    which can be negative), or the month's buyers who bought in an earlier
+    Recurring is active − new (`"active_minus_new"`, the default, which can
+    be negative), or the month's buyers who bought in an earlier
     month (`"repeat_buyers"`)."""
     spine = F.broadcast(month_spine(fact_sales.sparkSession, start, end))
     new = dim_customer.groupBy(F.last_day("signup_date").alias("month_end")).agg(
