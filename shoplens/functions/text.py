@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 # mark, en quad through hair space, line and paragraph separators, narrow
 # no-break space, medium mathematical space, ideographic space).
 WHITE_SPACE = (
-    " \t\n\x0b\x0c\r"
-    "             "
-    "    　"
+    "\u0009\u000a\u000b\u000c\u000d\u0020"  # tab, line feed, vertical tab, form feed, CR, space
+    "\u00a0\u1680"  # no-break space, Ogham space mark
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"  # en quad .. hair space
+    "\u2028\u2029"  # line separator, paragraph separator
+    "\u202f\u205f\u3000"  # narrow no-break, medium mathematical, ideographic space
 )
 
 

@@ -205,11 +205,11 @@ def test_trim_matches_unicode_space_rule(spark):
 
     from shoplens.functions.text import WHITE_SPACE, clean_text
 
-    samples = ["  a b ", " x　", "\t\n", "", None, "​z", "é ", "   "]
+    samples = ["  a b ", " x\u3000", "\t\n", "", None, "\u200bz", "\u00e9\u00a0", "\u2028\u2009 "]
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     got = [r[0] for r in df.select(clean_text(F.col("s"))).collect()]
-    pattern = re.compile(r"^[\s   -     　]+|"
-                         r"[\s   -     　]+$")
+    # Python's \s covers exactly the ASCII and Unicode spaces trimmed here.
+    pattern = re.compile(r"^\s+|\s+$")
     want = [None if s is None or pattern.sub("", s) == "" else pattern.sub("", s) for s in samples]
     assert got == want
     assert all(c.isspace() for c in WHITE_SPACE)
