@@ -10,6 +10,7 @@ the quarantine with their reason; it returns the table's quality-log row.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from shoplens.functions.text import clean_text
 from shoplens.operators.contract import (
     DATE, DOUBLE, LONG, STRING, TIMESTAMP, Field, TableContract,
 )
-from shoplens.session import materialize
 
 REASON = "reject_reason"
 OK = "OK"
@@ -187,17 +187,27 @@ class GateResult:
 
 
 def run_gate(tagged: DataFrame, contract: TableContract, silver_path: str,
-             quarantine_path: str) -> GateResult:
+             quarantine_path: str, rows_read: int | None = None) -> GateResult:
     """Route tagged rows: the quarantine is always overwritten; silver is
     overwritten only when the table passes, so a failed load never replaces
-    the last good silver table."""
-    kept = materialize(tagged)
-    row = quality_summary(kept, contract.name, contract.tolerance_pct).first()
-    result = GateResult(**row.asDict())
-    kept.where(F.col(REASON) != OK).write.mode("overwrite").parquet(quarantine_path)
+    the last good silver table.
+
+    The quarantine is written first and counted from its files; with the
+    input's row count (`rows_read`, cheap on Parquet) that decides the
+    verdict before silver is written. The tagged table is scanned twice and
+    never copied whole.
+    """
+    spark = tagged.sparkSession
+    tagged.where(F.col(REASON) != OK).write.mode("overwrite").parquet(quarantine_path)
+    bad = spark.read.parquet(quarantine_path).count()
+    read = tagged.count() if rows_read is None else rows_read
+    critical = bad * 100 > contract.tolerance_pct * read
+    status = "critical" if critical else ("warnings" if bad > 0 else "clean")
+    pct = 0.0 if read == 0 else float((Decimal(bad * 100) / Decimal(read)).quantize(
+        Decimal("0.01"), rounding=ROUND_HALF_UP))
+    result = GateResult(contract.name, read, read - bad, bad, pct, status)
     if result.passed:
-        silver_rows(kept).write.mode("overwrite").parquet(silver_path)
-    kept.unpersist()
+        silver_rows(tagged).write.mode("overwrite").parquet(silver_path)
     return result
 
 
@@ -213,7 +223,7 @@ def run_quality_gate(tables: dict[str, DataFrame], contracts: dict[str, TableCon
             continue
         tagged = tag_table(tables[name], contract)
         results.append(run_gate(tagged, contract, f"{silver_root.rstrip('/')}/{name}",
-                                f"{quarantine_root.rstrip('/')}/{name}"))
+                                f"{quarantine_root.rstrip('/')}/{name}", rows_read=tables[name].count()))
     if results:
         spark = next(iter(tables.values())).sparkSession
         rows = [(run_id, r.table_name, r.rows_read, r.rows_kept, r.rows_quarantined,

@@ -67,3 +67,13 @@ def test_gold_build_is_idempotent(spark, sf001):
     second = {r.table_name: r.rows for r in build_gold(Lake(spark, sf001), base).collect()}
     assert list(first) == list(GOLD_TABLES) and first == second
     assert sorted(map(tuple, spark.read.parquet(f"{base}/rfm_segments").collect())) == before
+
+
+def test_gate_run_agrees_with_quality_log(spark, sf001):
+    from shoplens import jobs
+
+    run = {r.table_name: tuple(r) for r in jobs.quality_gate(spark, sf001).collect()}
+    log = {r.table_name: tuple(r) for r in jobs.quality_log(spark, sf001).collect()}
+    assert len(run) == 10
+    for name, row in log.items():
+        assert run[name] == row
