@@ -12,7 +12,6 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.operators.contract import CONTRACT
 from shoplens.operators.quality import silver_rows, tag_table
@@ -137,7 +136,3 @@ class Lake:
         from shoplens.plans.stats import monthly_stats
         return monthly_stats(self.dim_customer, self.fact_sales, self.start, self.end)
 
-
-def completed(status_col: str = "order_status"):
-    """Orders whose status, upper-cased, is COMPLETED."""
-    return F.upper(F.col(status_col)) == "COMPLETED"

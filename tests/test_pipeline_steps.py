@@ -77,3 +77,22 @@ def test_gate_run_agrees_with_quality_log(spark, sf001):
     assert len(run) == 10
     for name, row in log.items():
         assert run[name] == row
+
+
+def test_jdbc_round_trip_with_parallel_reads(spark):
+    import uuid
+    from decimal import Decimal
+
+    from shoplens.sources.erp import read_jdbc_table
+    from shoplens.sources.exports import export_relational
+
+    url = f"jdbc:derby:memory:steps_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.createDataFrame([(i, Decimal(f"{i}.25"), None if i % 3 else "x") for i in range(1, 41)],
+                               "order_id bigint, amount decimal(18,2), note string")
+    export_relational(df, url, "orders_copy", props)
+    back = read_jdbc_table(spark, url, "orders_copy", "order_id", 1, 40, 4, props)
+    assert back.rdd.getNumPartitions() == 4
+    back = back.toDF(*[c.lower() for c in back.columns])
+    rows = sorted((r.order_id, r.amount, r.note) for r in back.collect())
+    assert rows == [(i, i + 0.25, None if i % 3 else "x") for i in range(1, 41)]
