@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import ISO_TIMESTAMP, parse_date_text, parse_timestamp_text
 from shoplens.functions.text import trim_spaces
 from shoplens.operators.contract import (
-    DATE, DOUBLE, LONG, STRING, TableContract,
+    DATE, DOUBLE, LONG, STRING, TableContract, domain_values,
 )
 from shoplens.operators.quality import full_match
 
@@ -138,7 +138,7 @@ def pattern_checks(df: DataFrame, contract: TableContract) -> list[tuple[str, st
 
 def domain_checks(df: DataFrame, contract: TableContract) -> list[tuple[str, str, Column]]:
     return [(f.name, "domain", F.count_if(F.col(f.name).isNotNull()
-                                          & ~F.col(f.name).cast("string").isin(*f.domain)))
+                                          & ~F.col(f.name).cast("string").isin(*domain_values(f))))
             for f in contract.fields if f.domain and f.name in df.columns]
 
 

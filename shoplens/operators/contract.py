@@ -22,7 +22,7 @@ BRAZILIAN_STATES = (
 # domain with at least one dot, and a top-level part of two or more letters.
 EMAIL_PATTERN = r"^[\p{L}0-9._%+-]+@[\p{L}0-9.-]+\.[\p{L}]{2,}$"
 
-LONG, DOUBLE, STRING, DATE, TIMESTAMP = "long", "double", "string", "date", "timestamp"
+LONG, DOUBLE, STRING, DATE, TIMESTAMP, BOOLEAN = "long", "double", "string", "date", "timestamp", "boolean"
 
 
 @dataclass(frozen=True)
@@ -175,3 +175,62 @@ CONTRACT: dict[str, TableContract] = {c.name: c for c in (
     CATEGORIES, SUB_CATEGORIES, PRODUCTS, CUSTOMERS, SHOP_ORDERS, ORDER_ITEMS,
     MKT_CAMPAIGNS, MKT_ACTIONS, MKT_SPEND, GA_EVENTS,
 )}
+
+
+def domain_values(f: Field) -> tuple[str, ...] | None:
+    """A field's allowed values; a domain given as comma-separated text is
+    split into its values."""
+    if f.domain is None or not isinstance(f.domain, str):
+        return f.domain
+    return tuple(v.strip() for v in f.domain.split(",") if v.strip())
+
+
+# Keys of a contract file (JSON): per table `tabela` (name),
+# `tolerancia_erros_percentual` (tolerance, percent) and `campos` (fields);
+# per field `nome` (name), `tipo` (type), `requerido` (required),
+# `aceita_branco` (blank allowed), `unico` (unique), `pk` (primary key part),
+# `fk`, `fk_table`, `fk_field` (foreign key), `aceita_zero`, `aceita_negativo`
+# (zero / negative allowed), `lista_validacao` (allowed values), `regex`
+# (pattern) and `formato` (format, unused).
+TABLE_KEYS = {"tabela", "tolerancia_erros_percentual", "campos"}
+FIELD_KEYS = {"nome", "tipo", "requerido", "aceita_branco", "unico", "pk", "fk", "fk_table",
+              "fk_field", "aceita_zero", "aceita_negativo", "lista_validacao", "regex", "formato"}
+# Contract type names and the types they clean to; any other name is text.
+TYPE_NAMES = {"INTEGER": LONG, "FLOAT": DOUBLE, "DATE": DATE, "DATETIME": TIMESTAMP, "VARCHAR": STRING,
+              "BOOLEAN": BOOLEAN}
+
+
+def contract_from_json(doc: dict) -> dict[str, TableContract]:
+    """Contracts from a contract file's parsed JSON (`{"esquema": [...]}`).
+
+    A key outside the known set is an error, so a misspelt rule cannot be
+    silently ignored. The `aceita_*` flags switch a rule on only when they
+    are explicitly false.
+    """
+    out = {}
+    for table in doc["esquema"]:
+        unknown = set(table) - TABLE_KEYS
+        if unknown:
+            raise ValueError(f"unknown table keys in {table.get('tabela')!r}: {sorted(unknown)}")
+        fields, key = [], []
+        for c in table["campos"]:
+            unknown = set(c) - FIELD_KEYS
+            if unknown:
+                raise ValueError(f"unknown field keys in {table['tabela']}.{c.get('nome')}: {sorted(unknown)}")
+            ref = (c["fk_table"], c["fk_field"]) if c.get("fk") and c.get("fk_table") else None
+            domain = c.get("lista_validacao")
+            fields.append(Field(
+                c["nome"], TYPE_NAMES.get(str(c.get("tipo", "")).upper(), STRING),
+                required=c.get("requerido") is True,
+                allow_zero=c.get("aceita_zero") is not False,
+                allow_negative=c.get("aceita_negativo") is not False,
+                domain=tuple(domain) if isinstance(domain, list) else domain,
+                pattern=c.get("regex") or None,
+                unique=c.get("unico") is True,
+                references=ref))
+            if c.get("pk") is True:
+                key.append(c["nome"])
+        out[table["tabela"]] = TableContract(
+            table["tabela"], tuple(fields), key=tuple(key),
+            tolerance_pct=float(table.get("tolerancia_erros_percentual") or 0.0))
+    return out

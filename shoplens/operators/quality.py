@@ -19,13 +19,13 @@ from pyspark.sql import types as T
 from shoplens.functions.dates import parse_date_text, parse_timestamp_text
 from shoplens.functions.text import clean_text
 from shoplens.operators.contract import (
-    DATE, DOUBLE, LONG, STRING, TIMESTAMP, Field, TableContract,
+    BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, Field, TableContract, domain_values,
 )
 
 REASON = "reject_reason"
 OK = "OK"
 _SPARK_TYPES = {LONG: "bigint", DOUBLE: "double", STRING: "string", DATE: "date",
-                TIMESTAMP: "timestamp_ntz"}
+                TIMESTAMP: "timestamp_ntz", BOOLEAN: "boolean"}
 _TEXT_TYPES = (T.StringType, T.VarcharType, T.CharType)
 
 
@@ -61,6 +61,8 @@ def cast_to_contract(col: Column, source_type: T.DataType, target: str) -> Colum
         return parse_date_text(text)
     if target == TIMESTAMP:
         return parse_timestamp_text(text)
+    if target == BOOLEAN:
+        return text.try_cast("boolean")
     raise ValueError(f"unknown contract type {target!r}")
 
 
@@ -90,7 +92,7 @@ def _field_rules(f: Field) -> list[tuple[Column, str]]:
         if not f.allow_negative:
             rules.append((c < 0, f"negative:{f.name}"))
     if f.domain is not None:
-        rules.append((c.isNotNull() & ~c.isin(*f.domain), f"domain:{f.name}"))
+        rules.append((c.isNotNull() & ~c.isin(*domain_values(f)), f"domain:{f.name}"))
     if f.pattern is not None:
         rules.append((c.isNotNull() & ~c.rlike(full_match(f.pattern)), f"pattern:{f.name}"))
     return rules

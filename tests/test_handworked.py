@@ -267,3 +267,24 @@ def test_recurring_as_repeat_buyers(spark):
     default = {r.month_end: r for r in monthly_stats(cust, sales, D(2024, 1, 1), D(2024, 3, 31)).collect()}
     assert default[D(2024, 2, 29)].recurring_customers == 1 and default[D(2024, 1, 31)].recurring_customers == 0
     assert default[D(2024, 3, 31)].recurring_customers is None
+
+
+def test_contract_file_loading(spark):
+    import pytest as _pytest
+
+    from shoplens.operators.contract import contract_from_json
+
+    doc = {"esquema": [{"tabela": "t", "tolerancia_erros_percentual": 2, "campos": [
+        {"nome": "id", "tipo": "INTEGER", "requerido": True, "pk": True, "aceita_zero": False,
+         "aceita_negativo": False, "formato": None},
+        {"nome": "uf", "tipo": "VARCHAR", "lista_validacao": "SP, RJ"},
+        {"nome": "qty", "tipo": "FLOAT", "aceita_negativo": None}]}]}
+    t = contract_from_json(doc)["t"]
+    assert t.key == ("id",) and t.tolerance_pct == 2.0
+    assert not t.field("id").allow_zero and t.field("qty").allow_negative
+    raw = spark.createDataFrame([(1, "SP", -1.0), (2, "MG", 1.0), (0, "RJ", 1.0)], "id bigint, uf string, qty double")
+    got = sorted((r.id, r.reject_reason) for r in tag_table(raw, t).collect())
+    assert got == [(0, "zero:id"), (1, "OK"), (2, "domain:uf")]
+    bad = {"esquema": [{"tabela": "t", "campos": [{"nome": "x", "requirido": True}]}]}
+    with _pytest.raises(ValueError, match="requirido"):
+        contract_from_json(bad)
