@@ -38,9 +38,9 @@ EVENT_SCHEMA = T.StructType([
 MANIFEST_SCHEMA = "file string, status string, rows bigint, bad_rows bigint"
 
 
-def landing_units(spark: SparkSession, landing_root: str) -> dict[str, str]:
-    """Export files waiting in a landing folder, by name: plain files, or
-    Hive-style sub-folders `load_file=<name>` holding one export each."""
+def landing_units(spark: SparkSession, landing_root: str, prefix: str = "load_file=") -> dict[str, str]:
+    """Export files in a folder, by name: plain files, or Hive-style
+    sub-folders `<prefix><name>` holding one export each."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(landing_root)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -51,7 +51,7 @@ def landing_units(spark: SparkSession, landing_root: str) -> dict[str, str]:
         name = status.getPath().getName()
         if name.startswith(("_", ".")):
             continue
-        if status.isDirectory() and name.startswith("load_file="):
+        if status.isDirectory() and name.startswith(prefix):
             units[name.split("=", 1)[1]] = status.getPath().toString()
         elif status.isFile():
             units[name] = status.getPath().toString()
@@ -81,12 +81,14 @@ def ingest_clickstream_files(spark: SparkSession, landing_root: str, bronze_path
     """Land each new export file of a landing folder as its own bronze
     output (a partition of `bronze_path`) and report it.
 
-    Files whose name is in `landed` (from an earlier run) are skipped, so a
-    restart lands nothing twice. All new files are read by one distributed
-    scan and written by one job; the manifest is computed from what was
-    written. No new file gives an empty report and a warning.
+    Files whose name is in `landed`, or that bronze already holds as a
+    partition, are skipped; each landed file's partition is replaced, not
+    appended to (dynamic partition overwrite), so a retried or repeated run
+    lands nothing twice. All new files are read by one distributed scan and
+    written by one job; the manifest is computed from what was written. No
+    new file gives an empty report and a warning.
     """
-    done = set(landed)
+    done = set(landed) | set(landing_units(spark, bronze_path, prefix="source_file="))
     todo = {n: p for n, p in landing_units(spark, landing_root).items() if n not in done}
     if not todo:
         log.warning("no new clickstream files to land under %s", landing_root)
@@ -96,7 +98,8 @@ def ingest_clickstream_files(spark: SparkSession, landing_root: str, bronze_path
     # very large export is still split over several tasks.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (rows.repartitionByRange(n, F.col("source_file").asc(), F.col("event_timestamp").asc_nulls_last())
-     .write.mode("append").partitionBy("source_file").parquet(bronze_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").parquet(bronze_path))
     written = spark.read.parquet(bronze_path).where(F.col("source_file").isin(sorted(todo)))
     manifest = written.groupBy(F.col("source_file").alias("file")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(CORRUPT).isNotNull()).alias("bad_rows"))

@@ -96,3 +96,15 @@ def test_jdbc_round_trip_with_parallel_reads(spark):
     back = back.toDF(*[c.lower() for c in back.columns])
     rows = sorted((r.order_id, r.amount, r.note) for r in back.collect())
     assert rows == [(i, i + 0.25, None if i % 3 else "x") for i in range(1, 41)]
+
+
+def test_landing_is_idempotent_without_a_landed_list(spark):
+    base = tempfile.mkdtemp(prefix="landing-test-")
+    landing, bronze = os.path.join(base, "landing"), os.path.join(base, "bronze")
+    line = '{"event_name": "view_item", "event_date": "2024-01-01", "event_timestamp": 1}'
+    _write(os.path.join(landing, "ga_export_20240101_00.jsonl"), [line, line])
+    assert ingest_clickstream_files(spark, landing, bronze).count() == 1
+    _write(os.path.join(landing, "ga_export_20240102_00.jsonl"), [line])
+    report = ingest_clickstream_files(spark, landing, bronze).collect()
+    assert [r.file for r in report] == ["ga_export_20240102_00.jsonl"]
+    assert spark.read.parquet(bronze).count() == 3
