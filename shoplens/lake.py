@@ -18,17 +18,22 @@ from shoplens.operators.quality import silver_rows, tag_table
 
 DEFAULT_START = dt.date(2024, 1, 1)
 DEFAULT_END = dt.date(2025, 12, 31)
+# Tables stored in more bytes than this get an explicit, counted broadcast
+# of their duplicated keys instead of a shuffle of the table itself.
+LARGE_TABLE_BYTES = 1 << 30
 
 
 class Lake:
     """Raw tables under `root`, plus the derived layers for a period."""
 
     def __init__(self, spark: SparkSession, root: str,
-                 start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END):
+                 start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+                 large_table_bytes: int = LARGE_TABLE_BYTES):
         self.spark = spark
         self.root = root.rstrip("/")
         self.start = start
         self.end = end
+        self.large_table_bytes = large_table_bytes
         self._raw: dict[str, DataFrame] = {}
         self._tagged: dict[str, DataFrame] = {}
 
@@ -45,7 +50,10 @@ class Lake:
     def tagged(self, name: str) -> DataFrame:
         """Cleaned rows of a contract table with their reject reason."""
         if name not in self._tagged:
-            self._tagged[name] = tag_table(self.raw(name), CONTRACT[name])
+            from shoplens.sources.tables import path_size_bytes
+
+            large = path_size_bytes(self.spark, self.path(name)) > self.large_table_bytes
+            self._tagged[name] = tag_table(self.raw(name), CONTRACT[name], check_size=large)
         return self._tagged[name]
 
     def silver(self, name: str) -> DataFrame:

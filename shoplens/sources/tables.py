@@ -22,6 +22,14 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def path_size_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a path (a file or a folder), from file metadata."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
 def find_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """`<root>/<name>.parquet` if it exists (file or folder), else the folder
     `<root>/<name>/` read recursively, else None."""

@@ -52,3 +52,13 @@ def test_one_hot_group_is_ranked_across_tasks(spark):
     parts = (hot.repartitionByRange(8, F.col("g"), F.col("v"))
              .select(F.spark_partition_id().alias("p")).distinct().count())
     assert parts > 1
+
+
+def test_large_tables_broadcast_their_duplicate_keys(spark, sf001):
+    from shoplens.lake import Lake
+
+    small = _plan(Lake(spark, sf001).tagged("shop_orders"))
+    forced = _plan(Lake(spark, sf001, large_table_bytes=0).tagged("shop_orders"))
+    assert "BroadcastHashJoin" in forced
+    assert "SortMergeJoin" not in forced
+    assert small
