@@ -231,17 +231,22 @@ def run_gate(tagged: DataFrame, contract: TableContract, silver_path: str,
 
 def run_quality_gate(tables: dict[str, DataFrame], contracts: dict[str, TableContract],
                      silver_root: str, quarantine_root: str, log_path: str,
-                     run_id: str) -> list[GateResult]:
+                     run_id: str, parallelism: int = 4) -> list[GateResult]:
     """Gate every table: publish silver on a pass, always publish the
     quarantine, and append one row per table to the quality log. A critical
-    table does not stop the others."""
-    results = []
-    for name, contract in contracts.items():
-        if name not in tables:
-            continue
+    table does not stop the others. Tables are independent, so their jobs
+    are submitted concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def gate(name: str) -> GateResult:
+        contract = contracts[name]
         tagged = tag_table(tables[name], contract)
-        results.append(run_gate(tagged, contract, f"{silver_root.rstrip('/')}/{name}",
-                                f"{quarantine_root.rstrip('/')}/{name}", rows_read=tables[name].count()))
+        return run_gate(tagged, contract, f"{silver_root.rstrip('/')}/{name}",
+                        f"{quarantine_root.rstrip('/')}/{name}", rows_read=tables[name].count())
+
+    names = [n for n in contracts if n in tables]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(gate, names))
     if results:
         spark = next(iter(tables.values())).sparkSession
         rows = [(run_id, r.table_name, r.rows_read, r.rows_kept, r.rows_quarantined,

@@ -15,9 +15,16 @@ GOLD_TABLES = ("dim_calendar", "dim_product", "dim_customer", "fact_sales", "dim
                "marketing_payback", "rfm_segments", "rfm_legend", "funnel_monthly", "monthly_stats")
 
 
-def build_gold(lake: Lake, gold_root: str) -> DataFrame:
+def build_gold(lake: Lake, gold_root: str, parallelism: int = 4) -> DataFrame:
     """Write the ten gold tables under `gold_root` (overwriting) and return
-    (table_name, rows) per table. A duplicated lookup key fails the build."""
+    (table_name, rows) per table. A duplicated lookup key fails the build.
+
+    Tables are built in three waves by dependency; the tables of a wave are
+    independent, so their jobs are submitted together (Spark runs jobs from
+    several threads concurrently) instead of one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from shoplens.plans import marketing, rfm, sales, stats
     from shoplens.plans.funnel import funnel_monthly
 
@@ -25,24 +32,38 @@ def build_gold(lake: Lake, gold_root: str) -> DataFrame:
     root = gold_root.rstrip("/")
     written: dict[str, DataFrame] = {}
 
-    def put(name: str, df: DataFrame) -> DataFrame:
+    def put(name: str, df: DataFrame) -> None:
         path = f"{root}/{name}"
         df.write.mode("overwrite").parquet(path)
         written[name] = spark.read.parquet(path)
-        return written[name]
-
-    put("dim_calendar", lake.dim_calendar)
-    put("dim_product", lake.dim_product)
-    customers = put("dim_customer", lake.dim_customer)
-    facts = put("fact_sales", sales.fact_sales(lake.silver("shop_orders"), lake.silver("order_items"),
-                                               customers))
-    put("dim_marketing_action", marketing.dim_marketing_action(lake.campaigns, lake.actions))
-    put("marketing_payback", marketing.marketing_payback(facts, lake.silver("mkt_spend"), lake.actions,
-                                                         lake.start, lake.end))
-    history = rfm.rfm_history(customers, facts, lake.start, lake.end)
-    put("rfm_segments", rfm.rfm_segments(history, rfm.rfm_scores(history)))
-    put("rfm_legend", rfm.rfm_legend(spark))
-    put("funnel_monthly", funnel_monthly(lake.silver("ga_events"), lake.start, lake.end))
-    put("monthly_stats", stats.monthly_stats(customers, facts, lake.start, lake.end))
+
+    def wave(tables: dict) -> None:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for f in [pool.submit(put, name, build()) for name, build in tables.items()]:
+                f.result()
+
+    wave({
+        "dim_calendar": lambda: lake.dim_calendar,
+        "dim_product": lambda: lake.dim_product,
+        "dim_customer": lambda: lake.dim_customer,
+        "dim_marketing_action": lambda: marketing.dim_marketing_action(lake.campaigns, lake.actions),
+        "rfm_legend": lambda: rfm.rfm_legend(spark),
+        "funnel_monthly": lambda: funnel_monthly(lake.silver("ga_events"), lake.start, lake.end),
+    })
+    customers = written["dim_customer"]
+    wave({"fact_sales": lambda: sales.fact_sales(lake.silver("shop_orders"), lake.silver("order_items"),
+                                                 customers)})
+    facts = written["fact_sales"]
+
+    def segments() -> DataFrame:
+        history = rfm.rfm_history(customers, facts, lake.start, lake.end)
+        return rfm.rfm_segments(history, rfm.rfm_scores(history))
+
+    wave({
+        "marketing_payback": lambda: marketing.marketing_payback(facts, lake.silver("mkt_spend"), lake.actions,
+                                                                 lake.start, lake.end),
+        "rfm_segments": segments,
+        "monthly_stats": lambda: stats.monthly_stats(customers, facts, lake.start, lake.end),
+    })
     rows = [(name, written[name].count()) for name in GOLD_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
