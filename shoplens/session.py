@@ -49,11 +49,15 @@ def materialize(df: DataFrame) -> DataFrame:
     persisted to memory and disk; a lost block is then recomputed from the
     (deterministic) lineage.
     """
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
     from pyspark import StorageLevel
 
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint_dir(df.sparkSession) is not None:
+        # Persisting first lets the checkpoint write the rows computed for
+        # its own count instead of computing them a second time.
+        saved = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return saved
     kept.count()
     return kept
 
