@@ -15,11 +15,14 @@ JOB_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "shoplens",
+def build_session(master: str | None = "local[*]", app_name: str = "shoplens",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings the jobs assume. With
+    `master=None` the master comes from the environment (spark-submit)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
