@@ -638,3 +638,17 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     lake = Lake(spark, root)
     return forecast(lake.fact_sales, lake.dim_product, lake.end)
+
+
+def kpi_funnel_by_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly funnel stage counts by the session's traffic class."""
+    from shoplens.plans.funnel import funnel_by_traffic
+
+    lake = Lake(spark, root)
+    return funnel_by_traffic(lake.silver("ga_events"), lake.start, lake.end)
+
+
+def category_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales of completed orders by product category and sub-category."""
+    lake = Lake(spark, root)
+    return _kpis().category_sales_monthly(lake.fact_sales, lake.dim_product, lake.start, lake.end)

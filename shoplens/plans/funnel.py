@@ -117,3 +117,29 @@ def approx_distinct_sessions(events: DataFrame, start: dt.date, end: dt.date,
     return counts.select("month_end", F.col("stage").cast("int").alias("stage"),
                          stage_name(F.col("stage")).alias("stage_name"),
                          F.hll_sketch_estimate("_sketch").cast("double").alias("sessions_approx"))
+
+
+def funnel_by_traffic(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Monthly stage counts split by the session's traffic class (Paid,
+    Organic, Email, Direct, Other), taken from the source and medium of the
+    session's earliest event, with each class's share of the month's and
+    stage's sessions. Unlike region, traffic is known for every session."""
+    from shoplens.plans.attribution import traffic_class
+
+    visits = staged_events(events, start, end).select(
+        "month_end", "stage", "ga_session_id", "user_pseudo_id").distinct()
+    first = events.groupBy("ga_session_id", "user_pseudo_id").agg(
+        F.min_by(F.struct("source", "medium"),
+                 F.struct(F.col("event_timestamp").isNull(), F.col("event_timestamp"),
+                          F.col("source"), F.col("medium"))).alias("_utm"))
+    traffic = first.select("ga_session_id", "user_pseudo_id",
+                           traffic_class(F.col("_utm.source"), F.col("_utm.medium")).alias("_traffic"))
+    s = visits.alias("e").join(
+        traffic.alias("t"),
+        F.col("e.ga_session_id").eqNullSafe(F.col("t.ga_session_id"))
+        & F.col("e.user_pseudo_id").eqNullSafe(F.col("t.user_pseudo_id")), "left")
+    counts = s.groupBy(F.col("e.month_end").alias("month_end"), F.col("t._traffic").alias("traffic"),
+                       F.col("e.stage").alias("stage")).agg(F.count(F.lit(1)).alias("sessions"))
+    total = F.sum("sessions").over(Window.partitionBy("month_end", "stage"))
+    return counts.select("month_end", "traffic", F.col("stage").cast("int").alias("stage"),
+                         "sessions", (F.col("sessions") / total).alias("share"))

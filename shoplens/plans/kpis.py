@@ -334,3 +334,21 @@ def approx_order_value_quantiles(orders: DataFrame, start: dt.date, end: dt.date
         F.count(F.lit(1)).alias("orders"),
         F.percentile_approx("net_amount", [0.5, 0.9], accuracy).alias("_q"))
     return agg.select("month_end", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def category_sales_monthly(fact_sales: DataFrame, dim_product: DataFrame,
+                           start: dt.date, end: dt.date) -> DataFrame:
+    """Per month-end, category and sub-category: distinct orders and
+    customers, units, gross and net revenue and profit of completed order
+    lines (lines of products missing from the catalogue fall in a NULL
+    category)."""
+    lines = fact_sales.where(F.col("item_id").isNotNull()).withColumn(
+        "month_end", F.last_day("sale_date")).where(_in_period(F.col("month_end"), start, end))
+    rows = lines.join(dim_product.select("product_id", "category", "sub_category"), "product_id", "left")
+    return rows.groupBy("month_end", "category", "sub_category").agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.countDistinct("customer_id").alias("customers"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("gross_revenue").cast(MONEY).alias("gross_revenue"),
+        F.sum("net_revenue").cast(MONEY).alias("net_revenue"),
+        F.sum("profit").cast(MONEY).alias("profit"))

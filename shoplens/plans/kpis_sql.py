@@ -6,6 +6,7 @@ form, as a test oracle for `shoplens.plans.kpis`.
 
 from __future__ import annotations
 
+from shoplens.operators.quality_sql import clean
 from shoplens.plans.gold_sql import GOLD_CTES
 
 
@@ -206,3 +207,41 @@ fr AS (SELECT f.month_end, sr.region, f.stage,
        GROUP BY 1, 2, 3)""", """
 SELECT month_end, region, CAST(stage AS INTEGER) AS stage, sessions,
        sessions / sum(sessions) OVER (PARTITION BY month_end, stage) AS share FROM fr""")
+
+CATEGORY_SALES_MONTHLY_SQL = with_gold(f"""
+products_c AS (
+  SELECT p.product_id, {clean('c.name')} AS category, {clean('s.name')} AS sub_category
+  FROM products p
+  LEFT JOIN sub_categories s ON s.sub_category_id = p.sub_category_id
+  LEFT JOIN categories c ON c.category_id = s.category_id
+  WHERE p.product_id IN (SELECT product_id FROM products GROUP BY 1 HAVING count(*) = 1)
+    AND p.cost > 0 AND p.markup > 0)""", f"""
+SELECT last_day(f.sale_date) AS month_end, p.category, p.sub_category,
+       count(DISTINCT f.order_id) AS orders, count(DISTINCT f.customer_id) AS customers,
+       sum(f.quantity) AS units, CAST(sum(f.gross_revenue) AS DECIMAL(18,2)) AS gross_revenue,
+       CAST(sum(f.net_revenue) AS DECIMAL(18,2)) AS net_revenue, CAST(sum(f.profit) AS DECIMAL(18,2)) AS profit
+FROM fact_sales f LEFT JOIN products_c p USING (product_id)
+WHERE f.item_id IS NOT NULL AND last_day(f.sale_date) {_PERIOD}
+GROUP BY 1, 2, 3""")
+
+KPI_FUNNEL_BY_TRAFFIC_SQL = with_gold("""
+st AS (SELECT ga_session_id, user_pseudo_id,
+              arg_min({'source': source, 'medium': medium},
+                      {'n': event_timestamp IS NULL, 't': event_timestamp, 's': source, 'm': medium}) AS utm
+       FROM silver_events GROUP BY 1, 2),
+tc AS (SELECT ga_session_id, user_pseudo_id,
+              CASE WHEN utm.medium = 'cpc' AND utm.source IN ('instagram', 'google', 'tiktok', 'facebook') THEN 'Paid'
+                   WHEN utm.source = 'google' AND utm.medium = 'organic' THEN 'Organic'
+                   WHEN utm.source = 'crm' AND utm.medium = 'email' THEN 'Email'
+                   WHEN utm.source = 'direct' THEN 'Direct'
+                   ELSE 'Other' END AS traffic
+       FROM st),
+ft AS (SELECT f.month_end, tc.traffic, f.stage,
+              count(DISTINCT {'s': f.ga_session_id, 'u': f.user_pseudo_id}) AS sessions
+       FROM funnel_events f
+       JOIN tc ON tc.ga_session_id IS NOT DISTINCT FROM f.ga_session_id
+              AND tc.user_pseudo_id IS NOT DISTINCT FROM f.user_pseudo_id
+       WHERE f.month_end BETWEEN DATE '2024-01-31' AND DATE '2025-12-31'
+       GROUP BY 1, 2, 3)""", """
+SELECT month_end, traffic, CAST(stage AS INTEGER) AS stage, sessions,
+       sessions / sum(sessions) OVER (PARTITION BY month_end, stage) AS share FROM ft""")

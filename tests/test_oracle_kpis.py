@@ -25,6 +25,8 @@ CASES = [
     ("kpi_at_risk_list", jobs.kpi_at_risk_list, ks.KPI_AT_RISK_LIST_SQL),
     ("reconcile_orders_events", jobs.reconcile_orders_events, ks.RECONCILE_ORDERS_EVENTS_SQL),
     ("kpi_funnel_by_region", jobs.kpi_funnel_by_region, ks.KPI_FUNNEL_BY_REGION_SQL),
+    ("kpi_funnel_by_traffic", jobs.kpi_funnel_by_traffic, ks.KPI_FUNNEL_BY_TRAFFIC_SQL),
+    ("category_sales_monthly", jobs.category_sales_monthly, ks.CATEGORY_SALES_MONTHLY_SQL),
 ]
 
 
