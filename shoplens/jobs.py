@@ -652,3 +652,16 @@ def category_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales of completed orders by product category and sub-category."""
     lake = Lake(spark, root)
     return _kpis().category_sales_monthly(lake.fact_sales, lake.dim_product, lake.start, lake.end)
+
+
+def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Spend, attributed return and acquisition per campaign over the period."""
+    lake = Lake(spark, root)
+    return _kpis().campaign_performance(lake.marketing_payback, lake.dim_customer, lake.actions,
+                                        lake.campaigns, lake.start, lake.end)
+
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer with purchase history and latest RFM segment."""
+    lake = Lake(spark, root)
+    return _kpis().customer_summary(lake.dim_customer, lake.fact_sales, lake.rfm_segments, lake.end)

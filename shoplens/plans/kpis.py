@@ -352,3 +352,45 @@ def category_sales_monthly(fact_sales: DataFrame, dim_product: DataFrame,
         F.sum("gross_revenue").cast(MONEY).alias("gross_revenue"),
         F.sum("net_revenue").cast(MONEY).alias("net_revenue"),
         F.sum("profit").cast(MONEY).alias("profit"))
+
+
+def campaign_performance(payback: DataFrame, dim_customer: DataFrame, actions: DataFrame,
+                         campaigns: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per campaign over the period: spend, 180-day attributed revenue and
+    profit, ROAS, customers acquired (first purchase in the period through
+    one of its actions) and acquisition cost. Campaigns without actions or
+    activity report zeros."""
+    to_campaign = actions.select("action_id", "campaign_id")
+    money = payback.join(to_campaign, "action_id", "inner").groupBy("campaign_id").agg(
+        F.sum("spend").alias("_spend"), F.sum("revenue").alias("_revenue"), F.sum("profit").alias("_profit"))
+    acquired = (dim_customer.where(_in_period(F.last_day("first_purchase_date"), start, end))
+                .join(to_campaign, "action_id", "inner")
+                .groupBy("campaign_id").agg(F.count(F.lit(1)).alias("_new")))
+    out = campaigns.select("campaign_id", F.col("name").alias("campaign"), "code").join(
+        money, "campaign_id", "left").join(acquired, "campaign_id", "left")
+    spend = F.coalesce(F.col("_spend"), _ZERO).cast(MONEY)
+    revenue = F.coalesce(F.col("_revenue"), _ZERO).cast(MONEY)
+    new = F.coalesce(F.col("_new"), F.lit(0)).cast("bigint")
+    return out.select("campaign_id", "campaign", "code", spend.alias("spend"), revenue.alias("revenue"),
+                      F.coalesce(F.col("_profit"), _ZERO).cast(MONEY).alias("profit"),
+                      _ratio(revenue, spend).alias("roas"), new.alias("new_customers"),
+                      _ratio(spend, new).alias("cac"))
+
+
+def customer_summary(dim_customer: DataFrame, fact_sales: DataFrame, segments: DataFrame,
+                     as_of: dt.date) -> DataFrame:
+    """One row per customer: profile, first-touch traffic, first and last
+    purchase, completed orders, net revenue, profit, average ticket and the
+    RFM segment at the month-end of `as_of` (NULL when not yet signed up)."""
+    sales = fact_sales.groupBy("customer_id").agg(
+        F.max("sale_date").alias("last_purchase_date"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("net_revenue").cast(MONEY).alias("net_revenue"),
+        F.sum("profit").cast(MONEY).alias("profit"))
+    latest = segments.where(F.col("month_end") == F.last_day(F.lit(as_of))).select("customer_id", "segment")
+    out = (dim_customer.select("customer_id", "name", "state", "traffic", "signup_date", "first_purchase_date")
+           .join(sales, "customer_id", "left").join(latest, "customer_id", "left"))
+    orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
+    return out.select("customer_id", "name", "state", "traffic", "signup_date", "first_purchase_date",
+                      "last_purchase_date", orders.alias("orders"), "net_revenue", "profit",
+                      _ratio(F.col("net_revenue"), orders).alias("avg_ticket"), "segment")

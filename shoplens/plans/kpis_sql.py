@@ -245,3 +245,29 @@ ft AS (SELECT f.month_end, tc.traffic, f.stage,
        GROUP BY 1, 2, 3)""", """
 SELECT month_end, traffic, CAST(stage AS INTEGER) AS stage, sessions,
        sessions / sum(sessions) OVER (PARTITION BY month_end, stage) AS share FROM ft""")
+
+CAMPAIGN_PERFORMANCE_SQL = with_gold(f"""
+m AS (SELECT a.campaign_id, sum(p.spend) AS spend, sum(p.revenue) AS revenue, sum(p.profit) AS profit
+      FROM marketing_payback p JOIN actions a USING (action_id) GROUP BY 1),
+n AS (SELECT a.campaign_id, count(*) AS new_customers
+      FROM dim_customer d JOIN actions a USING (action_id)
+      WHERE last_day(d.first_purchase_date) {_PERIOD} GROUP BY 1)""", """
+SELECT c.campaign_id, c.name AS campaign, c.code,
+       CAST(coalesce(m.spend, 0) AS DECIMAL(18,2)) AS spend,
+       CAST(coalesce(m.revenue, 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(coalesce(m.profit, 0) AS DECIMAL(18,2)) AS profit,
+       CASE WHEN coalesce(m.spend, 0) <> 0 THEN CAST(coalesce(m.revenue, 0) AS DOUBLE) / CAST(m.spend AS DOUBLE) END AS roas,
+       coalesce(n.new_customers, 0) AS new_customers,
+       CASE WHEN coalesce(n.new_customers, 0) <> 0 THEN CAST(coalesce(m.spend, 0) AS DOUBLE) / n.new_customers END AS cac
+FROM campaigns c LEFT JOIN m USING (campaign_id) LEFT JOIN n USING (campaign_id)""")
+
+CUSTOMER_SUMMARY_SQL = with_gold("""
+s AS (SELECT customer_id, max(sale_date) AS last_purchase_date, count(DISTINCT order_id) AS orders,
+             CAST(sum(net_revenue) AS DECIMAL(18,2)) AS net_revenue, CAST(sum(profit) AS DECIMAL(18,2)) AS profit
+      FROM fact_sales GROUP BY 1)""", """
+SELECT d.customer_id, d.name, d.state, d.traffic, d.signup_date, d.first_purchase_date,
+       s.last_purchase_date, coalesce(s.orders, 0) AS orders, s.net_revenue, s.profit,
+       CASE WHEN coalesce(s.orders, 0) <> 0 THEN CAST(s.net_revenue AS DOUBLE) / s.orders END AS avg_ticket,
+       g.segment
+FROM dim_customer d LEFT JOIN s USING (customer_id)
+LEFT JOIN rfm_segments g ON g.customer_id = d.customer_id AND g.month_end = DATE '2025-12-31'""")

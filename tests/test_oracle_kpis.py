@@ -27,6 +27,8 @@ CASES = [
     ("kpi_funnel_by_region", jobs.kpi_funnel_by_region, ks.KPI_FUNNEL_BY_REGION_SQL),
     ("kpi_funnel_by_traffic", jobs.kpi_funnel_by_traffic, ks.KPI_FUNNEL_BY_TRAFFIC_SQL),
     ("category_sales_monthly", jobs.category_sales_monthly, ks.CATEGORY_SALES_MONTHLY_SQL),
+    ("campaign_performance", jobs.campaign_performance, ks.CAMPAIGN_PERFORMANCE_SQL),
+    ("customer_summary", jobs.customer_summary, ks.CUSTOMER_SUMMARY_SQL),
 ]
 
 
