@@ -665,3 +665,16 @@ def customer_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per customer with purchase history and latest RFM segment."""
     lake = Lake(spark, root)
     return _kpis().customer_summary(lake.dim_customer, lake.fact_sales, lake.rfm_segments, lake.end)
+
+
+def delivery_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Shipping and delivery lead times per month and customer state."""
+    lake = Lake(spark, root)
+    return _kpis().delivery_lead_times(lake.silver("shop_orders"), lake.silver("customers"),
+                                       lake.start, lake.end)
+
+
+def payment_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders and net amount per month and payment method."""
+    lake = Lake(spark, root)
+    return _kpis().payment_mix_monthly(lake.silver("shop_orders"), lake.start, lake.end)

@@ -394,3 +394,31 @@ def customer_summary(dim_customer: DataFrame, fact_sales: DataFrame, segments: D
     return out.select("customer_id", "name", "state", "traffic", "signup_date", "first_purchase_date",
                       "last_purchase_date", orders.alias("orders"), "net_revenue", "profit",
                       _ratio(F.col("net_revenue"), orders).alias("avg_ticket"), "segment")
+
+
+def delivery_lead_times(orders: DataFrame, customers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per month-end of the order date and customer state: orders shipped,
+    average days from order to shipment and from shipment to delivery, and
+    deliveries recorded before their shipment (a data-quality signal)."""
+    rows = orders.where(_in_period(F.last_day(F.to_date("order_date")), start, end)).join(
+        customers.select("customer_id", "state"), "customer_id", "left")
+    to_ship = F.datediff(F.to_date("shipped_date"), F.to_date("order_date"))
+    to_deliver = F.datediff(F.to_date("delivery_date"), F.to_date("shipped_date"))
+    return rows.groupBy(F.last_day(F.to_date("order_date")).alias("month_end"), "state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("shipped_date").isNotNull()).alias("shipped_orders"),
+        F.avg(to_ship).alias("avg_days_to_ship"),
+        F.avg(to_deliver).alias("avg_days_to_deliver"),
+        F.count_if(F.col("delivery_date") < F.col("shipped_date")).alias("delivered_before_shipped"))
+
+
+def payment_mix_monthly(orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per month-end and payment method, completed orders, their net amount
+    and the method's share of the month's completed orders."""
+    done = orders.where((F.upper(F.col("order_status")) == "COMPLETED")
+                        & _in_period(F.last_day(F.to_date("order_date")), start, end))
+    agg = done.groupBy(F.last_day(F.to_date("order_date")).alias("month_end"), "payment_method").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("net_amount").cast("decimal(20,4)")).cast(MONEY).alias("net_amount"))
+    month = Window.partitionBy("month_end")  # a few methods per month
+    return agg.withColumn("order_share", _ratio(F.col("orders"), F.sum("orders").over(month)))

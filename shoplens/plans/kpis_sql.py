@@ -271,3 +271,21 @@ SELECT d.customer_id, d.name, d.state, d.traffic, d.signup_date, d.first_purchas
        g.segment
 FROM dim_customer d LEFT JOIN s USING (customer_id)
 LEFT JOIN rfm_segments g ON g.customer_id = d.customer_id AND g.month_end = DATE '2025-12-31'""")
+
+DELIVERY_LEAD_TIMES_SQL = with_gold("", f"""
+SELECT last_day(CAST(o.order_date AS DATE)) AS month_end, c.state, count(*) AS orders,
+       count(o.shipped_date) AS shipped_orders,
+       avg(CAST(o.shipped_date AS DATE) - CAST(o.order_date AS DATE)) AS avg_days_to_ship,
+       avg(CAST(o.delivery_date AS DATE) - CAST(o.shipped_date AS DATE)) AS avg_days_to_deliver,
+       count(*) FILTER (WHERE o.delivery_date < o.shipped_date) AS delivered_before_shipped
+FROM silver_orders o LEFT JOIN silver_customers c USING (customer_id)
+WHERE last_day(CAST(o.order_date AS DATE)) {_PERIOD}
+GROUP BY 1, 2""")
+
+PAYMENT_MIX_MONTHLY_SQL = with_gold("", f"""
+SELECT last_day(CAST(order_date AS DATE)) AS month_end, payment_method, count(*) AS orders,
+       CAST(sum(CAST(net_amount AS DECIMAL(20,4))) AS DECIMAL(18,2)) AS net_amount,
+       count(*) / sum(count(*)) OVER (PARTITION BY last_day(CAST(order_date AS DATE))) AS order_share
+FROM silver_orders
+WHERE upper(order_status) = 'COMPLETED' AND last_day(CAST(order_date AS DATE)) {_PERIOD}
+GROUP BY 1, 2""")

@@ -29,6 +29,8 @@ CASES = [
     ("category_sales_monthly", jobs.category_sales_monthly, ks.CATEGORY_SALES_MONTHLY_SQL),
     ("campaign_performance", jobs.campaign_performance, ks.CAMPAIGN_PERFORMANCE_SQL),
     ("customer_summary", jobs.customer_summary, ks.CUSTOMER_SUMMARY_SQL),
+    ("delivery_lead_times", jobs.delivery_lead_times, ks.DELIVERY_LEAD_TIMES_SQL),
+    ("payment_mix_monthly", jobs.payment_mix_monthly, ks.PAYMENT_MIX_MONTHLY_SQL),
 ]
 
 
