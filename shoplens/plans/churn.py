@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,20 +44,29 @@ def churn_examples(history: DataFrame, dim_customer: DataFrame, horizon_months:
                (F.col("_orders_later") <= F.col("orders")).cast("double")).alias("label"))
 
 
+# The traffic classes are a fixed set, so they are encoded as indicator
+# columns directly instead of fitting an indexer.
+TRAFFIC_CLASSES = ("Paid", "Organic", "Email", "Direct")
+
+
+def _with_indicators(df: DataFrame) -> DataFrame:
+    return df.withColumns({f"_is_{c.lower()}": (F.col("traffic") == c).cast("double") for c in TRAFFIC_CLASSES})
+
+
 def _pipeline() -> Pipeline:
+    indicators = [f"_is_{c.lower()}" for c in TRAFFIC_CLASSES]
+    # Logistic regression standardises its features itself.
     return Pipeline(stages=[
-        StringIndexer(inputCol="traffic", outputCol="_traffic_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_traffic_ix"], outputCols=["_traffic_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[*NUMERIC, "_traffic_vec"], outputCol="_raw", handleInvalid="keep"),
-        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        VectorAssembler(inputCols=[*NUMERIC, *indicators], outputCol="features", handleInvalid="keep"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
+                           standardization=True),
     ])
 
 
 def fit_churn_model(examples: DataFrame, holdout_months: int = 3):
     """Train on all but the last `holdout_months` labelled month-ends and
     return (model, held-out AUC, held-out accuracy, held-out churn rate)."""
-    labelled = examples.where(F.col("label").isNotNull()).fillna(0.0, subset=list(NUMERIC))
+    labelled = _with_indicators(examples.where(F.col("label").isNotNull()).fillna(0.0, subset=list(NUMERIC)))
     cutoff = labelled.select(F.max("month_end")).first()[0]
     split = F.last_day(F.add_months(F.lit(cutoff), -holdout_months))
     train = labelled.where(F.col("month_end") <= split)
@@ -79,7 +88,7 @@ def churn_prediction(history: DataFrame, dim_customer: DataFrame, horizon_months
     examples = materialize(churn_examples(history, dim_customer, horizon_months))
     model, auc, acc, rate = fit_churn_model(examples, holdout_months)
     latest = examples.agg(F.max("month_end")).first()[0]
-    current = examples.where(F.col("month_end") == F.lit(latest)).fillna(0.0, subset=list(NUMERIC))
+    current = _with_indicators(examples.where(F.col("month_end") == F.lit(latest)).fillna(0.0, subset=list(NUMERIC)))
     scored = model.transform(current)
     return scored.select(
         "customer_id", "month_end", F.col("days_since_purchase").cast("int").alias("days_since_purchase"),
