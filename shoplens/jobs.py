@@ -461,7 +461,8 @@ def stitch_session_identity(spark: SparkSession, root: str) -> DataFrame:
     from shoplens.plans.commerce import stitch_session_identity as stitch
 
     lake = Lake(spark, root)
-    return stitch(lake.silver("ga_events"), lake.silver("shop_orders"), lake.silver("customers"))
+    return stitch(lake.silver("ga_events"), lake.silver("shop_orders"), lake.silver("customers"),
+                  check_size=lake.is_large("ga_events"))
 
 
 def enrich_utm(spark: SparkSession, root: str) -> DataFrame:

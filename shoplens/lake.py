@@ -47,13 +47,17 @@ class Lake:
         return self._raw[name]
 
     # -- silver -----------------------------------------------------------
+    def is_large(self, name: str) -> bool:
+        """Whether a raw table is stored in more than `large_table_bytes`
+        (from file metadata; no data is read)."""
+        from shoplens.sources.tables import path_size_bytes
+
+        return path_size_bytes(self.spark, self.path(name)) > self.large_table_bytes
+
     def tagged(self, name: str) -> DataFrame:
         """Cleaned rows of a contract table with their reject reason."""
         if name not in self._tagged:
-            from shoplens.sources.tables import path_size_bytes
-
-            large = path_size_bytes(self.spark, self.path(name)) > self.large_table_bytes
-            self._tagged[name] = tag_table(self.raw(name), CONTRACT[name], check_size=large)
+            self._tagged[name] = tag_table(self.raw(name), CONTRACT[name], check_size=self.is_large(name))
         return self._tagged[name]
 
     def silver(self, name: str) -> DataFrame:

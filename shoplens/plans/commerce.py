@@ -155,15 +155,22 @@ def campaign_catalog(actions: DataFrame, campaigns: DataFrame,
                       campaign.cast("bigint").alias("campaign_id"), "code", code.alias("action_code"))
 
 
-def stitch_session_identity(events: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def stitch_session_identity(events: DataFrame, orders: DataFrame, customers: DataFrame,
+                            check_size: bool = False) -> DataFrame:
     """Copy the buyer's customer id and state onto every event of a session
-    whose purchase matches an ERP order; other events get NULLs."""
+    whose purchase matches an ERP order; other events get NULLs.
+
+    With `check_size` (for a large clickstream) the purchasing sessions are
+    counted first and broadcast when few, so the events are not shuffled to
+    meet them; otherwise the optimizer picks the join."""
     purchases = events.where((F.col("event_name") == "purchase") & F.col("ga_session_id").isNotNull()
                              & F.col("transaction_id").isNotNull()).select("ga_session_id", "transaction_id")
     buyers = (purchases.join(orders.select("transaction_id", "customer_id"), "transaction_id", "inner")
               .groupBy("ga_session_id").agg(F.min("customer_id").alias("user_id"))
               .join(customers.select(F.col("customer_id").alias("user_id"), F.col("state").alias("region")),
                     "user_id", "left"))
+    if check_size:
+        buyers = broadcast_if_small(buyers.persist())
     out = events.select("ga_session_id", "event_name", "event_timestamp", "user_pseudo_id").join(
         buyers, "ga_session_id", "left")
     return out.select("ga_session_id", "event_name", "event_timestamp", "user_pseudo_id", "user_id", "region")

@@ -62,3 +62,13 @@ def test_large_tables_broadcast_their_duplicate_keys(spark, sf001):
     assert "BroadcastHashJoin" in forced
     assert "SortMergeJoin" not in forced
     assert small
+
+
+def test_large_clickstream_broadcasts_buyer_sessions(spark, sf001):
+    from shoplens.lake import Lake
+    from shoplens.plans.commerce import stitch_session_identity
+
+    lake = Lake(spark, sf001)
+    plan = _plan(stitch_session_identity(lake.silver("ga_events"), lake.silver("shop_orders"),
+                                         lake.silver("customers"), check_size=True))
+    assert "BroadcastHashJoin" in plan
