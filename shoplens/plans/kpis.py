@@ -275,8 +275,9 @@ def kpi_top_customers(fact_sales: DataFrame, share: float = 0.10) -> DataFrame:
     top_prod = top_prod.select("customer_id", (-F.col("_best._neg")).alias("top_product_id"))
     ranked = rank_within(per_cust, [], [F.col("revenue").desc_nulls_last(), F.col("customer_id").asc()],
                          rank_col="revenue_rank", size_col="_n")
-    # The grand total is a scalar subquery: computed once, then a constant.
-    total = per_cust.agg(F.sum("revenue")).scalar()
+    # The grand total is a scalar subquery over the ranked (already
+    # materialised) per-customer rows, not a second pass over the sales.
+    total = ranked.agg(F.sum("revenue")).scalar()
     cut = F.ceil(F.col("_n") * F.lit(str(share)).cast("decimal(10,6)"))
     kept = ranked.where(F.col("revenue_rank") <= cut)
     out = kept.join(top_prod, "customer_id", "left")
