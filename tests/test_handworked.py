@@ -288,3 +288,40 @@ def test_contract_file_loading(spark):
     bad = {"esquema": [{"tabela": "t", "campos": [{"nome": "x", "requirido": True}]}]}
     with _pytest.raises(ValueError, match="requirido"):
         contract_from_json(bad)
+
+
+def test_recurring_is_null_without_signups(spark):
+    from shoplens.plans.stats import monthly_stats
+
+    cust = spark.createDataFrame([(i, D(2024, 1, 3)) for i in (1, 2, 3)], "customer_id bigint, signup_date date")
+    sales = spark.createDataFrame(
+        [(i, 10 + i, D(2024, 2, 5), Decimal("1.00"), Decimal("1.00")) for i in (1, 2, 3)],
+        "customer_id bigint, order_id bigint, sale_date date, net_revenue decimal(18,2), profit decimal(18,2)")
+    feb = {r.month_end: r for r in monthly_stats(cust, sales, D(2024, 1, 1), D(2024, 2, 29)).collect()}[D(2024, 2, 29)]
+    assert feb.active_customers == 3 and feb.new_customers is None and feb.recurring_customers is None
+
+
+def test_churn_boundary_is_more_than_ninety_days(spark):
+    from shoplens.plans.kpis import kpi_churn_retention
+
+    history = spark.createDataFrame(
+        [(D(2024, 5, 31), 1, 1, 90), (D(2024, 5, 31), 2, 1, 91), (D(2024, 5, 31), 3, 0, None)],
+        "month_end date, customer_id bigint, orders bigint, days_since_purchase int")
+    row = {r.month_end: r for r in kpi_churn_retention(history, D(2024, 5, 1), D(2024, 5, 31)).collect()}[D(2024, 5, 31)]
+    assert (row.buyers, row.churned, row.churn_rate, row.retention_rate) == (2, 1, 0.5, 0.5)
+
+
+def test_first_purchase_counts_cancelled_orders(spark):
+    from shoplens.plans.dims import dim_customer
+
+    customers = spark.createDataFrame(
+        [(1, "Ana", None, "a@b.example", "F", D(1990, 1, 1), "X", "SP", D(2023, 12, 1))],
+        "customer_id bigint, first_name string, last_name string, email string, gender string, "
+        "birth_date date, city string, state string, signup_date date")
+    orders = spark.createDataFrame([_order(1, day=dt.datetime(2024, 1, 9, 8), status="cancelled"),
+                                    _order(2, day=dt.datetime(2024, 3, 2, 8))], ORDER_SCHEMA)
+    touch = spark.createDataFrame([], "customer_id bigint, source string, medium string, action_id bigint")
+    (row,) = dim_customer(customers, orders, touch).collect()
+    assert row.first_purchase_date == D(2024, 1, 9) and row.name == "Ana " and row.traffic == "Other"
+    (done,) = dim_customer(customers, orders, touch, completed_only=True).collect()
+    assert done.first_purchase_date == D(2024, 3, 2)
