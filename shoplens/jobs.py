@@ -386,14 +386,19 @@ def audit_domain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every audit on every contract table, stacked; a table whose audit
-    cannot be planned (absent, or missing a column) is skipped."""
+    """Every audit on every contract table, stacked: nulls and blanks, types,
+    zero and negative values, patterns, domains, primary and unique keys, and
+    orphan rows of each declared foreign key. A table whose audit cannot be
+    planned (absent, or missing a column) is skipped."""
     from shoplens.operators import audits as A
     from shoplens.sources.tables import find_table
 
+    from pyspark.sql import functions as F
+
+    found = {n: t for n in CONTRACT if (t := find_table(spark, root, n)) is not None}
     frames = []
     for name, contract in CONTRACT.items():
-        df = find_table(spark, root, name)
+        df = found.get(name)
         if df is None:
             continue
         try:
@@ -407,6 +412,13 @@ def audit_report(spark: SparkSession, root: str) -> DataFrame:
             uniques = [f.name for f in contract.fields if f.unique and f.name not in contract.key]
             if uniques:
                 parts.append(A.audit_unique(df, name, uniques))
+            for f in contract.fields:
+                parent = found.get(f.references[0]) if f.references else None
+                if parent is not None:
+                    fk = A.audit_foreign_key(df, name, f.name, parent, *f.references)
+                    parts.append(fk.where(F.col("orphan_rows") > 0).select(
+                        F.col("child_table").alias("table_name"), F.col("child_column").alias("column_name"),
+                        F.lit("foreign_key").alias("rule"), F.col("orphan_rows").alias("errors")))
             frames.append(_union(parts))
         except Exception:  # an unusable table is skipped, the report goes on
             continue

@@ -38,9 +38,15 @@ def test_sql_rules_report(spark, sf001, duck001):
         assert status == ("approved" if errors == 0 else "divergent")
 
 
-def test_audit_report_covers_every_table(spark, sf001):
-    tables = {r.table_name for r in jobs.audit_report(spark, sf001).collect()}
+def test_audit_report_covers_every_table(spark, sf001, duck001):
+    rows = jobs.audit_report(spark, sf001).collect()
+    tables = {r.table_name for r in rows}
     assert {"shop_orders", "order_items", "customers", "ga_events", "mkt_spend"} <= tables
+    fk = {(r.table_name, r.column_name): r.errors for r in rows if r.rule == "foreign_key"}
+    orphans = duck001.execute(
+        "SELECT count(*) FROM order_items WHERE product_id IS NOT NULL "
+        "AND product_id NOT IN (SELECT product_id FROM products)").fetchone()[0]
+    assert fk.get(("order_items", "product_id"), 0) == orphans
 
 
 def test_audit_schema_ok(spark, sf001):
