@@ -49,15 +49,27 @@ def exact_quantiles(values: DataFrame, group: str, probs: Sequence[float]) -> Da
     return kept.groupBy(group).agg(*aggs)
 
 
-def profile_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def profile_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True,
+                    accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max of each
-    numeric column (NULLs ignored)."""
+    numeric column (NULLs ignored).
+
+    Quartiles are exact by default (a distributed sort). With `exact=False`
+    they come from mergeable quantile sketches in the same aggregate: each
+    is a value of the column whose rank is within count / `accuracy` of the
+    exact position, which costs no sort at all on very large tables.
+    """
     values = _long_form(df, cols, "double")
     stats = values.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
-    q = exact_quantiles(values, "column_name", (0.25, 0.5, 0.75))
+    if exact:
+        q = exact_quantiles(values, "column_name", (0.25, 0.5, 0.75))
+    else:
+        sketch = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
+        q = values.groupBy("column_name").agg(sketch.alias("_qs")).select(
+            "column_name", *[F.col("_qs")[i].alias(f"_q{i}") for i in range(3)])
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     out = names.join(stats, "column_name", "left").join(q, "column_name", "left")
     return out.select(

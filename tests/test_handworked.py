@@ -325,3 +325,18 @@ def test_first_purchase_counts_cancelled_orders(spark):
     assert row.first_purchase_date == D(2024, 1, 9) and row.name == "Ana " and row.traffic == "Other"
     (done,) = dim_customer(customers, orders, touch, completed_only=True).collect()
     assert done.first_purchase_date == D(2024, 3, 2)
+
+
+def test_sketched_quartiles_stay_within_rank_bound(spark):
+    from shoplens.operators.profiling import profile_numeric
+
+    values = [float((i * 7919) % 1000) for i in range(5000)] + [None, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    exact = profile_numeric(df, ["x"]).first()
+    approx = profile_numeric(df, ["x"], exact=False, accuracy=100).first()
+    data = sorted(v for v in values if v is not None)
+    n = len(data)
+    assert approx["count"] == exact["count"] == n
+    for p, q in ((0.25, approx.q25), (0.5, approx.q50), (0.75, approx.q75)):
+        ranks = [i for i, v in enumerate(data) if v == q]
+        assert ranks and min(abs(r - p * n) for r in ranks) <= n / 100 + 1
