@@ -80,29 +80,37 @@ def funnel_monthly(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame
                       "sessions", "previous_sessions", "drop_offs")
 
 
-def funnel_by_region(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Monthly stage counts split by the session's region (the smallest
-    region any of its events carries, NULL when none), with each region's
-    share of the month's and stage's sessions.
+def _funnel_split(events: DataFrame, start: dt.date, end: dt.date, per_session: DataFrame,
+                  name: str) -> DataFrame:
+    """Monthly stage counts split by a per-session attribute (`per_session`
+    has the session key and `_value`), with each value's share of the
+    month's and stage's sessions.
 
     Events collapse to distinct (month, stage, session) before meeting the
-    per-session regions, so the join carries sessions, not events.
+    per-session attribute, so the join carries sessions, not events.
     """
     visits = staged_events(events, start, end).select(
         "month_end", "stage", "ga_session_id", "user_pseudo_id").distinct()
-    region = events.groupBy("ga_session_id", "user_pseudo_id").agg(F.min("region").alias("_region"))
     # NULL-safe join: NULL session ids and pseudo ids are values too.
     s = visits.alias("e").join(
-        region.alias("r"),
-        F.col("e.ga_session_id").eqNullSafe(F.col("r.ga_session_id"))
-        & F.col("e.user_pseudo_id").eqNullSafe(F.col("r.user_pseudo_id")), "left")
-    counts = s.groupBy(F.col("e.month_end").alias("month_end"), F.col("r._region").alias("region"),
+        per_session.alias("a"),
+        F.col("e.ga_session_id").eqNullSafe(F.col("a.ga_session_id"))
+        & F.col("e.user_pseudo_id").eqNullSafe(F.col("a.user_pseudo_id")), "left")
+    counts = s.groupBy(F.col("e.month_end").alias("month_end"), F.col("a._value").alias(name),
                        F.col("e.stage").alias("stage")).agg(F.count(F.lit(1)).alias("sessions"))
     total = F.sum("sessions").over(Window.partitionBy("month_end", "stage"))
-    return counts.select("month_end", "region", F.col("stage").cast("int").alias("stage"),
+    return counts.select("month_end", name, F.col("stage").cast("int").alias("stage"),
                          "sessions", (F.col("sessions") / total).alias("share"))
 
 
+def funnel_by_region(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Monthly stage counts split by the session's region (the smallest
+    region any of its events carries, NULL when none), with each region's
+    share of the month's and stage's sessions."""
+    region = events.groupBy("ga_session_id", "user_pseudo_id").agg(F.min("region").alias("_value"))
+    return _funnel_split(events, start, end, region, "region")
+
+
 def approx_distinct_sessions(events: DataFrame, start: dt.date, end: dt.date,
                              lg_k: int = 14) -> DataFrame:
     """Estimated distinct sessions per month and stage from mergeable HLL
@@ -126,20 +134,10 @@ def funnel_by_traffic(events: DataFrame, start: dt.date, end: dt.date) -> DataFr
     stage's sessions. Unlike region, traffic is known for every session."""
     from shoplens.plans.attribution import traffic_class
 
-    visits = staged_events(events, start, end).select(
-        "month_end", "stage", "ga_session_id", "user_pseudo_id").distinct()
     first = events.groupBy("ga_session_id", "user_pseudo_id").agg(
         F.min_by(F.struct("source", "medium"),
                  F.struct(F.col("event_timestamp").isNull(), F.col("event_timestamp"),
                           F.col("source"), F.col("medium"))).alias("_utm"))
     traffic = first.select("ga_session_id", "user_pseudo_id",
-                           traffic_class(F.col("_utm.source"), F.col("_utm.medium")).alias("_traffic"))
-    s = visits.alias("e").join(
-        traffic.alias("t"),
-        F.col("e.ga_session_id").eqNullSafe(F.col("t.ga_session_id"))
-        & F.col("e.user_pseudo_id").eqNullSafe(F.col("t.user_pseudo_id")), "left")
-    counts = s.groupBy(F.col("e.month_end").alias("month_end"), F.col("t._traffic").alias("traffic"),
-                       F.col("e.stage").alias("stage")).agg(F.count(F.lit(1)).alias("sessions"))
-    total = F.sum("sessions").over(Window.partitionBy("month_end", "stage"))
-    return counts.select("month_end", "traffic", F.col("stage").cast("int").alias("stage"),
-                         "sessions", (F.col("sessions") / total).alias("share"))
+                           traffic_class(F.col("_utm.source"), F.col("_utm.medium")).alias("_value"))
+    return _funnel_split(events, start, end, traffic, "traffic")
