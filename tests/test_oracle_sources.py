@@ -33,9 +33,13 @@ def test_json_array_documents_round_trip(spark, sf001):
     from tests.oracle import rows_of_spark
 
     customers = spark.read.parquet(f"{sf001}/customers.parquet")
-    path = spark.conf.get("spark.sql.warehouse.dir") + "/json_array_test"
-    shards = export_json_array(customers, path, max_rows=50).collect()
-    assert all(1 <= s.rows <= 50 for s in shards)
-    assert sum(s.rows for s in shards) == customers.count()
-    back = read_json_array_documents(spark, path, customers.schema)
-    assert diff(rows_of_spark(back), rows_of_spark(customers)) is None
+    for parts in (1, 5):
+        source = customers.repartition(parts)
+        path = spark.conf.get("spark.sql.warehouse.dir") + f"/json_array_test_{parts}"
+        shards = export_json_array(source, path, max_rows=50).collect()
+        assert all(1 <= s.rows <= 50 for s in shards)
+        assert sorted(s.shard for s in shards) == list(range(len(shards)))
+        assert sum(s.rows for s in shards) == customers.count()
+        back = read_json_array_documents(spark, path, customers.schema)
+        assert diff(rows_of_spark(back), rows_of_spark(customers)) is None
+        assert spark.read.text(path).count() == len(shards)
