@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.store import stored
+from shoplens.llm.store import broadcast_if_small, stored
 from shoplens.llm.wordhash import mix, shingle_hashes, word_hashes
 
 BUCKETS = 1 << 16  # shingle frequencies are counted per hash bucket
@@ -74,10 +74,15 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
     members = stored(_members(lists, records))
     bodies = stored(_bodies(texts, members))
 
-    links = stored(_verified(_leader_pairs(lists, members, percent), bodies, words, percent))
-    classes = stored(connected_components(links))
-    rest = _verified(_open_pairs(lists, members, classes, percent), bodies, words, percent)
-    classes = connected_components(links.union(rest))
+    links = _verified(_leader_pairs(lists, members, percent), bodies, words, percent)
+    first = stored(connected_components(links))
+    rest = _verified(_open_pairs(lists, members, first, percent), bodies, words, percent)
+    # What the second pass links are classes of the first.
+    for side in ("a", "b"):
+        rest = rest.join(first.withColumnRenamed("node", side), side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
+    joined = stored(connected_components(rest)).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    classes = first.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")).union(
+        joined.join(first.select("component"), "component", "left_anti"))
 
     return sets.select("id", "text_key", "size", "record").join(classes.withColumnRenamed("node", "record"), "record", "left").select(
         "id", "text_key", "size", F.coalesce("component", "record").alias("class"))
@@ -162,8 +167,8 @@ def _members(lists: DataFrame, records: DataFrame) -> DataFrame:
 def _bodies(texts: DataFrame, members: DataFrame) -> DataFrame:
     """One whole text for each member. Id and text together pick the row, so of
     a text's many copies only one row is read on."""
-    wanted = members.select("record", F.col("sample.text_key").alias("key"), F.col("sample.id").alias("one"))
-    return texts.join(wanted, (F.xxhash64("text") == F.col("key")) & F.col("id").eqNullSafe(F.col("one"))).select(
+    wanted = stored(members.select("record", F.col("sample.text_key").alias("key"), F.col("sample.id").alias("one")))
+    return texts.join(broadcast_if_small(wanted), (F.xxhash64("text") == F.col("key")) & F.col("id").eqNullSafe(F.col("one"))).select(
         "record", "text").dropDuplicates(["record"])
 
 
@@ -177,10 +182,14 @@ def _may_link(percent: int) -> Column:
 
 def _leader_pairs(lists: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Each group with the leader of its lists, and each member with the first
-    set of its group. Leaders are chosen among sets of about one size."""
-    sized = lists.withColumn("band", F.log(1.25, "size").cast("int"))
-    leaders = sized.groupBy("token", "band").agg(F.min(F.struct("grouped", "size", "place")).alias("lead"))
-    pairs = sized.alias("b").join(leaders.select("token", "band", "lead.*").alias("a"), ["token", "band"]).where(
+    set of its group. Leaders are chosen among sets of about one size. They are
+    those with the fewest prefix shingles to themselves: an original has none,
+    while each of its edited copies has some."""
+    prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    own = lists.groupBy("grouped", "size").agg(F.count("*").alias("n")).select("grouped", (prefix - F.col("n")).alias("own"))
+    sized = lists.join(own, "grouped").withColumn("band", F.log(1.25, "size").cast("int"))
+    leaders = sized.groupBy("token", "band").agg(F.min(F.struct("own", "grouped", "size", "place")).alias("lead"))
+    pairs = sized.alias("b").join(leaders.select("token", "band", "lead.grouped", "lead.size", "lead.place").alias("a"), ["token", "band"]).where(
         F.expr("a.grouped <> b.grouped") & _may_link(percent)).select(
         F.col("a.grouped").alias("x"), F.col("b.grouped").alias("y")).distinct()
     heads = members.select("grouped", "head").distinct()
@@ -225,6 +234,9 @@ def _verified(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) ->
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    pairs = stored(pairs)
+    ends = stored(pairs.select(F.col("a").alias("record")).union(pairs.select("b")).distinct())
+    bodies = bodies.join(broadcast_if_small(ends), "record", "left_semi")
     return pairs.join(bodies.select(F.col("record").alias("a"), F.col("text").alias("x")), "a").join(
         bodies.select(F.col("record").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(
         verify, "a long, b long")
