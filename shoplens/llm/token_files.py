@@ -58,24 +58,36 @@ def _encoder(spec: str, by_word: bool, width: int):
     tokenizer = Tokenizer.from_str(spec)
     kind = f"<u{width}"
     known: dict[bytes, bytes] = {}
+    pieces: dict[bytes, bytes] = {b"": b""}
 
     def encode(texts: list[bytes]) -> list[bytes]:
         if not by_word:
             return [np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
         split = [t.split() for t in texts]
-        new = list({w for words in split for w in words if w not in known})
-        if len(known) + len(new) > CACHED_WORDS:
+        if len(known) > CACHED_WORDS:
             known.clear()
-            new = list({w for words in split for w in words})
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            for word, found in zip(some, tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, kind).tobytes()
+        if len(pieces) > CACHED_WORDS:
+            pieces.clear()
+            pieces[b""] = b""
+        parts = {w: _pieces(w) for words in split for w in words if w not in known}
+        new = list({p for pair in parts.values() for p in pair if p not in pieces})
+        for piece, found in zip(new, tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False), strict=True):
+            pieces[piece] = np.array(found.ids, kind).tobytes()
+        known.update({w: pieces[a] + pieces[b] for w, (a, b) in parts.items()})
         return [b"".join([known[w] for w in words]) for words in split]
 
     return encode
 
 
+def _pieces(word: bytes) -> tuple[bytes, bytes]:
+    """A word in lower case and the punctuation after it, which are tokenised
+    apart. A word that may hold a special token is left whole."""
+    stem = word.rstrip(b".,;:!?")
+    if b"<" in word or not stem[-1:].isalnum():
+        return word, b""
+    return stem.lower(), word[len(stem):]
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Tokenise every whole text, append `end_id` to each and write token files
@@ -83,8 +95,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     Null texts count as empty and hold the end id alone. Null ids come first;
     rows of one id are ordered by their text. `by_word` tokenises each distinct
-    word of a batch once; it is right for tokenizers that drop white space and
-    never look across it. Special tokens are not added.
+    word once and remembers it; it is right for tokenizers that take text in
+    lower case and split it at white space and between letters and punctuation.
+    Special tokens are not added.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = file.read()

@@ -34,6 +34,7 @@ def rows(prose):
     made += [(100 + i, "Same words in each copy", "en", "s0", 0, 1, "x") for i in range(40)]
     made += [(200, None, None, None, None, None, None), (201, "", "en", "s1", 0, 1, "x"), (None, "no id here", "fr", None, 1, 2, "y"),
              (202, " \t\n", None, "", 0, 1, "x"), (203, prose(5, 6000), "en", "Ä", 0, 1, "x"), (204, "ÉTÉ 12 ???", "fr", "s2", 0, 1, "x"),
+             (206, "It's (odd), isn't it?! <|endoftext|> <|ENDOFTEXT|>. e.g.: a.b, 3.5; I'LL x'... \u201cso\u201d, \u00c9t\u00e9! \u0130\u00a0a", "en", "s3", 0, 1, "x"),
              (205, "words that occur once only", "en", "s3", 0, 1, "x")]
     return [*made, made[0], made[0], made[95]]
 
