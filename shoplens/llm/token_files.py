@@ -27,7 +27,9 @@ from shoplens.llm.store import stored
 
 # For each control byte the lengths of its four numbers; the lowest bits come first.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
-CACHED_WORDS = 500_000
+# Remembered by each Python worker, in about 250 MB. Pieces cost a run of the
+# tokenizer, words only a look at their pieces.
+CACHED_PIECES, CACHED_WORDS = 1_000_000, 300_000
 
 
 def encode_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -66,7 +68,7 @@ def _encoder(spec: str, by_word: bool, width: int):
         split = [t.split() for t in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
-        if len(pieces) > CACHED_WORDS:
+        if len(pieces) > CACHED_PIECES:
             pieces.clear()
             pieces[b""] = b""
         parts = {w: _pieces(w) for words in split for w in words if w not in known}
