@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by a space or 'T' and HH:mm:ss.
-ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?\z"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
 # dd/MM/yyyy HH:mm, day first, as some ERP extracts write it.
-DAY_FIRST_TIMESTAMP = r"^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}))?$"
+DAY_FIRST_TIMESTAMP = r"^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}))?\z"
 
 
 def _part(col: Column, pattern: str, idx: int) -> Column:
@@ -21,22 +21,11 @@ def _part(col: Column, pattern: str, idx: int) -> Column:
 def parse_timestamp_text(col: Column) -> Column:
     """Read yyyy-MM-dd[( |T)HH:mm:ss] as a zone-free timestamp, else NULL.
 
-    The parts are assembled with a calendar check, so the result never
-    depends on the session time zone and an impossible day gives NULL.
+    The text has no zone, so the result never depends on the session's. A day or
+    time that doesn't exist, such as 30 February or second 60, gives NULL.
     """
     text = col.cast("string")
-    ok = text.rlike(ISO_TIMESTAMP)
-    hour = _part(text, ISO_TIMESTAMP, 4)
-    has_time = hour != ""
-    ts = F.try_make_timestamp_ntz(
-        _part(text, ISO_TIMESTAMP, 1).cast("int"),
-        _part(text, ISO_TIMESTAMP, 2).cast("int"),
-        _part(text, ISO_TIMESTAMP, 3).cast("int"),
-        F.when(has_time, hour.cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, _part(text, ISO_TIMESTAMP, 5).cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, _part(text, ISO_TIMESTAMP, 6).cast("int")).otherwise(F.lit(0)),
-    )
-    return F.when(ok, ts)
+    return F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
 def parse_date_text(col: Column) -> Column:

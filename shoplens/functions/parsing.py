@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from shoplens.functions.text import trim_spaces
 
 
+# Text that Spark would also cast, such as nan, inf or 12d, is no number here.
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
+
+
+def _plain_number(text: Column) -> Column:
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+
+
 def parse_list_column(col: Column) -> Column:
     """'1; 2,x,,3.9' → [1, 2, 3]: split on ',' or ';', trim, drop blanks and
     junk, truncate decimals to integers. NULL gives an empty list."""
     parts = F.split(F.coalesce(col.cast("string"), F.lit("")), r"[,;]")
-    numbers = F.transform(parts, lambda p: trim_spaces(p).try_cast("double"))
+    numbers = F.transform(parts, lambda p: _plain_number(trim_spaces(p)))
     kept = F.filter(numbers, lambda x: x.isNotNull())
     return F.transform(kept, lambda x: F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x)).cast("long"))
 
@@ -23,7 +31,7 @@ def parse_percent_column(col: Column, default: float = 0.0) -> Column:
     the result is clamped to [0, 1]. Blank or junk text gives `default`."""
     text = trim_spaces(col.cast("string"))
     has_pct = text.contains("%")
-    number = F.translate(F.regexp_replace(text, "%", ""), ",", ".").try_cast("double")
+    number = _plain_number(trim_spaces(F.translate(F.regexp_replace(text, "%", ""), ",", ".")))
     once = F.when(has_pct, number / 100).otherwise(number)
     scaled = F.when(once > 1, once / 100).otherwise(once)
     # greatest/least skip NULLs, so clamp only parsed values.

@@ -8,6 +8,8 @@ they call take DataFrames and can be composed directly.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.lake import Lake
@@ -15,43 +17,60 @@ from shoplens.operators.contract import CONTRACT
 
 
 # -- quality gate -----------------------------------------------------------
-def _tagged(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return Lake(spark, root).tagged(table)
+def _gated(spark: SparkSession, root: str, table: str, logged: bool = True) -> DataFrame:
+    """Gate one table: publish its silver rows if it passes and its quarantine
+    always, log the run if asked, and return all rows with their tags."""
+    from shoplens.operators.quality import run_quality_gate
+    from shoplens.session import output_root
+
+    lake, base = Lake(spark, root), output_root(spark, "gates")
+    run_quality_gate({table: lake.raw(table)}, {table: CONTRACT[table]}, f"{base}/silver", f"{base}/quarantine",
+                     f"{base}/quality_log" if logged else None, run_id=uuid4().hex)
+    return lake.tagged(table)
+
+
+def _published(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Write a table under the session's warehouse and return what was written."""
+    from shoplens.session import output_root
+
+    path = output_root(spark, f"tables/{name}")
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def quality_gate_orders(spark: SparkSession, root: str) -> DataFrame:
     """shop_orders cleaned and tagged with the first failing rule."""
-    return _tagged(spark, root, "shop_orders")
+    return _gated(spark, root, "shop_orders")
 
 
 def quality_gate_order_items(spark: SparkSession, root: str) -> DataFrame:
     """order_items tagged with the first failing rule."""
-    return _tagged(spark, root, "order_items")
+    return _gated(spark, root, "order_items")
 
 
 def quality_gate_customers(spark: SparkSession, root: str) -> DataFrame:
     """customers cleaned and tagged (required fields, e-mail, state)."""
-    return _tagged(spark, root, "customers")
+    return _gated(spark, root, "customers")
 
 
 def quality_gate_clickstream(spark: SparkSession, root: str) -> DataFrame:
     """ga_events projected to the clickstream contract and tagged."""
-    return _tagged(spark, root, "ga_events")
+    return _gated(spark, root, "ga_events")
 
 
 def quality_gate_marketing_spend(spark: SparkSession, root: str) -> DataFrame:
     """mkt_spend cleaned and tagged on its (date, action_id) key."""
-    return _tagged(spark, root, "mkt_spend")
+    return _gated(spark, root, "mkt_spend")
 
 
 def quality_gate_marketing_actions(spark: SparkSession, root: str) -> DataFrame:
     """mkt_actions cleaned and tagged on action_id."""
-    return _tagged(spark, root, "mkt_actions")
+    return _gated(spark, root, "mkt_actions", logged=False)
 
 
 def quality_gate_products(spark: SparkSession, root: str) -> DataFrame:
     """products cleaned and tagged."""
-    return _tagged(spark, root, "products")
+    return _gated(spark, root, "products", logged=False)
 
 
 def quality_log(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +82,7 @@ def quality_log(spark: SparkSession, root: str) -> DataFrame:
     for name in ("shop_orders", "order_items", "customers", "ga_events", "mkt_spend"):
         row = quality_summary(lake.tagged(name), name, CONTRACT[name].tolerance_pct)
         out = row if out is None else out.unionByName(row)
-    return out
+    return _published(spark, "quality_log", out)
 
 
 # -- gold -------------------------------------------------------------------
@@ -86,7 +105,7 @@ def dim_customer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).fact_sales
+    return _published(spark, "fact_sales", Lake(spark, root).fact_sales)
 
 
 def allocate_order_charges(spark: SparkSession, root: str) -> DataFrame:
@@ -117,15 +136,15 @@ def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).rfm_segments
+    return _published(spark, "rfm_segments", Lake(spark, root).rfm_segments)
 
 
 def funnel_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).funnel_monthly
+    return _published(spark, "funnel_monthly", Lake(spark, root).funnel_monthly)
 
 
 def monthly_stats(spark: SparkSession, root: str) -> DataFrame:
-    return Lake(spark, root).monthly_stats
+    return _published(spark, "monthly_stats", Lake(spark, root).monthly_stats)
 
 
 # -- measures ---------------------------------------------------------------

@@ -230,10 +230,10 @@ def run_gate(tagged: DataFrame, contract: TableContract, silver_path: str,
 
 
 def run_quality_gate(tables: dict[str, DataFrame], contracts: dict[str, TableContract],
-                     silver_root: str, quarantine_root: str, log_path: str,
+                     silver_root: str, quarantine_root: str, log_path: str | None,
                      run_id: str, parallelism: int = 4) -> list[GateResult]:
     """Gate every table: publish silver on a pass, always publish the
-    quarantine, and append one row per table to the quality log. A critical
+    quarantine, and append one row per table to the quality log, if there is one. A critical
     table does not stop the others. Tables are independent, so their jobs
     are submitted concurrently."""
     from concurrent.futures import ThreadPoolExecutor
@@ -247,7 +247,7 @@ def run_quality_gate(tables: dict[str, DataFrame], contracts: dict[str, TableCon
     names = [n for n in contracts if n in tables]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(gate, names))
-    if results:
+    if results and log_path is not None:
         spark = next(iter(tables.values())).sparkSession
         rows = [(run_id, r.table_name, r.rows_read, r.rows_kept, r.rows_quarantined,
                  float(r.reject_pct), r.status) for r in results]

@@ -58,17 +58,20 @@ def landing_units(spark: SparkSession, landing_root: str, prefix: str = "load_fi
     return units
 
 
+# What Spark's errors say of a file that is damaged, cut off or of another format.
+UNREADABLE = ("FAILED_READ_FILE", "EOFException", "ZipException", "not a gzip file", "incorrect header check", "Unexpected end of input stream")
+
+
 def read_event_files(spark: SparkSession, landing_root: str, paths: list[str],
                      schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Read newline-delimited JSON exports with the declared schema; a line
     that does not parse keeps its text in `_corrupt_record`, and a file that
-    cannot be read at all is skipped rather than failing the job. Each row
-    carries the name of the export it came from in `source_file`."""
+    cannot be read to its end fails the job. Each row carries the name of the export it came from in `source_file`."""
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     df = (spark.read.schema(with_corrupt)
           .option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", CORRUPT)
-          .option("ignoreCorruptFiles", "true")
+          .option("ignoreCorruptFiles", "false")
           .option("basePath", landing_root)
           .json(paths))
     name = F.col("load_file") if "load_file" in df.columns else F.col("_metadata.file_name")
@@ -85,26 +88,50 @@ def ingest_clickstream_files(spark: SparkSession, landing_root: str, bronze_path
     partition, are skipped; each landed file's partition is replaced, not
     appended to (dynamic partition overwrite), so a retried or repeated run
     lands nothing twice. All new files are read by one distributed scan and
-    written by one job; the manifest is computed from what was written. No
-    new file gives an empty report and a warning.
+    written by one job; the manifest is computed from what was written. If
+    that job fails, the files are halved until those that can't be read stand
+    alone: they are reported as `failed`, nothing of them is landed, and the next
+    run tries them again. An empty file is `ok` with 0 rows. No new file gives an
+    empty report and a warning.
     """
     done = set(landed) | set(landing_units(spark, bronze_path, prefix="source_file="))
     todo = {n: p for n, p in landing_units(spark, landing_root).items() if n not in done}
     if not todo:
         log.warning("no new clickstream files to land under %s", landing_root)
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    rows = read_event_files(spark, landing_root, sorted(todo.values()))
+    failed = _land(spark, landing_root, bronze_path, sorted(todo.values()))
+    report = spark.createDataFrame([(name, path in failed) for name, path in todo.items()], "file string, failed boolean")
+    if landing_units(spark, bronze_path, prefix="source_file="):
+        counts = spark.read.parquet(bronze_path).join(report.withColumnRenamed("file", "source_file"), "source_file").groupBy(
+            F.col("source_file").cast("string").alias("file")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col(CORRUPT).isNotNull()).alias("bad_rows"))
+        report = report.join(counts, "file", "left")
+    else:
+        report = report.withColumns({"rows": F.lit(None).cast("long"), "bad_rows": F.lit(None).cast("long")})
+    bad = F.coalesce("bad_rows", F.lit(0))
+    return report.select("file", F.when(F.col("failed"), "failed").when(bad == 0, "ok").otherwise("partial").alias("status"),
+                         F.coalesce("rows", F.lit(0)).alias("rows"), bad.alias("bad_rows"))
+
+
+def _land(spark: SparkSession, landing_root: str, bronze_path: str, paths: list[str]) -> set[str]:
+    """Write these files to bronze in one job; returns those that can't be read."""
+    rows = read_event_files(spark, landing_root, paths)
     # Contiguous runs of files per task: one output file per export, and a
     # very large export is still split over several tasks.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(n, F.col("source_file").asc(), F.col("event_timestamp").asc_nulls_last())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(bronze_path))
-    written = spark.read.parquet(bronze_path).where(F.col("source_file").isin(sorted(todo)))
-    manifest = written.groupBy(F.col("source_file").alias("file")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(CORRUPT).isNotNull()).alias("bad_rows"))
-    return manifest.select("file", F.when(F.col("bad_rows") == 0, "ok").otherwise("partial").alias("status"),
-                           "rows", "bad_rows")
+    try:
+        (rows.repartitionByRange(n, F.col("source_file").asc(), F.col("event_timestamp").asc_nulls_last())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_file").parquet(bronze_path))
+    except Exception as error:
+        if not any(sign in str(error) for sign in UNREADABLE):
+            raise
+        if len(paths) == 1:
+            log.warning("could not read %s: %s", paths[0], str(error).split("\n")[0])
+            return set(paths)
+        half = len(paths) // 2
+        return _land(spark, landing_root, bronze_path, paths[:half]) | _land(spark, landing_root, bronze_path, paths[half:])
+    return set()
 
 
 def ingest_manifest(events: DataFrame, file_col: str = "load_file") -> DataFrame:
