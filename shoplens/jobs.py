@@ -8,6 +8,7 @@ they call take DataFrames and can be composed directly.
 
 from __future__ import annotations
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.lake import Lake
 from shoplens.operators.contract import CONTRACT
 
+log = logging.getLogger(__name__)
+
 
 # -- quality gate -----------------------------------------------------------
 def _gated(spark: SparkSession, root: str, table: str, logged: bool = True) -> DataFrame:
@@ -407,8 +410,9 @@ def audit_domain(spark: SparkSession, root: str) -> DataFrame:
 def audit_report(spark: SparkSession, root: str) -> DataFrame:
     """Every audit on every contract table, stacked: nulls and blanks, types,
     zero and negative values, patterns, domains, primary and unique keys, and
-    orphan rows of each declared foreign key. A table whose audit cannot be
-    planned (absent, or missing a column) is skipped."""
+    orphan rows of each declared foreign key. Absent tables are skipped. A
+    table that can't be audited, because a file is damaged or a column missing,
+    has one row with the rule `unreadable`; the others are reported all the same."""
     from shoplens.operators import audits as A
     from shoplens.sources.tables import find_table
 
@@ -438,9 +442,13 @@ def audit_report(spark: SparkSession, root: str) -> DataFrame:
                     parts.append(fk.where(F.col("orphan_rows") > 0).select(
                         F.col("child_table").alias("table_name"), F.col("child_column").alias("column_name"),
                         F.lit("foreign_key").alias("rule"), F.col("orphan_rows").alias("errors")))
-            frames.append(_union(parts))
-        except Exception:  # an unusable table is skipped, the report goes on
-            continue
+            # A few rows per table, computed here so that a fault stays with its table.
+            result = _union(parts)
+            frames.append(spark.createDataFrame(result.collect(), result.schema))
+        except Exception as error:
+            log.warning("could not audit %s: %s", name, str(error).split("\n")[0])
+            frames.append(spark.sql("SELECT :name AS table_name, CAST(NULL AS STRING) AS column_name, "
+                                    "'unreadable' AS rule, 1L AS errors", args={"name": name}))
     return _union(frames)
 
 

@@ -63,13 +63,15 @@ def _pipeline() -> Pipeline:
     ])
 
 
-def fit_churn_model(examples: DataFrame, holdout_months: int = 3):
+def fit_churn_model(examples: DataFrame, holdout_months: int = 3, horizon_months: int = 3):
     """Train on all but the last `holdout_months` labelled month-ends and
-    return (model, held-out AUC, held-out accuracy, held-out churn rate)."""
+    return (model, held-out AUC, held-out accuracy, held-out churn rate). The
+    `horizon_months` before those are left out too, since their labels look into
+    the held-out months."""
     labelled = _with_indicators(examples.where(F.col("label").isNotNull()).fillna(0.0, subset=list(NUMERIC)))
     cutoff = labelled.select(F.max("month_end")).first()[0]
     split = F.last_day(F.add_months(F.lit(cutoff), -holdout_months))
-    train = labelled.where(F.col("month_end") <= split)
+    train = labelled.where(F.col("month_end") <= F.last_day(F.add_months(split, -horizon_months)))
     test = labelled.where(F.col("month_end") > split)
     model = _pipeline().fit(train)
     scored = model.transform(test)
@@ -86,7 +88,7 @@ def churn_prediction(history: DataFrame, dim_customer: DataFrame, horizon_months
     # Training makes several passes; fix the examples once instead of
     # recomputing the snapshot for each.
     examples = materialize(churn_examples(history, dim_customer, horizon_months))
-    model, auc, acc, rate = fit_churn_model(examples, holdout_months)
+    model, auc, acc, rate = fit_churn_model(examples, holdout_months, horizon_months)
     latest = examples.agg(F.max("month_end")).first()[0]
     current = _with_indicators(examples.where(F.col("month_end") == F.lit(latest)).fillna(0.0, subset=list(NUMERIC)))
     scored = model.transform(current)

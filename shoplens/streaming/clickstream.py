@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from shoplens.functions.dates import parse_date_text
 from shoplens.functions.text import clean_text
 from shoplens.plans.funnel import session_key, stage_name, stage_of, utc_day
-from shoplens.sources.clickstream import EVENT_SCHEMA
+from shoplens.sources.clickstream import CORRUPT, EVENT_SCHEMA
 
 IDENTITY = [f.name for f in EVENT_SCHEMA.fields]
 LANDING_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("load_file", T.StringType())])
@@ -30,8 +30,10 @@ DEDUP_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("first_file", T
 
 def read_landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 512) -> DataFrame:
     """The landing folder as a stream of rows, oldest files first. A flat
-    file's name stands in for `load_file` when no sub-folder names it."""
-    stream = (spark.readStream.schema(LANDING_SCHEMA)
+    file's name stands in for `load_file` when no sub-folder names it. A line
+    that does not parse keeps its text in `_corrupt_record`."""
+    stream = (spark.readStream.schema(T.StructType(LANDING_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())]))
+              .option("columnNameOfCorruptRecord", CORRUPT)
               .option("maxFilesPerTrigger", files_per_batch)
               .option("latestFirst", "false")
               .json(landing_root))
@@ -48,7 +50,9 @@ def _landed_rows(spark: SparkSession, bronze_path: str, days: list) -> DataFrame
     day partitions are read."""
     try:
         landed = spark.read.parquet(bronze_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None  # nothing landed yet
     known = [d for d in days if d is not None]
     cond = F.col("event_day").isin(known) if known else F.lit(False)
@@ -84,6 +88,20 @@ def land_new_events(batch: DataFrame, bronze_path: str) -> None:
      .write.mode("append").partitionBy("event_day").parquet(bronze_path))
 
 
+def land_batch(batch: DataFrame, batch_id: int, bronze_path: str) -> None:
+    """Land a batch's events, and keep lines that do not parse out of them: their
+    text and file go to `<bronze_path>_rejected`, one folder per batch, which a
+    repeated batch replaces."""
+    batch = batch.persist()
+    try:
+        broken = batch.where(F.col(CORRUPT).isNotNull()).select("load_file", CORRUPT)
+        if not broken.isEmpty():
+            broken.write.mode("overwrite").parquet(f"{bronze_path.rstrip('/')}_rejected/batch={batch_id}")
+        land_new_events(batch.where(F.col(CORRUPT).isNull()).drop(CORRUPT), bronze_path)
+    finally:
+        batch.unpersist()
+
+
 def read_bronze_events(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The deduplicated bronze events, without their partition key."""
     return spark.read.parquet(bronze_path).select(*DEDUP_SCHEMA.fieldNames())
@@ -95,7 +113,7 @@ def run_clickstream_dedup(spark: SparkSession, landing_root: str, bronze_path: s
     event identity exactly once with the first file that held it, and stop.
     Progress lives in the checkpoint, so a restart resumes where it left."""
     query = (read_landing_stream(spark, landing_root, files_per_batch)
-             .writeStream.foreachBatch(lambda batch, _id: land_new_events(batch, bronze_path))
+             .writeStream.foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, bronze_path))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

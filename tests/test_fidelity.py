@@ -3,6 +3,7 @@
 import datetime as dt
 import gzip
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from shoplens.functions.dates import parse_timestamp_text
 from shoplens.functions.parsing import parse_list_column, parse_percent_column
 from shoplens.session import output_root
 from shoplens.sources.clickstream import ingest_clickstream_files
+from shoplens.streaming.clickstream import read_bronze_events, run_clickstream_dedup
 
 
 def test_damaged_files_are_reported_and_not_landed(spark, tmp_path):
@@ -55,3 +57,24 @@ def test_junk_cells_are_no_numbers(spark):
     assert row.x == [3, -2]
     cells = spark.createDataFrame([(c,) for c in ("nan", "inf", "12d", "12,5 %", "50")], "x string")
     assert [r.x for r in cells.select(parse_percent_column(F.col("x"), 0.25).alias("x")).collect()] == [0.25, 0.25, 0.25, 0.125, 0.5]
+
+
+def test_broken_stream_lines_stay_out_of_bronze(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    # Made-up events, one of them broken on purpose.
+    (tmp_path / "landing" / "a.json").write_text('{"event_name": "purchase"}\n{"event_name": "pur\n')
+    run_clickstream_dedup(spark, str(tmp_path / "landing"), str(tmp_path / "bronze"), str(tmp_path / "progress"))
+    assert [r.event_name for r in read_bronze_events(spark, str(tmp_path / "bronze")).collect()] == ["purchase"]
+    broken = spark.read.parquet(str(tmp_path / "bronze_rejected")).collect()
+    assert [(r.load_file, r._corrupt_record) for r in broken] == [("a.json", '{"event_name": "pur')]
+
+
+def test_a_damaged_table_does_not_stop_the_report(spark, sf001, tmp_path):
+    for name in ("categories", "sub_categories", "products"):
+        shutil.copy(f"{sf001}/{name}.parquet", tmp_path)
+    whole = (tmp_path / "products.parquet").read_bytes()
+    os.chmod(tmp_path / "products.parquet", 0o644)
+    (tmp_path / "products.parquet").write_bytes(whole[:4] + bytes(len(whole) // 2) + whole[4 + len(whole) // 2:])
+    report = jobs.audit_report(spark, str(tmp_path)).collect()
+    assert [r.rule for r in report if r.table_name == "products"] == ["unreadable"]
+    assert {r.table_name for r in report} == {"categories", "sub_categories", "products"}
