@@ -42,17 +42,20 @@ def grams(words: np.ndarray, first: np.ndarray) -> dict[int, np.ndarray]:
 
 
 def pack(keys: np.ndarray, order: int, bits: int) -> bytes:
-    """Hashes of one bucket, without the `bits` that the bucket tells."""
+    """Sorted hashes of one bucket, without the `bits` that the bucket tells for
+    pairs. Kept are the steps between them, all first bytes before all second
+    ones, so that the high bytes, mostly zero, compress to nothing."""
     if order == 2:
         keys = (keys << np.uint64(bits)) >> np.uint64(64 - 8 * KEY_BYTES[2])
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES[order]].tobytes()
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
+    return steps.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES[order]].T.tobytes()
 
 
 def unpack(packed: bytes, order: int) -> np.ndarray:
-    raw = np.frombuffer(packed, np.uint8).reshape(-1, KEY_BYTES[order])
-    keys = np.zeros((len(raw), 8), np.uint8)
-    keys[:, :KEY_BYTES[order]] = raw
-    return keys.view("<u8").reshape(-1)
+    raw = np.frombuffer(packed, np.uint8).reshape(KEY_BYTES[order], -1)
+    steps = np.zeros((raw.shape[1], 8), np.uint8)
+    steps[:, :KEY_BYTES[order]] = raw.T
+    return np.cumsum(steps.view("<u8").reshape(-1), dtype=np.uint64)
 
 
 def bucket_bounds(keys: np.ndarray, bits: int) -> np.ndarray:
