@@ -718,3 +718,22 @@ def payment_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Completed orders and net amount per month and payment method."""
     lake = Lake(spark, root)
     return _kpis().payment_mix_monthly(lake.silver("shop_orders"), lake.start, lake.end)
+
+
+def revenue_new_vs_returning(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly buyers, orders and revenue of new and returning customers."""
+    lake = Lake(spark, root)
+    return _kpis().revenue_new_vs_returning(lake.fact_sales, lake.start, lake.end)
+
+
+def cross_sell_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought together, with confidence and lift."""
+    return _kpis().cross_sell_pairs(Lake(spark, root).fact_sales)
+
+
+def kpi_funnel_by_device(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly funnel per device, with the step that loses most visitors."""
+    from shoplens.plans.funnel import funnel_by_device
+
+    lake = Lake(spark, root)
+    return funnel_by_device(lake.silver("ga_events"), lake.raw("ga_devices"), lake.start, lake.end)

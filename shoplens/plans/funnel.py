@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.text import clean_text
+
 # Funnel stages in order: (stage number, event name).
 STAGES: tuple[tuple[int, str], ...] = (
     (1, "session_start"),
@@ -141,3 +143,23 @@ def funnel_by_traffic(events: DataFrame, start: dt.date, end: dt.date) -> DataFr
     traffic = first.select("ga_session_id", "user_pseudo_id",
                            traffic_class(F.col("_utm.source"), F.col("_utm.medium")).alias("_value"))
     return _funnel_split(events, start, end, traffic, "traffic")
+
+
+def funnel_by_device(events: DataFrame, devices: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Monthly funnel per device category, with the conversion from the previous
+    stage present and the stage at which most visitors are lost (of equal ones
+    the lower). Sessions without a known device have a NULL device."""
+    visits = staged_events(events, start, end).select(
+        "month_end", "stage", "ga_session_id", "user_pseudo_id").distinct()
+    known = devices.select("ga_session_id", F.lower(clean_text(F.col("device_category"))).alias("device"))
+    counts = visits.join(known, "ga_session_id", "left").groupBy("month_end", "device", "stage").agg(
+        F.count("*").alias("sessions"))
+    group = Window.partitionBy("month_end", "device")
+    lower = F.lag("sessions").over(group.orderBy("stage"))
+    steps = counts.withColumns({"previous_sessions": F.coalesce(lower, "sessions"), "_step": lower.isNotNull()}).withColumn(
+        "conversion", F.col("sessions") / F.col("previous_sessions"))
+    worst = F.min(F.when(F.col("_step"), F.struct("conversion", "stage"))).over(group)
+    return steps.withColumn("_worst", worst).select(
+        "month_end", "device", F.col("stage").cast("int").alias("stage"), stage_name(F.col("stage")).alias("stage_name"),
+        "sessions", "previous_sessions", "conversion",
+        F.coalesce(F.col("stage") == F.col("_worst.stage"), F.lit(False)).alias("bottleneck"))

@@ -423,3 +423,40 @@ def payment_mix_monthly(orders: DataFrame, start: dt.date, end: dt.date) -> Data
         F.sum(F.col("net_amount").cast("decimal(20,4)")).cast(MONEY).alias("net_amount"))
     month = Window.partitionBy("month_end")  # a few methods per month
     return agg.withColumn("order_share", _ratio(F.col("orders"), F.sum("orders").over(month)))
+
+
+def revenue_new_vs_returning(fact_sales: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Monthly buyers, orders and revenue of new and of returning customers. A
+    customer is new throughout the month of their first sale; a month without
+    sales has zeros and no share."""
+    month = F.last_day("sale_date").alias("month_end")
+    months = fact_sales.where("customer_id is not null and sale_date is not null").groupBy("customer_id", month).agg(
+        F.countDistinct("order_id").alias("orders"), F.sum("net_revenue").alias("revenue"))
+    # A customer has one row a month here, so the window stays small for any buyer.
+    first = F.min("month_end").over(Window.partitionBy("customer_id"))
+    months = months.withColumn("new", F.col("month_end") == first)
+    kinds = {"new": F.col("new"), "returning": ~F.col("new")}
+    sums = months.groupBy("month_end").agg(
+        *[F.count(F.when(kind, 1)).alias(f"{name}_buyers") for name, kind in kinds.items()],
+        *[F.sum(F.when(kind, F.col("orders"))).alias(f"{name}_orders") for name, kind in kinds.items()],
+        *[F.sum(F.when(kind, F.col("revenue"))).cast(MONEY).alias(f"{name}_revenue") for name, kind in kinds.items()])
+    out = F.broadcast(month_spine(fact_sales.sparkSession, start, end)).join(sums, "month_end", "left").na.fill(0)
+    return out.withColumn("returning_share", _ratio(
+        F.col("returning_revenue"), F.col("new_revenue") + F.col("returning_revenue")))
+
+
+def cross_sell_pairs(fact_sales: DataFrame) -> DataFrame:
+    """Products bought in the same order: how many orders hold both, how often a
+    buyer of one also takes the other, and the lift over chance. Pairs are made
+    within an order, so their number grows with the orders."""
+    baskets = fact_sales.where("product_id is not null").select("order_id", "product_id").distinct()
+    pairs = baskets.withColumnRenamed("product_id", "product_a").join(
+        baskets.withColumnRenamed("product_id", "product_b"), "order_id").where("product_a < product_b").groupBy(
+        "product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    held = baskets.groupBy("product_id").agg(F.count("*").alias("n"))
+    both = F.col("orders_together").cast("double")
+    orders = baskets.agg(F.countDistinct("order_id")).scalar()
+    return pairs.join(held.toDF("product_a", "n_a"), "product_a").join(held.toDF("product_b", "n_b"), "product_b").select(
+        "product_a", "product_b", "orders_together", (both / F.col("n_a")).alias("confidence_ab"),
+        (both / F.col("n_b")).alias("confidence_ba"),
+        (both * orders / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))

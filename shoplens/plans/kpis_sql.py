@@ -289,3 +289,46 @@ SELECT last_day(CAST(order_date AS DATE)) AS month_end, payment_method, count(*)
 FROM silver_orders
 WHERE upper(order_status) = 'COMPLETED' AND last_day(CAST(order_date AS DATE)) {_PERIOD}
 GROUP BY 1, 2""")
+
+REVENUE_NEW_VS_RETURNING_SQL = with_gold("""
+f AS (SELECT customer_id, last_day(min(sale_date)) AS first_month FROM fact_sales
+      WHERE customer_id IS NOT NULL GROUP BY 1),
+s AS (SELECT last_day(x.sale_date) AS month_end, x.customer_id, x.order_id, x.net_revenue,
+             last_day(x.sale_date) = f.first_month AS is_new
+      FROM fact_sales x JOIN f ON f.customer_id = x.customer_id),
+spine AS (SELECT last_day(CAST(d AS DATE)) AS month_end
+          FROM range(DATE '2024-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) t(d)),
+r AS (SELECT month_end, count(DISTINCT customer_id) FILTER (is_new) AS new_buyers,
+             count(DISTINCT customer_id) FILTER (NOT is_new) AS returning_buyers,
+             count(DISTINCT order_id) FILTER (is_new) AS new_orders,
+             count(DISTINCT order_id) FILTER (NOT is_new) AS returning_orders,
+             coalesce(sum(net_revenue) FILTER (is_new), 0) AS new_revenue,
+             coalesce(sum(net_revenue) FILTER (NOT is_new), 0) AS returning_revenue
+      FROM spine LEFT JOIN s USING (month_end) GROUP BY 1)""", """
+SELECT *, CAST(returning_revenue AS DOUBLE) / nullif(CAST(new_revenue + returning_revenue AS DOUBLE), 0) AS returning_share
+FROM r""")
+
+CROSS_SELL_PAIRS_SQL = with_gold("""
+b AS (SELECT DISTINCT order_id, product_id FROM fact_sales WHERE product_id IS NOT NULL),
+h AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)""", """
+SELECT product_a, product_b, orders_together, orders_together / ha.n AS confidence_ab, orders_together / hb.n AS confidence_ba,
+       orders_together * (SELECT count(DISTINCT order_id) FROM b) / (ha.n * hb.n) AS lift
+FROM p JOIN h ha ON ha.product_id = product_a JOIN h hb ON hb.product_id = product_b""")
+
+KPI_FUNNEL_BY_DEVICE_SQL = with_gold("""
+stages AS (SELECT * FROM (VALUES (1, 'session_start'), (2, 'view_item'), (3, 'add_to_cart'), (4, 'begin_checkout'),
+                                 (5, 'purchase')) v(stage, stage_name)),
+v AS (SELECT DISTINCT last_day(CAST(make_timestamp(event_timestamp) AS DATE)) AS month_end, stage, stage_name,
+             ga_session_id, user_pseudo_id
+      FROM silver_events JOIN stages ON event_name = stage_name WHERE event_timestamp IS NOT NULL),
+c AS (SELECT month_end, nullif(lower(trim(device_category)), '') AS device, stage, stage_name, count(*) AS sessions
+      FROM v LEFT JOIN ga_devices USING (ga_session_id)
+      WHERE month_end BETWEEN DATE '2024-01-31' AND DATE '2025-12-31' GROUP BY 1, 2, 3, 4),
+s AS (SELECT *, lag(sessions) OVER (PARTITION BY month_end, device ORDER BY stage) AS lower_sessions FROM c),
+k AS (SELECT *, row_number() OVER (PARTITION BY month_end, device
+                                   ORDER BY lower_sessions IS NULL, sessions / lower_sessions, stage) AS place FROM s)""", """
+SELECT month_end, device, stage, stage_name, sessions, coalesce(lower_sessions, sessions) AS previous_sessions,
+       sessions / coalesce(lower_sessions, sessions) AS conversion, place = 1 AND lower_sessions IS NOT NULL AS bottleneck
+FROM k""")
