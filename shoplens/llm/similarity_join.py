@@ -5,7 +5,8 @@ a threshold. Every set is put in one global order, rare shingles first. Linked
 sets then share a shingle within a short prefix, so only prefixes are joined.
 Sets with the same prefix and the same size form one group, which is joined as
 one; length and position bounds drop group pairs before the members are
-expanded and compared exactly.
+expanded. Sketches of the whole sets then rule out most pairs that only share
+a few shingles, and the texts of the others are compared exactly.
 
 Classes need every link's effect, not every link. A first pass compares each
 list's members with one leader; members already in one class are not compared
@@ -27,6 +28,7 @@ from shoplens.llm.store import broadcast_if_small, stored
 from shoplens.llm.wordhash import mix, shingle_hashes, word_hashes
 
 BUCKETS = 1 << 16  # shingle frequencies are counted per hash bucket
+SKETCH_BITS = 1 << 10
 
 
 def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -74,9 +76,9 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
     members = stored(_members(lists, records))
     bodies = stored(_bodies(texts, members))
 
-    links = _verified(_leader_pairs(lists, members, percent), bodies, words, percent)
+    links = _verified(_leader_pairs(lists, members, percent), sets, bodies, words, percent)
     first = stored(connected_components(links))
-    rest = _verified(_open_pairs(lists, members, first, percent), bodies, words, percent)
+    rest = _verified(_open_pairs(lists, members, first, percent), sets, bodies, words, percent)
     # What the second pass links are classes of the first.
     for side in ("a", "b"):
         rest = rest.join(first.withColumnRenamed("node", side), side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
@@ -107,13 +109,14 @@ def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Per document the size, hash (`record`) and prefix of its shingle set, and
-    the hash of its prefix and size (`grouped`)."""
+    """Per document the size, hash (`record`), prefix and sketch of its shingle
+    set, and the hash of its prefix and size (`grouped`). A bit of the sketch says
+    whether an odd number of shingles fall on it."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, first = shingle_hashes(*word_hashes(batch.column(2)), words)
-            sizes, records, groups, heads = [], [], [], []
+            sizes, records, groups, heads, sketches = [], [], [], [], []
             for start, end in zip(first[:-1], first[1:], strict=True):
                 own = np.unique(found[start:end])
                 size = len(own)
@@ -123,14 +126,17 @@ def _prefixes(texts: DataFrame, counts: np.ndarray, words: int, percent: int) ->
                 records.append(mix(own).sum(dtype=np.uint64))
                 groups.append(mix(mix(head).sum(dtype=np.uint64, keepdims=True) + np.uint64(size))[0])
                 heads.append(head.tobytes())
+                places = (own >> np.uint64(32)) % np.uint64(SKETCH_BITS)
+                sketches.append(np.packbits(np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
                 pa.array(np.array(records, np.uint64).view(np.int64)), pa.array(np.array(groups, np.uint64).view(np.int64)),
-                pa.array(heads, pa.binary())], ["id", "text_key", "size", "record", "grouped", "prefix"])
+                pa.array(heads, pa.binary()), pa.array(sketches, pa.binary())],
+                ["id", "text_key", "size", "record", "grouped", "prefix", "sketch"])
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.select("id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        prefixes, f"id {kind}, text_key long, size long, record long, grouped long, prefix binary")
+        prefixes, f"id {kind}, text_key long, size long, record long, grouped long, prefix binary, sketch binary")
 
 
 def _shared_lists(sets: DataFrame, percent: int) -> DataFrame:
@@ -165,11 +171,11 @@ def _members(lists: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _bodies(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """One whole text for each member. Id and text together pick the row, so of
-    a text's many copies only one row is read on."""
+    """A whole text for each member. Id and text together pick the row, so of a
+    text's many copies only one is read on; a row repeated with its id stays so."""
     wanted = stored(members.select("record", F.col("sample.text_key").alias("key"), F.col("sample.id").alias("one")))
     return texts.join(broadcast_if_small(wanted), (F.xxhash64("text") == F.col("key")) & F.col("id").eqNullSafe(F.col("one"))).select(
-        "record", "text").dropDuplicates(["record"])
+        "record", "text")
 
 
 def _may_link(percent: int) -> Column:
@@ -220,7 +226,30 @@ def _open_pairs(lists: DataFrame, members: DataFrame, classes: DataFrame, percen
         F.least("a.record", "b.record").alias("a"), F.greatest("a.record", "b.record").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
+def _rows_of(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of `table` whose record is an end of a pair."""
+    ends = stored(pairs.select(F.col("a").alias("record")).union(pairs.select("b")).distinct())
+    return table.join(broadcast_if_small(ends), "record", "left_semi")
+
+
+def _within_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their sketches don't rule out. Two sketches differ in
+    no more bits than their sets differ in shingles, so no link is lost."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, SKETCH_BITS // 64) for c in ("x", "y"))
+            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            sizes = batch.column("sizes").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(100 * (sizes - apart) >= percent * (sizes + apart)))
+
+    sketches = _rows_of(pairs, sets.select("record", "size", "sketch")).dropDuplicates(["record"])
+    return pairs.join(sketches.select(F.col("record").alias("a"), F.col("size").alias("n"), F.col("sketch").alias("x")), "a").join(
+        sketches.select(F.col("record").alias("b"), F.col("size").alias("m"), F.col("sketch").alias("y")), "b").select(
+        "a", "b", (F.col("n") + F.col("m")).alias("sizes"), "x", "y").mapInArrow(compare, "a long, b long")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts' whole shingle sets reach the threshold."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,9 +263,8 @@ def _verified(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) ->
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    pairs = stored(pairs)
-    ends = stored(pairs.select(F.col("a").alias("record")).union(pairs.select("b")).distinct())
-    bodies = bodies.join(broadcast_if_small(ends), "record", "left_semi")
+    pairs = stored(_within_reach(stored(pairs), sets, percent))
+    bodies = stored(_rows_of(pairs, bodies).dropDuplicates(["record"]))
     return pairs.join(bodies.select(F.col("record").alias("a"), F.col("text").alias("x")), "a").join(
         bodies.select(F.col("record").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(
         verify, "a long, b long")
