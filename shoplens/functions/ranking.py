@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.sizing import broadcast_if_small
 from shoplens.session import materialize
 
 _ROW = "_rank_row_id"
@@ -51,9 +50,9 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
     if size_col:
         stats = stats.withColumn(size_col, F.sum("_rank_cnt").over(by_group))
     stats = stats.drop("_rank_cnt")
-    # The offset table is tiny (one row per task and group boundary); ship
-    # it to the tasks instead of shuffling the ranked rows to meet it.
-    joined = ranged.withColumn(_PART, part).join(broadcast_if_small(stats), [_PART, *group_cols], "inner")
+    # The offset table has at most one row per task plus one per group,
+    # however many rows are ranked: ship it instead of shuffling them.
+    joined = ranged.withColumn(_PART, part).join(F.broadcast(stats), [_PART, *group_cols], "inner")
     ranked = joined.withColumn(
         rank_col,
         (F.coalesce(F.col("_rank_offset"), F.lit(0)) + F.col(_ROW) - F.col("_rank_first") + 1).cast("long"))

@@ -500,8 +500,7 @@ def stitch_session_identity(spark: SparkSession, root: str) -> DataFrame:
     from shoplens.plans.commerce import stitch_session_identity as stitch
 
     lake = Lake(spark, root)
-    return stitch(lake.silver("ga_events"), lake.silver("shop_orders"), lake.silver("customers"),
-                  check_size=lake.is_large("ga_events"))
+    return stitch(lake.silver("ga_events"), lake.silver("shop_orders"), lake.silver("customers"))
 
 
 def enrich_utm(spark: SparkSession, root: str) -> DataFrame:
@@ -596,13 +595,13 @@ def export_relational(spark: SparkSession, root: str) -> DataFrame:
     back (money as double)."""
     import uuid
 
+    from shoplens.sources.erp import read_jdbc_table
     from shoplens.sources.exports import export_relational as export
-    from shoplens.sources.exports import read_relational
 
     url = f"jdbc:derby:memory:shoplens_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     export(Lake(spark, root).fact_sales, url, "fact_sales", props)
-    back = read_relational(spark, url, "fact_sales", props)
+    back = read_jdbc_table(spark, url, "fact_sales", "order_id", properties=props)
     # Derby reports unquoted identifiers in upper case.
     return back.toDF(*[c.lower() for c in back.columns])
 

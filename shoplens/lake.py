@@ -18,22 +18,17 @@ from shoplens.operators.quality import silver_rows, tag_table
 
 DEFAULT_START = dt.date(2024, 1, 1)
 DEFAULT_END = dt.date(2025, 12, 31)
-# Tables stored in more bytes than this get an explicit, counted broadcast
-# of their duplicated keys instead of a shuffle of the table itself.
-LARGE_TABLE_BYTES = 1 << 30
 
 
 class Lake:
     """Raw tables under `root`, plus the derived layers for a period."""
 
     def __init__(self, spark: SparkSession, root: str,
-                 start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
-                 large_table_bytes: int = LARGE_TABLE_BYTES):
+                 start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END):
         self.spark = spark
         self.root = root.rstrip("/")
         self.start = start
         self.end = end
-        self.large_table_bytes = large_table_bytes
         self._raw: dict[str, DataFrame] = {}
         self._tagged: dict[str, DataFrame] = {}
 
@@ -47,17 +42,10 @@ class Lake:
         return self._raw[name]
 
     # -- silver -----------------------------------------------------------
-    def is_large(self, name: str) -> bool:
-        """Whether a raw table is stored in more than `large_table_bytes`
-        (from file metadata; no data is read)."""
-        from shoplens.sources.tables import path_size_bytes
-
-        return path_size_bytes(self.spark, self.path(name)) > self.large_table_bytes
-
     def tagged(self, name: str) -> DataFrame:
         """Cleaned rows of a contract table with their reject reason."""
         if name not in self._tagged:
-            self._tagged[name] = tag_table(self.raw(name), CONTRACT[name], check_size=self.is_large(name))
+            self._tagged[name] = tag_table(self.raw(name), CONTRACT[name])
         return self._tagged[name]
 
     def silver(self, name: str) -> DataFrame:
@@ -131,7 +119,7 @@ class Lake:
     @cached_property
     def rfm_segments(self) -> DataFrame:
         from shoplens.plans.rfm import rfm_segments
-        return rfm_segments(self.rfm_history, self.rfm_scores)
+        return rfm_segments(self.rfm_history)
 
     @cached_property
     def rfm_legend(self) -> DataFrame:

@@ -1,19 +1,18 @@
 """Column profiles: numeric summaries and categorical frequencies.
 
 Quantiles are exact (linear interpolation between closest ranks, as pandas
-computes them) and distributed: values are ranked with range partitions and
-offsets, and only the two rows around each quantile position are kept, so
-no task or driver ever holds a whole column.
+computes them) and distributed: distinct values are counted, then ranked with
+range partitions and offsets, so no task or driver ever holds a whole column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.ranking import rank_within
+from shoplens.session import materialize
 
 NUMERIC_PROFILE = ("column_name string, count bigint, mean double, std double, min double, "
                    "q25 double, q50 double, q75 double, max double")
@@ -26,27 +25,38 @@ def _long_form(df: DataFrame, cols: Sequence[str], cast: str) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
 
 
+def value_ranks(values: DataFrame, group: str) -> DataFrame:
+    """Each distinct `value` of a group with the ranks its rows take up when
+    the group is sorted, `first_rank` to `last_rank` of `size`.
+
+    Equal values are counted before anything is sorted, so a value that most
+    rows share is one row here. Tasks then hold ranges of distinct values."""
+    counted = values.groupBy(group, "value").agg(F.count("*").alias("_rows"))
+    n = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(counted.repartitionByRange(n, group, "value").withColumn("_part", F.spark_partition_id()))
+    # One row per task, plus one per group.
+    parts = ranged.groupBy(group, "_part").agg(F.sum("_rows").alias("_part_rows"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(group, "_part", F.coalesce(F.sum("_part_rows").over(earlier), F.lit(0)).alias("_before"),
+                         F.sum("_part_rows").over(Window.partitionBy(group)).alias("size"))
+    so_far = Window.partitionBy(group, "_part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("_before") + F.sum("_rows").over(so_far)
+    return ranged.join(F.broadcast(parts), [group, "_part"]).select(
+        group, "value", (last - F.col("_rows") + 1).alias("first_rank"), last.alias("last_rank"), "size")
+
+
 def exact_quantiles(values: DataFrame, group: str, probs: Sequence[float]) -> DataFrame:
     """Per group, the p-quantiles of `value` by linear interpolation: the
     value at position p × (n − 1) of the sorted values."""
-    ranked = rank_within(values, [group], [F.col("value").asc()], rank_col="_r", size_col="_n")
-    wanted = None
-    for p in probs:
-        pos = (F.col("_n") - 1) * F.lit(p)
-        lo = F.floor(pos) + 1
-        near = (F.col("_r") == lo) | (F.col("_r") == lo + 1)
-        wanted = near if wanted is None else (wanted | near)
-    kept = ranked.where(wanted)
     aggs = []
     for i, p in enumerate(probs):
-        pos = (F.col("_n") - 1) * F.lit(p)
+        pos = (F.col("size") - 1) * F.lit(p)
         lo = F.floor(pos) + 1
-        frac = pos - F.floor(pos)
-        v_lo = F.max(F.when(F.col("_r") == lo, F.col("value")))
-        v_hi = F.max(F.when(F.col("_r") == lo + 1, F.col("value")))
-        f = F.max(frac)
+        v_lo, v_hi = (F.max(F.when(rank.between(F.col("first_rank"), F.col("last_rank")), F.col("value")))
+                      for rank in (lo, lo + 1))
+        f = F.max(pos - F.floor(pos))
         aggs.append(F.when(v_hi.isNull(), v_lo).otherwise(v_lo + (v_hi - v_lo) * f).alias(f"_q{i}"))
-    return kept.groupBy(group).agg(*aggs)
+    return value_ranks(values, group).groupBy(group).agg(*aggs)
 
 
 def profile_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True,

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.dates import parse_date_text, parse_timestamp_text
-from shoplens.functions.sizing import broadcast_if_small
 from shoplens.functions.text import clean_text
 from shoplens.operators.contract import (
     BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, Field, TableContract, domain_values,
@@ -99,28 +98,17 @@ def _field_rules(f: Field) -> list[tuple[Column, str]]:
     return rules
 
 
-def duplicate_key_flag(df: DataFrame, key: tuple[str, ...], flag: str = "_dup_key",
-                       check_size: bool = False) -> DataFrame:
+def duplicate_key_flag(df: DataFrame, key: tuple[str, ...], flag: str = "_dup_key") -> DataFrame:
     """Flag every row whose key value occurs on more than one row (NULLs
     group together). The per-key counts are aggregated map-side first, so a
     hot key costs one partial count per task; only keys seen twice are
-    joined back.
-
-    With `check_size` (meant for large tables) the duplicated keys are
-    computed and counted first, reading just the key columns; when they are
-    few they are broadcast and the table itself is never shuffled, otherwise
-    a shuffle join with adaptive skew splitting takes over. Without it the
-    optimizer decides from its estimates, which for a small table is cheaper
-    than an extra job."""
+    joined back. Adaptive execution broadcasts them when they are few, and
+    splits hot keys when they are not."""
     renamed = [f"_key{i}" for i in range(len(key))]
     dups = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_key_rows"))
             .where(F.col("_key_rows") > 1)
             .select(*[F.col(k).alias(r) for k, r in zip(key, renamed)])
             .withColumn(flag, F.lit(True)))
-    if check_size:
-        # Computed once: the size check and the join read the same rows (a
-        # small aggregate, cheap to recompute if a cached block is lost).
-        dups = broadcast_if_small(dups.persist())
     cond = None
     for k, r in zip(key, renamed):
         term = F.col(k).eqNullSafe(F.col(r))
@@ -129,8 +117,7 @@ def duplicate_key_flag(df: DataFrame, key: tuple[str, ...], flag: str = "_dup_ke
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop(*renamed)
 
 
-def tag_rejects(cleaned: DataFrame, contract: TableContract, keep: tuple[str, ...] = (),
-                check_size: bool = False) -> DataFrame:
+def tag_rejects(cleaned: DataFrame, contract: TableContract, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add `reject_reason`: the first failing rule, else 'OK'.
 
     Order: a duplicated primary key (every copy is rejected), then column by
@@ -140,7 +127,7 @@ def tag_rejects(cleaned: DataFrame, contract: TableContract, keep: tuple[str, ..
     df = cleaned
     reason = None
     if contract.key:
-        df = duplicate_key_flag(df, contract.key, check_size=check_size)
+        df = duplicate_key_flag(df, contract.key)
         reason = F.when(F.col("_dup_key"), F.lit("duplicate_key"))
     for f in contract.fields:
         for cond, label in _field_rules(f):
@@ -150,11 +137,9 @@ def tag_rejects(cleaned: DataFrame, contract: TableContract, keep: tuple[str, ..
                      reason.alias(REASON))
 
 
-def tag_table(raw: DataFrame, contract: TableContract, keep: tuple[str, ...] = (),
-              check_size: bool = False) -> DataFrame:
-    """Clean and tag a raw table: one row per input row, repeats kept.
-    `check_size` is passed to the duplicate-key check."""
-    return tag_rejects(clean_to_contract(raw, contract, keep), contract, keep, check_size)
+def tag_table(raw: DataFrame, contract: TableContract, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean and tag a raw table: one row per input row, repeats kept."""
+    return tag_rejects(clean_to_contract(raw, contract, keep), contract, keep)
 
 
 def silver_rows(tagged: DataFrame) -> DataFrame:

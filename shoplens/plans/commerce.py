@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from shoplens.functions.money import MONEY, money, to_money
 from shoplens.functions.ranking import rank_within
 from shoplens.plans.lookups import unique_lookup
-from shoplens.functions.sizing import broadcast_if_small
 
 # Brazilian macro-regions and the states in each.
 MACRO_REGIONS = {
@@ -44,7 +43,7 @@ def price_items_asof(lines: DataFrame, orders: DataFrame, changes: DataFrame,
     a product listed once, then to cost 0 and markup 1."""
     rows = lines.select("order_item_id", "order_id", "product_id", "quantity").join(
         orders.select("order_id", F.to_date("order_date").alias("order_day")), "order_id", "inner")
-    iv = broadcast_if_small(price_intervals(changes)).withColumnRenamed("product_id", "_pid")
+    iv = price_intervals(changes).withColumnRenamed("product_id", "_pid")
     # Equi-join on the product plus a range test on the interval.
     in_force = ((F.col("product_id") == F.col("_pid")) & (F.col("order_day") >= F.col("valid_from"))
                 & (F.col("valid_to").isNull() | (F.col("order_day") < F.col("valid_to"))))
@@ -117,7 +116,7 @@ def campaign_daily_share(actions: DataFrame, start: dt.date, end: dt.date,
     last = F.when(always, hi).otherwise(F.least(F.col("end_date"), hi))
     days = actions.select(
         "action_id", always.alias("_on"),
-        F.when(always, F.col("budget") / total_on).otherwise(F.lit(seasonal_share)).alias("_share"),
+        F.when(always & (total_on == 0), F.lit(0.0)).when(always, F.col("budget") / total_on).otherwise(F.lit(seasonal_share)).alias("_share"),
         F.when(always | (F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
                          & (first <= last)),
                F.sequence(first, last, F.expr("interval 1 day"))).alias("_days"))
@@ -128,7 +127,8 @@ def campaign_daily_share(actions: DataFrame, start: dt.date, end: dt.date,
     shrunk = F.when(F.col("_on"), F.col("_share") * (F.lit(1.0) - F.least(F.lit(1.0), seasonal))) \
         .otherwise(F.col("_share"))
     rows = rows.withColumn("_s", shrunk)
-    share = F.col("_s") / F.sum("_s").over(per_day)
+    total = F.sum("_s").over(per_day)
+    share = F.when(total == 0, F.lit(0.0)).otherwise(F.col("_s") / total)
     return rows.select("day", "action_id", share.alias("share"))
 
 
@@ -155,22 +155,15 @@ def campaign_catalog(actions: DataFrame, campaigns: DataFrame,
                       campaign.cast("bigint").alias("campaign_id"), "code", code.alias("action_code"))
 
 
-def stitch_session_identity(events: DataFrame, orders: DataFrame, customers: DataFrame,
-                            check_size: bool = False) -> DataFrame:
+def stitch_session_identity(events: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Copy the buyer's customer id and state onto every event of a session
-    whose purchase matches an ERP order; other events get NULLs.
-
-    With `check_size` (for a large clickstream) the purchasing sessions are
-    counted first and broadcast when few, so the events are not shuffled to
-    meet them; otherwise the optimizer picks the join."""
+    whose purchase matches an ERP order; other events get NULLs."""
     purchases = events.where((F.col("event_name") == "purchase") & F.col("ga_session_id").isNotNull()
                              & F.col("transaction_id").isNotNull()).select("ga_session_id", "transaction_id")
     buyers = (purchases.join(orders.select("transaction_id", "customer_id"), "transaction_id", "inner")
               .groupBy("ga_session_id").agg(F.min("customer_id").alias("user_id"))
               .join(customers.select(F.col("customer_id").alias("user_id"), F.col("state").alias("region")),
                     "user_id", "left"))
-    if check_size:
-        buyers = broadcast_if_small(buyers.persist())
     out = events.select("ga_session_id", "event_name", "event_timestamp", "user_pseudo_id").join(
         buyers, "ga_session_id", "left")
     return out.select("ga_session_id", "event_name", "event_timestamp", "user_pseudo_id", "user_id", "region")

@@ -57,7 +57,7 @@ def build_gold(lake: Lake, gold_root: str, parallelism: int = 4) -> DataFrame:
 
     def segments() -> DataFrame:
         history = rfm.rfm_history(customers, facts, lake.start, lake.end)
-        return rfm.rfm_segments(history, rfm.rfm_scores(history))
+        return rfm.rfm_segments(history)
 
     wave({
         "marketing_payback": lambda: marketing.marketing_payback(facts, lake.silver("mkt_spend"), lake.actions,

@@ -20,8 +20,8 @@ TILES = 5
 
 # Segment grid on recency (R) and frequency (F) scores, first match wins:
 # (segment, rank, allowed R scores, allowed F scores). Everything else,
-# non-buyers (scores 0) included, is "Other". "Can't lose" (rank 9) sits
-# behind "At risk" in the grid and is never reached.
+# non-buyers (scores 0) included, is "Other". "Can't lose" (rank 9) is in the
+# legend only: "At risk" covers all its scores.
 SEGMENT_RULES: tuple[tuple[str, int, tuple[int, ...], tuple[int, ...]], ...] = (
     ("Champions", 1, (5,), (4, 5)),
     ("Loyal", 2, (3, 4), (4, 5)),
@@ -31,7 +31,6 @@ SEGMENT_RULES: tuple[tuple[str, int, tuple[int, ...], tuple[int, ...]], ...] = (
     ("Need attention", 6, (3,), (3,)),
     ("About to sleep", 7, (3,), (1, 2)),
     ("At risk", 8, (1, 2), (3, 4, 5)),
-    ("Can't lose", 9, (1,), (4, 5)),
     ("Hibernating", 10, (2,), (1, 2)),
     ("Lost", 11, (1,), (1, 2)),
 )
@@ -49,17 +48,17 @@ SEGMENT_LEGEND: tuple[tuple[str, str, str, int], ...] = (
      "Welcome them and help them succeed with the first purchase.", 4),
     ("Promising", "Recent first-time buyers, a little less recent.",
      "Send a tailored offer that builds a second purchase.", 5),
-    ("Need attention", "Average recency and frequency.",
+    ("Need attention", "Middle fifth on both days since purchase and order count.",
      "Reactivate with limited-time offers based on their history.", 6),
     ("About to sleep", "Fading recency with few orders.",
      "Share popular products and a reminder before they drift away.", 7),
-    ("At risk", "Used to buy often but have not bought for a long time.",
+    ("At risk", "More orders than most, yet among the two fifths with the oldest last purchase.",
      "Win them back with a personal message and a strong offer.", 8),
     ("Can't lose", "Were among the best but have gone quiet.",
      "Contact them directly and find out what went wrong.", 9),
     ("Hibernating", "Low recency and few orders.",
      "Offer relevant products at a discount; keep contact light.", 10),
-    ("Lost", "Lowest recency and frequency.",
+    ("Lost", "Few orders, the last of them among the oldest fifth.",
      "Try one reactivation campaign, then stop spending on them.", 11),
     ("Other", "No purchase yet or no clear pattern.",
      "Encourage a first purchase with onboarding content.", 12),
@@ -106,34 +105,31 @@ def rfm_history(dim_customer: DataFrame, fact_sales: DataFrame,
     )
 
 
-def rfm_scores(history: DataFrame, tiles: int = TILES, buyers_only: bool = False,
-               monetary: str = "profit") -> DataFrame:
-    """Quintile scores per month-end: R by days since purchase descending
-    (NULLs last), F by orders, M by `monetary` (profit by default, or
-    revenue), ties by customer id. Customers without orders take
+def score_history(history: DataFrame, tiles: int = TILES, buyers_only: bool = False,
+                  monetary: str = "profit") -> DataFrame:
+    """The snapshot with quintile scores per month-end: R by days since
+    purchase descending (NULLs last), F by orders, M by `monetary` (profit by
+    default, or revenue), ties by customer id. Customers without orders take
     part in the tiling but score 0, unless `buyers_only`, which tiles the
     buyers alone."""
-    base = history.select("month_end", "customer_id", "days_since_purchase", "orders",
-                          F.col(monetary).alias("profit"))
-    if buyers_only:
-        base = base.where(F.col("orders") > 0)
-    cid = F.col("customer_id").asc()
-    r = rank_within(base, ["month_end"], [F.col("days_since_purchase").desc_nulls_last(), cid],
-                    rank_col="_rank_r", size_col="_n")
-    r = r.withColumn("score_r", tile_of(F.col("_rank_r"), F.col("_n"), tiles)).drop("_rank_r")
-    f = rank_within(r, ["month_end"], [F.col("orders").asc(), cid], rank_col="_rank_f")
-    f = f.withColumn("score_f", tile_of(F.col("_rank_f"), F.col("_n"), tiles)).drop("_rank_f")
-    m = rank_within(f, ["month_end"], [F.col("profit").asc_nulls_first(), cid], rank_col="_rank_m")
-    m = m.withColumn("score_m", tile_of(F.col("_rank_m"), F.col("_n"), tiles))
     buyer = F.col("orders") > 0
-    scores = [F.when(buyer, F.col(c)).otherwise(F.lit(0)).cast("int").alias(c)
-              for c in ("score_r", "score_f", "score_m")]
-    out = m.select("month_end", "customer_id", *scores)
+    rows = history.where(buyer) if buyers_only else history
+    orders = {"score_r": F.col("days_since_purchase").desc_nulls_last(), "score_f": F.col("orders").asc(),
+              "score_m": F.col(monetary).asc_nulls_first()}
+    for score, order in orders.items():
+        rows = rank_within(rows, ["month_end"], [order, F.col("customer_id").asc()], rank_col="_rank", size_col="_n")
+        tile = tile_of(F.col("_rank"), F.col("_n"), tiles)
+        rows = rows.withColumn(score, F.when(buyer, tile).otherwise(0).cast("int")).drop("_rank", "_n")
     if buyers_only:
-        zero = [F.lit(0).cast("int").alias(c) for c in ("score_r", "score_f", "score_m")]
-        out = out.unionByName(history.where(F.col("orders") == 0).select("month_end", "customer_id", *zero))
-    return out.withColumn("score_total",
-                          (F.col("score_r") + F.col("score_f") + F.col("score_m")).cast("int"))
+        rows = rows.unionByName(history.where(~buyer).withColumns({score: F.lit(0) for score in orders}))
+    return rows.withColumn("score_total", (F.col("score_r") + F.col("score_f") + F.col("score_m")).cast("int"))
+
+
+def rfm_scores(history: DataFrame, tiles: int = TILES, buyers_only: bool = False,
+               monetary: str = "profit") -> DataFrame:
+    """The scores of `score_history` per month-end and customer."""
+    return score_history(history, tiles, buyers_only, monetary).select(
+        "month_end", "customer_id", "score_r", "score_f", "score_m", "score_total")
 
 
 def segment_of(r, f, rules=SEGMENT_RULES, other=OTHER_SEGMENT):
@@ -146,11 +142,10 @@ def segment_of(r, f, rules=SEGMENT_RULES, other=OTHER_SEGMENT):
     return name.otherwise(F.lit(other[0])), rank.otherwise(F.lit(other[1])).cast("int")
 
 
-def rfm_segments(history: DataFrame, scores: DataFrame) -> DataFrame:
+def rfm_segments(history: DataFrame) -> DataFrame:
     """The snapshot with its scores, segment and segment sort rank."""
-    rows = history.join(scores, ["month_end", "customer_id"], "inner")
     segment, rank = segment_of(F.col("score_r"), F.col("score_f"))
-    return rows.select(
+    return score_history(history).select(
         "month_end", "customer_id", "last_purchase_date", "orders", "revenue", "profit",
         "days_since_purchase", "score_r", "score_f", "score_m", "score_total",
         segment.alias("segment"), rank.alias("segment_rank"))

@@ -54,21 +54,44 @@ def test_one_hot_group_is_ranked_across_tasks(spark):
     assert parts > 1
 
 
-def test_large_tables_broadcast_their_duplicate_keys(spark, sf001):
+def test_duplicate_keys_and_buyers_are_joined_without_a_forced_broadcast(spark, sf001):
     from shoplens.lake import Lake
 
-    small = _plan(Lake(spark, sf001).tagged("shop_orders"))
-    forced = _plan(Lake(spark, sf001, large_table_bytes=0).tagged("shop_orders"))
-    assert "BroadcastHashJoin" in forced
-    assert "SortMergeJoin" not in forced
-    assert small
+    lake = Lake(spark, sf001)
+    for df in (lake.tagged("shop_orders"), jobs.stitch_session_identity(spark, sf001)):
+        assert "ResolvedHint" not in df._jdf.queryExecution().analyzed().toString()
 
 
-def test_large_clickstream_broadcasts_buyer_sessions(spark, sf001):
+def test_segments_come_from_the_scored_rows_alone(spark, sf001):
+    # The ranked rows are checkpointed; a join back to the snapshot would scan the tables again.
     from shoplens.lake import Lake
-    from shoplens.plans.commerce import stitch_session_identity
 
-    lake = Lake(spark, sf001)
-    plan = _plan(stitch_session_identity(lake.silver("ga_events"), lake.silver("shop_orders"),
-                                         lake.silver("customers"), check_size=True))
-    assert "BroadcastHashJoin" in plan
+    assert "FileScan" not in _plan(Lake(spark, sf001).rfm_segments)
+
+
+def test_a_value_that_most_rows_share_is_ranked_as_one_row(spark):
+    import numpy as np
+
+    from shoplens.operators.profiling import profile_numeric, value_ranks
+
+    # Three quarters of the rows are 1.0.
+    data = [1.0] * 3000 + [float(i * 37 % 1000) / 8 for i in range(1000)]
+    df = spark.createDataFrame([(v,) for v in data] + [(None,)], "v double")
+    ranks = value_ranks(df.where("v is not null").select(F.lit("v").alias("g"), F.col("v").alias("value")), "g")
+    rows = sorted(ranks.collect(), key=lambda r: r.value)
+    assert [r.value for r in rows] == sorted(set(data))
+    assert rows[0].first_rank == 1 and rows[-1].last_rank == len(data) == rows[0].size
+    assert all(a.last_rank + 1 == b.first_rank for a, b in zip(rows, rows[1:]))
+    profile = profile_numeric(df, ["v"]).first()
+    assert [profile.q25, profile.q50, profile.q75] == pytest.approx(list(np.quantile(data, [0.25, 0.5, 0.75])))
+
+
+def test_daily_shares_with_zero_budgets_are_zero(spark):
+    import datetime as dt
+
+    from shoplens.plans.commerce import campaign_daily_share
+
+    actions = spark.createDataFrame([(1, 1, 0.0, None, None), (2, 1, 0.0, None, None)],
+                                    "action_id long, campaign_id long, budget double, start_date date, end_date date")
+    day = dt.date(2024, 1, 1)
+    assert [r.share for r in campaign_daily_share(actions, day, day).collect()] == [0.0, 0.0]
