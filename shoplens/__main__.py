@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("root", nargs="?", help="folder of raw tables (<table>.parquet)")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--contract", help="contract file (JSON) for jobs that check tables against one")
     parser.add_argument("--master", help="Spark master, for local runs (for example local[8])")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -37,10 +38,15 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not args.root:
         parser.error("the folder of raw tables is required")
+    job = getattr(jobs, args.job)
+    if args.contract and "contracts" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no contract file")
+    from shoplens.operators.contract import read_contract_file
     from shoplens.session import build_session
 
     spark = build_session(args.master)
-    result = getattr(jobs, args.job)(spark, args.root)
+    given = {"contracts": read_contract_file(spark, args.contract)} if args.contract else {}
+    result = job(spark, args.root, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -9,12 +9,13 @@ they call take DataFrames and can be composed directly.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.lake import Lake
-from shoplens.operators.contract import CONTRACT
+from shoplens.operators.contract import CONTRACT, TableContract
 
 log = logging.getLogger(__name__)
 
@@ -407,48 +408,60 @@ def audit_domain(spark: SparkSession, root: str) -> DataFrame:
     return audit(Lake(spark, root).raw("customers"), CONTRACT["customers"])
 
 
-def audit_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every audit on every contract table, stacked: nulls and blanks, types,
-    zero and negative values, patterns, domains, primary and unique keys, and
-    orphan rows of each declared foreign key. Absent tables are skipped. A
-    table that can't be audited, because a file is damaged or a column missing,
-    has one row with the rule `unreadable`; the others are reported all the same."""
+def audit_report(spark: SparkSession, root: str, contracts: dict[str, TableContract] = CONTRACT) -> DataFrame:
+    """Every audit on every contract table, stacked: missing and extra columns,
+    nulls and blanks, types, zero and negative values, patterns, domains, primary
+    and unique keys, orphan rows of each declared foreign key, and orders whose
+    total disagrees with their lines. Absent tables are skipped. A table that
+    can't be audited, because a file is damaged or a column missing, has one row
+    with the rule `unreadable`; a comparison that fails because of another table
+    has a row whose rule ends in `_unchecked`. The rest is reported all the same."""
+    from pyspark.sql import functions as F
+
     from shoplens.operators import audits as A
     from shoplens.sources.tables import find_table
 
-    from pyspark.sql import functions as F
-
-    found = {n: t for n in CONTRACT if (t := find_table(spark, root, n)) is not None}
-    frames = []
-    for name, contract in CONTRACT.items():
-        df = found.get(name)
-        if df is None:
-            continue
+    schema = "table_name string, column_name string, rule string, errors long"
+
+    def own_checks(df: DataFrame, name: str, contract: TableContract) -> DataFrame:
+        blank = [f.name for f in contract.fields if (f.required or not f.allow_blank) and f.type == "string"]
+        parts = [A.report(df, name, A.null_blank_checks(df, contract, blank) + A.type_checks(df, contract)
+                          + A.numeric_checks(df, contract) + A.pattern_checks(df, contract) + A.domain_checks(df, contract))]
+        if contract.key:
+            parts.append(A.audit_primary_key(df, name, contract.key))
+        uniques = [f.name for f in contract.fields if f.unique and f.name not in contract.key]
+        if uniques:
+            parts.append(A.audit_unique(df, name, uniques))
+        return _union(parts)
+
+    def counted(name: str, column: str, rule: str, result: DataFrame, errors: str) -> DataFrame:
+        return result.where(F.col(errors) > 0).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.col(errors).alias("errors"))
+
+    def settled(name: str, column: str | None, fault: str, audit: Callable[[], DataFrame]) -> DataFrame:
+        # A few rows, computed here so that a fault stays with its audit.
         try:
-            blank = [f.name for f in contract.fields if f.required and f.type == "string"]
-            checks = (A.null_blank_checks(df, contract, blank) + A.type_checks(df, contract)
-                      + A.numeric_checks(df, contract) + A.pattern_checks(df, contract)
-                      + A.domain_checks(df, contract))
-            parts = [A.report(df, name, checks)]
-            if contract.key:
-                parts.append(A.audit_primary_key(df, name, contract.key))
-            uniques = [f.name for f in contract.fields if f.unique and f.name not in contract.key]
-            if uniques:
-                parts.append(A.audit_unique(df, name, uniques))
-            for f in contract.fields:
-                parent = found.get(f.references[0]) if f.references else None
-                if parent is not None:
-                    fk = A.audit_foreign_key(df, name, f.name, parent, *f.references)
-                    parts.append(fk.where(F.col("orphan_rows") > 0).select(
-                        F.col("child_table").alias("table_name"), F.col("child_column").alias("column_name"),
-                        F.lit("foreign_key").alias("rule"), F.col("orphan_rows").alias("errors")))
-            # A few rows per table, computed here so that a fault stays with its table.
-            result = _union(parts)
-            frames.append(spark.createDataFrame(result.collect(), result.schema))
+            return spark.createDataFrame(audit().collect(), schema)
         except Exception as error:
-            log.warning("could not audit %s: %s", name, str(error).split("\n")[0])
-            frames.append(spark.sql("SELECT :name AS table_name, CAST(NULL AS STRING) AS column_name, "
-                                    "'unreadable' AS rule, 1L AS errors", args={"name": name}))
+            log.warning("%s: %s: %s", name, fault, str(error).split("\n")[0])
+            faults.add((name, fault))
+            return spark.createDataFrame([(name, column, fault, 1)], schema)
+
+    found = {n: t for n in contracts if (t := find_table(spark, root, n)) is not None}
+    frames, faults = [], set()
+    for name, df in found.items():
+        contract = contracts[name]
+        differing = ([(name, c, "missing_column", 1) for c in contract.columns if c not in df.columns]
+                     + [(name, c, "extra_column", 1) for c in df.columns if c not in contract.columns])
+        frames += [spark.createDataFrame(differing, schema), settled(name, None, "unreadable", lambda: own_checks(df, name, contract))]
+        for f in contract.fields:
+            parent = found.get(f.references[0]) if f.references else None
+            if parent is not None and (name, "unreadable") not in faults:
+                frames.append(settled(name, f.name, "foreign_key_unchecked", lambda: counted(
+                    name, f.name, "foreign_key", A.audit_foreign_key(df, name, f.name, parent, *f.references), "orphan_rows")))
+    if {"shop_orders", "order_items"} <= set(found) and ("shop_orders", "unreadable") not in faults:
+        frames.append(settled("shop_orders", "gross_amount", "order_total_unchecked", lambda: counted(
+            "shop_orders", "gross_amount", "order_total", A.reconcile_order_totals(found["shop_orders"], found["order_items"]), "mismatched")))
     return _union(frames)
 
 
@@ -524,8 +537,8 @@ def gold_build(spark: SparkSession, root: str) -> DataFrame:
     return build_gold(Lake(spark, root), _out(spark, "gold"))
 
 
-def quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Gate all ten contract tables into silver and quarantine folders and
+def quality_gate(spark: SparkSession, root: str, contracts: dict[str, TableContract] = CONTRACT) -> DataFrame:
+    """Gate all contract tables into silver and quarantine folders and
     append to the quality log; returns this run's log rows."""
     import uuid
 
@@ -534,7 +547,7 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     base = _out(spark, "quality")
     run_id = uuid.uuid4().hex
-    results = run_quality_gate({n: lake.raw(n) for n in CONTRACT}, CONTRACT, f"{base}/silver",
+    results = run_quality_gate({n: lake.raw(n) for n in contracts}, contracts, f"{base}/silver",
                                f"{base}/quarantine", f"{base}/quality_log", run_id)
     rows = [(r.table_name, r.rows_read, r.rows_kept, r.rows_quarantined, float(r.reject_pct), r.status)
             for r in results]

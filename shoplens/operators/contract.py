@@ -10,8 +10,11 @@ have before its load fails.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
+from pyspark.sql import SparkSession
+
 # Brazilian state codes (the 26 states and the Federal District).
 BRAZILIAN_STATES = (
     "AC", "AL", "AP", "AM", "BA", "CE", "DF", "ES", "GO", "MA", "MT", "MS", "MG", "PA",
@@ -30,6 +33,7 @@ class Field:
     name: str
     type: str
     required: bool = False
+    allow_blank: bool = True
     allow_zero: bool = True
     allow_negative: bool = True
     domain: tuple[str, ...] | None = None
@@ -222,6 +226,7 @@ def contract_from_json(doc: dict) -> dict[str, TableContract]:
             fields.append(Field(
                 c["nome"], TYPE_NAMES.get(str(c.get("tipo", "")).upper(), STRING),
                 required=c.get("requerido") is True,
+                allow_blank=c.get("aceita_branco") is not False,
                 allow_zero=c.get("aceita_zero") is not False,
                 allow_negative=c.get("aceita_negativo") is not False,
                 domain=tuple(domain) if isinstance(domain, list) else domain,
@@ -234,3 +239,8 @@ def contract_from_json(doc: dict) -> dict[str, TableContract]:
             table["tabela"], tuple(fields), key=tuple(key),
             tolerance_pct=float(table.get("tolerancia_erros_percentual") or 0.0))
     return out
+
+
+def read_contract_file(spark: SparkSession, path: str) -> dict[str, TableContract]:
+    """The contracts of a JSON file in any storage that Spark reads."""
+    return contract_from_json(json.loads(spark.read.text(path, wholetext=True).first().value))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.dates import parse_date_text, parse_timestamp_text
-from shoplens.functions.text import clean_text
+from shoplens.functions.text import clean_text, trim_spaces
 from shoplens.operators.contract import (
     BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, Field, TableContract, domain_values,
 )
@@ -81,11 +81,17 @@ def clean_to_contract(df: DataFrame, contract: TableContract,
     return df.select(*cols, *[F.col(k) for k in keep])
 
 
+def _blank_flag(f: Field) -> str:
+    return f"_blank_{f.name}"
+
+
 def _field_rules(f: Field) -> list[tuple[Column, str]]:
     c = F.col(f.name)
     rules: list[tuple[Column, str]] = []
     if f.required:
         rules.append((c.isNull(), f"required:{f.name}"))
+    if not f.allow_blank and f.type == STRING:
+        rules.append((F.col(_blank_flag(f)), f"blank:{f.name}"))
     if f.type in (LONG, DOUBLE):
         if not f.allow_zero:
             rules.append((c == 0, f"zero:{f.name}"))
@@ -121,8 +127,9 @@ def tag_rejects(cleaned: DataFrame, contract: TableContract, keep: tuple[str, ..
     """Add `reject_reason`: the first failing rule, else 'OK'.
 
     Order: a duplicated primary key (every copy is rejected), then column by
-    column in contract order: required, zero, negative, domain, pattern.
-    NULL passes every rule but `required`.
+    column in contract order: required, blank, zero, negative, domain, pattern.
+    NULL passes every rule but `required`. Cleaning turns blank text into NULL,
+    so for columns that refuse blanks `cleaned` has flags, set by `tag_table`.
     """
     df = cleaned
     reason = None
@@ -139,7 +146,10 @@ def tag_rejects(cleaned: DataFrame, contract: TableContract, keep: tuple[str, ..
 
 def tag_table(raw: DataFrame, contract: TableContract, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean and tag a raw table: one row per input row, repeats kept."""
-    return tag_rejects(clean_to_contract(raw, contract, keep), contract, keep)
+    flags = {_blank_flag(f): F.coalesce(trim_spaces(F.col(f.name)) == "", F.lit(False)) if f.name in raw.columns else F.lit(False)
+             for f in contract.fields if not f.allow_blank and f.type == STRING}
+    flagged = raw.withColumns(flags) if flags else raw
+    return tag_rejects(clean_to_contract(flagged, contract, (*keep, *flags)), contract, keep)
 
 
 def silver_rows(tagged: DataFrame) -> DataFrame:

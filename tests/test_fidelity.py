@@ -78,3 +78,16 @@ def test_a_damaged_table_does_not_stop_the_report(spark, sf001, tmp_path):
     report = jobs.audit_report(spark, str(tmp_path)).collect()
     assert [r.rule for r in report if r.table_name == "products"] == ["unreadable"]
     assert {r.table_name for r in report} == {"categories", "sub_categories", "products"}
+
+
+def test_a_damaged_parent_table_leaves_its_children_audited(spark, sf001, tmp_path):
+    for name in ("sub_categories", "products"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path)
+    # Damaged on purpose: the middle of the file is overwritten.
+    parent = tmp_path / "sub_categories.parquet"
+    whole = parent.read_bytes()
+    os.chmod(parent, 0o644)
+    parent.write_bytes(whole[:4] + bytes(len(whole) // 2) + whole[4 + len(whole) // 2:])
+    rules = {(r.table_name, r.rule) for r in jobs.audit_report(spark, str(tmp_path)).collect()}
+    assert {("sub_categories", "unreadable"), ("products", "foreign_key_unchecked")} <= rules
+    assert any(table == "products" and rule != "foreign_key_unchecked" for table, rule in rules)
