@@ -15,6 +15,7 @@ from shoplens.llm import (
     mixing,
     neighbours,
     perspectives,
+    secrets,
     sharding,
     similarity_join,
     store,
@@ -99,3 +100,18 @@ def text_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
     held_out = _fold(7) == 2
     return language_model.score_texts(_table(spark, root, "documents"), ~held_out).withColumn(
         "held_out", F.coalesce(held_out, F.lit(False)))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """How many secrets of each known kind every document holds, and where all of them are."""
+    docs = _table(spark, root, "documents")
+    found = secrets.find_secrets(docs, secrets.identifier_dictionary(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def known(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select("doc_id", *[F.size(known(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.FORMS],
+                        F.sha2(listed(known(*secrets.FORMS)).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
