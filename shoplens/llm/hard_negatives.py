@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.store import stored
 
-SHRINK = 0.7  # how much closer the nodes of a level stand than those of the level above
+SHRINK = 0.5  # how much closer the nodes of a level stand than those of the level above
 RESULT = "anchor_id long, positive_id long, rank int, negative_id long, positive_score double, negative_score double"
 
 
