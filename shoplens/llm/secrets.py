@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.store import stored
+
 # Known forms: the pattern, and the group that must have so many characters.
 FORMS = {
     "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 8),
@@ -45,7 +47,14 @@ def identifier_dictionary(docs: DataFrame, words: int = 20_000, size: int = 32_7
     """A compression dictionary of `size` bytes, trained on identifiers: pairs of
     common ones, and the `words` letter sequences that occur in most documents."""
     found = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z]{4,}"), F.lit(0))))
-    ranked = docs.select(found.alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(words)
+    counted = stored(docs.select(found.alias("word")).groupBy("word").count().withColumn("level", F.floor(F.log2("count"))))
+    # Only words of the levels that hold the commonest ones are ranked.
+    enough, least = 0, 0
+    for level, n in counted.groupBy("level").count().orderBy(F.desc("level")).collect():  # at most 63 rows
+        enough, least = enough + n, level
+        if enough >= words:
+            break
+    ranked = counted.where(F.col("level") >= least).orderBy(F.desc("count"), "word").limit(words)
     known = [row.word for row in ranked.collect()]
     samples = [f"{a}_{b} {a}{b.title()} {a}-{b} {a}.{b} {a}_{b}".encode() + f" {a}_{b}".upper().encode()
                for a, b in product(IDENTIFIER_WORDS, IDENTIFIER_WORDS[::8])]
