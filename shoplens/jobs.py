@@ -749,3 +749,78 @@ def kpi_funnel_by_device(spark: SparkSession, root: str) -> DataFrame:
 
     lake = Lake(spark, root)
     return funnel_by_device(lake.silver("ga_events"), lake.raw("ga_devices"), lake.start, lake.end)
+
+
+# -- retention, browsing and profit --------------------------------------------
+def rfm_segment_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Customers moving between RFM segments from month to month."""
+    from shoplens.plans.retention import rfm_segment_moves as moves
+
+    lake = Lake(spark, root)
+    return moves(lake.rfm_segments, lake.start)
+
+
+def repurchase_timing(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers have bought again so many days after a purchase."""
+    from shoplens.plans.retention import repurchase_timing as timing
+
+    return timing(Lake(spark, root).fact_sales)
+
+
+def channel_customer_value(spark: SparkSession, root: str) -> DataFrame:
+    """First-year value, one-time buyers and acquisition cost per channel."""
+    from shoplens.plans.retention import channel_customer_value as value
+
+    lake = Lake(spark, root)
+    return value(lake.fact_sales, lake.marketing_payback, lake.actions)
+
+
+def seasonal_campaign_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue around each seasonal campaign, and whether its new customers return."""
+    from shoplens.plans.marketing import budget_rollup as rollup
+    from shoplens.plans.retention import seasonal_campaign_effect as effect
+
+    lake = Lake(spark, root)
+    return effect(lake.fact_sales, rollup(lake.silver("mkt_spend"), lake.actions, lake.campaigns), lake.start, lake.end)
+
+
+def cart_recovery_list(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who left a cart behind and haven't ordered since."""
+    from shoplens.plans.browsing import cart_recovery_list as carts
+
+    lake = Lake(spark, root)
+    return carts(lake.silver("ga_events"), lake.silver("customers"), lake.silver("shop_orders"), lake.silver("products"))
+
+
+def product_page_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Views and carts per product, against its sub-category's rate."""
+    from shoplens.plans.browsing import product_page_conversion as conversion
+
+    lake = Lake(spark, root)
+    return conversion(lake.silver("ga_events"), lake.dim_product)
+
+
+def churn_browsing_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Browsing of loyal customers before they stopped buying, against those who stayed."""
+    import datetime as dt
+
+    from shoplens.plans.browsing import churn_browsing_signals as signals
+
+    lake = Lake(spark, root)
+    return signals(lake.rfm_segments, lake.fact_sales, lake.silver("ga_events"), dt.date(2025, 9, 30))
+
+
+def net_profit_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """What took net profit from 2024 to 2025."""
+    from shoplens.plans.profit import net_profit_bridge as bridge
+
+    lake = Lake(spark, root)
+    return bridge(lake.silver("shop_orders"), lake.silver("order_items"), lake.fact_marketing_spend)
+
+
+def sales_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the ERP's turnover reaches the sales fact, and why the rest doesn't."""
+    from shoplens.plans.profit import sales_coverage as coverage
+
+    lake = Lake(spark, root)
+    return coverage(lake.tagged("shop_orders"), lake.fact_sales)
