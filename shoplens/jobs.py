@@ -824,3 +824,12 @@ def sales_coverage(spark: SparkSession, root: str) -> DataFrame:
 
     lake = Lake(spark, root)
     return coverage(lake.tagged("shop_orders"), lake.fact_sales)
+
+
+def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each customer in 2025 as forecast at its start, beside what came true."""
+    import datetime as dt
+
+    from shoplens.plans.value import customer_value_forecast as forecast
+
+    return forecast(Lake(spark, root).fact_sales, dt.date(2025, 1, 1))
