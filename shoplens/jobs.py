@@ -556,6 +556,41 @@ def quality_gate(spark: SparkSession, root: str, contracts: dict[str, TableContr
     return spark.createDataFrame(rows, QUALITY_LOG_SCHEMA)
 
 
+def quality_gate_custom(spark: SparkSession, root: str, contracts: dict[str, TableContract]) -> DataFrame:
+    """Gate one table by a contract of the user's own: publish its silver rows if it
+    passes and its quarantine always, log the run and return all rows with their tags."""
+    from shoplens.operators.quality import run_quality_gate, tag_table
+
+    if len(contracts) != 1:
+        raise ValueError(f"a contract for one table is needed, not for {sorted(contracts)}")
+    ((name, contract),) = contracts.items()
+    base, table = _out(spark, "gates_custom"), Lake(spark, root).raw(name)
+    run_quality_gate({name: table}, contracts, f"{base}/silver", f"{base}/quarantine", f"{base}/quality_log", run_id=uuid4().hex)
+    return tag_table(table, contract)
+
+
+def replay_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Gate customers, orders and order lines, then bring back the quarantined rows
+    that were only delivered twice. Rows are judged one by one here, so a table's
+    share of rejected rows doesn't hold its silver rows back."""
+    from shoplens.operators.quality import run_quality_gate
+    from shoplens.operators.replay import replay_quarantine as replay
+    from shoplens.operators.replay import without_breaker
+
+    lake, base = Lake(spark, root), _out(spark, "replay")
+    contracts = {n: without_breaker(CONTRACT[n]) for n in ("customers", "shop_orders", "order_items")}
+    run_quality_gate({n: lake.raw(n) for n in contracts}, contracts, f"{base}/silver", f"{base}/quarantine", None, run_id=uuid4().hex)
+    return _union(replay(spark, c, f"{base}/silver/{n}", f"{base}/quarantine/{n}") for n, c in contracts.items())
+
+
+def refresh_sales_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the sales fact kept by month up to date with the raw tables, rewriting
+    only the months that change; the first run writes them all."""
+    from shoplens.plans.refresh import refresh_by_month
+
+    return refresh_by_month(spark, Lake(spark, root).fact_sales, _out(spark, "sales_by_month"), "sale_date")
+
+
 def ingest_erp_extract(spark: SparkSession, root: str) -> DataFrame:
     from shoplens.sources.erp import WHOLE_TABLES
     from shoplens.sources.erp import ingest_erp_extract as ingest
@@ -578,6 +613,13 @@ def ingest_marketing_api(spark: SparkSession, root: str) -> DataFrame:
     return land_api_pages(Lake(spark, root).raw("api_pages"), _out(spark, "bronze_marketing"))
 
 
+def live_marketing_api(spark: SparkSession, root: str) -> DataFrame:
+    """Read the marketing API's endpoints from recorded replies and land what each read delivers."""
+    from shoplens.sources.marketing_service import land_reads, replay_service
+
+    return land_reads(replay_service(Lake(spark, root).raw("api_responses")), _out(spark, "bronze_marketing_live"))
+
+
 def ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
     from shoplens.sources.clickstream import ingest_manifest as manifest
 

@@ -21,15 +21,16 @@ DEFAULT_END = dt.date(2025, 12, 31)
 
 
 class Lake:
-    """Raw tables under `root`, plus the derived layers for a period."""
+    """Raw tables under `root`, plus the derived layers for a period. A table
+    given in `tables` takes the place of the one under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str,
-                 start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END):
+    def __init__(self, spark: SparkSession, root: str, start: dt.date = DEFAULT_START,
+                 end: dt.date = DEFAULT_END, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.start = start
         self.end = end
-        self._raw: dict[str, DataFrame] = {}
+        self._raw: dict[str, DataFrame] = dict(tables or {})
         self._tagged: dict[str, DataFrame] = {}
 
     # -- raw (bronze) ---------------------------------------------------

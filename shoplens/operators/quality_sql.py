@@ -220,3 +220,22 @@ QUALITY_LOG_SQL = (f"WITH {ORDERS_TAGGED_CTE}, {ITEMS_TAGGED_CTE}, {CUSTOMERS_TA
                        _log_row("customers", "customers_tagged", 0),
                        _log_row("ga_events", "events_tagged", 5),
                        _log_row("mkt_spend", "spend_tagged", 2)]))
+
+
+def _replayed(table: str, prefix: str, source: str, ctes: str) -> str:
+    """Old and new reasons of a table's quarantined rows when copies count once: the
+    same cleaning and tagging, read from distinct cleaned rows."""
+    again = ctes.replace(f"{prefix}_clean AS (", "c_clean AS (").replace(f"{prefix}_tagged", "c_tagged").replace(
+        f"silver_{prefix}", "c_silver").replace(f"FROM {source})", f"FROM (SELECT DISTINCT * FROM {source.replace(f'{prefix}_clean', 'c_clean')}))")
+    row = "hash(*COLUMNS(* EXCLUDE (reject_reason))) AS row_hash, reject_reason"
+    return f"""SELECT * FROM (WITH {ctes}, {again},
+      b AS (SELECT {row} FROM {prefix}_tagged WHERE reject_reason <> 'OK'),
+      a AS (SELECT {row} FROM c_tagged)
+      SELECT '{table}' AS table_name, b.reject_reason AS old_reason, a.reject_reason AS new_reason, count(*) AS rows_before,
+             count(DISTINCT row_hash) AS rows_after
+      FROM b JOIN a USING (row_hash) GROUP BY 1, 2, 3)"""
+
+
+REPLAY_QUARANTINE_SQL = " UNION ALL ".join([
+    _replayed("customers", "customers", "customers_clean", CUSTOMERS_TAGGED_CTE), _replayed("shop_orders", "orders", "orders_clean", ORDERS_TAGGED_CTE),
+    _replayed("order_items", "items", "order_items", ITEMS_TAGGED_CTE)])

@@ -75,3 +75,23 @@ LOAD_CONTRACT_TABLES_SQL = " UNION ALL ".join(
     for t in ("categories", "sub_categories", "products", "customers", "shop_orders", "order_items",
               "mkt_campaigns", "mkt_actions", "mkt_spend", "ga_events"))
 
+
+
+# Pages are asked for until one says that there is no next one; the first page that
+# is missing or bad fails its read.
+LIVE_MARKETING_API_SQL = """
+WITH e AS (SELECT DISTINCT recording, endpoint FROM (SELECT DISTINCT recording FROM api_responses), (VALUES ('campaigns'), ('actions'), ('spend')) n(endpoint)),
+v AS (SELECT recording, endpoint, page, status, CASE WHEN json_valid(body) THEN body END AS body FROM api_responses),
+r AS (SELECT recording, endpoint, page, body, coalesce(status = 200 AND json_type(body, '$.metadata.tem_proxima_pagina') = 'BOOLEAN'
+                                                       AND json_type(body, '$.data') = 'ARRAY', false) AS good FROM v),
+g AS (SELECT *, CASE WHEN good THEN json_extract_string(body, '$.metadata.tem_proxima_pagina') = 'false' END AS final FROM r),
+stop AS (SELECT e.*, coalesce((SELECT min(page) FROM g WHERE g.recording = e.recording AND g.endpoint = e.endpoint AND final), 1000000) AS last FROM e),
+k AS (SELECT s.recording, s.endpoint, s.last,
+             (SELECT count(*) FROM g WHERE g.recording = s.recording AND g.endpoint = s.endpoint AND page <= s.last AND good) = s.last AS complete FROM stop s),
+d AS (SELECT g.recording, g.endpoint, unnest(CAST(json_extract(body, '$.data[*]') AS JSON[])) AS item
+      FROM g JOIN k ON k.recording = g.recording AND k.endpoint = g.endpoint AND complete AND page <= last)
+SELECT k.recording, k.endpoint, CASE WHEN complete THEN 'success' ELSE 'error' END AS status, CASE WHEN complete THEN last END AS pages,
+       CASE WHEN complete THEN (SELECT count(*) FROM d WHERE d.recording = k.recording AND d.endpoint = k.endpoint) END AS rows,
+       CASE WHEN complete THEN (SELECT coalesce(sum(CAST(item ->> CASE k.endpoint WHEN 'spend' THEN '$.spend_amount' ELSE '$.budget' END AS DOUBLE)), 0)
+                                FROM d WHERE d.recording = k.recording AND d.endpoint = k.endpoint) END AS amount
+FROM k"""

@@ -10,7 +10,7 @@ import duckdb
 
 RAW_TABLES = ("categories", "sub_categories", "products", "price_changes", "mkt_campaigns",
               "mkt_actions", "mkt_spend", "api_pages", "customers", "shop_orders",
-              "order_items", "ga_events", "ga_devices")
+              "order_items", "ga_events", "ga_devices", "api_responses")
 
 
 def duck(root: str):
