@@ -133,8 +133,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
     """Train on at most `per_label` documents of each label among the documents
     where `learn` is true, weighted to their share of all labelled ones."""
     marks = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
-    rows = docs.where(learn).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(marks, "id")
-    sample = labelled_sample(rows, per_label)
+    texts = docs.where(learn & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
+    # Labels meet the keys of texts; whole texts are fetched for the sample only.
+    sample = labelled_sample(texts.select("id", F.col("key").cast("string").alias("text")).join(marks, "id"), per_label)
+    sample["key"] = sample["text"].astype("int64")
+    keys = texts.sparkSession.createDataFrame([(int(key),) for key in sample["key"].unique()], "key long")
+    drawn = texts.join(F.broadcast(keys), "key").groupBy("key").agg(F.first("text").alias("text")).toPandas()
+    sample["text"] = sample["key"].map(dict(zip(drawn["key"], drawn["text"], strict=True)))
     return train_sentences(sample["text"].tolist(), sample["label"].to_numpy(np.int64), sample["weight"].to_numpy(np.float64))
 
 
