@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-MONTH = "month_end"
 
+from shoplens.sources.tables import read_written
 
-def _written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table as it is kept at `path`; before the first run it has no rows."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+MONTH = "month_end"
 
 
 def month_prints(table: DataFrame) -> DataFrame:
@@ -33,7 +23,7 @@ def refresh_by_month(spark: SparkSession, table: DataFrame, path: str, date_col:
     Returns each month's rows before and after and whether it was rewritten. Dates
     must not be missing."""
     new = table.withColumn(MONTH, F.last_day(date_col))
-    before = month_prints(_written(spark, path, new.schema))
+    before = month_prints(read_written(spark, path, new.schema))
     differs = ~(F.col("b.rows").eqNullSafe(F.col("a.rows")) & F.col("b.print").eqNullSafe(F.col("a.print")))
     months = before.alias("b").join(month_prints(new).alias("a"), MONTH, "full").select(
         MONTH, F.coalesce("b.rows", F.lit(0)).alias("rows_before"), F.coalesce("a.rows", F.lit(0)).alias("rows_after"), differs.alias("rewritten"))

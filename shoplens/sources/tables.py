@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -74,3 +76,13 @@ def scan_union_by_name(spark: SparkSession, folder: str, file_glob: str = "*.par
 def with_source_file(df: DataFrame, col: str = "source_file") -> DataFrame:
     """Add the name of the file each row was read from."""
     return df.withColumn(col, F.col("_metadata.file_name"))
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that a job keeps at `path`; without rows before the job's first run."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -5,14 +5,16 @@ Both read a landing folder as a file stream (one export file, or one
 `load_file=<name>` sub-folder, per day), keep their progress in a
 checkpoint folder and can be stopped and restarted at any point. Lateness
 is unbounded by design (an event may be re-delivered any number of days
-later). Deduplicated landing therefore keeps its memory in the bronze table
-itself, partitioned by event day, and each batch reads back only the days
-it touches; the daily funnel keeps its distinct sessions in the streaming
-state store (use the RocksDB provider on a cluster).
+later). Both jobs therefore keep their memory in tables partitioned by event
+day, and each batch reads back only the days it touches: a batch costs what
+it covers, however long the stream has run.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +22,14 @@ from pyspark.sql import types as T
 
 from shoplens.functions.dates import parse_date_text
 from shoplens.functions.text import clean_text
-from shoplens.plans.funnel import session_key, stage_name, stage_of, utc_day
+from shoplens.plans.funnel import stage_name, stage_of, utc_day
 from shoplens.sources.clickstream import CORRUPT, EVENT_SCHEMA
+from shoplens.sources.tables import read_written
 
 IDENTITY = [f.name for f in EVENT_SCHEMA.fields]
 LANDING_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("load_file", T.StringType())])
+SESSION_SCHEMA = T.StructType([T.StructField("event_day", T.DateType()), T.StructField("stage", T.IntegerType()),
+                               T.StructField("ga_session_id", T.StringType()), T.StructField("user_pseudo_id", T.StringType())])
 DEDUP_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("first_file", T.StringType())])
 
 
@@ -132,28 +137,42 @@ def funnel_rows(stream: DataFrame) -> DataFrame:
     return rows.where(F.col("stage").isNotNull() & F.col("event_day").isNotNull())
 
 
-def daily_funnel(stream: DataFrame) -> DataFrame:
-    """Distinct sessions per UTC day and stage. A session is counted once per
-    day and stage however often its events are re-delivered: duplicates are
-    dropped against state first, then the survivors are counted."""
-    keyed = funnel_rows(stream).select("event_day", "stage", session_key().alias("session"))
-    return keyed.dropDuplicates(["event_day", "stage", "session"]).groupBy("event_day", "stage").agg(
-        F.count(F.lit(1)).alias("sessions"))
+def count_new_sessions(batch: DataFrame, table_path: str) -> None:
+    """Bring the daily funnel table up to date with a batch.
+
+    A session counts once per day and stage however often its events are
+    delivered. Those counted so far are kept by day in `<table_path>_sessions`; the
+    batch adds what is missing there and counts its own days anew. Re-running a
+    batch therefore changes nothing.
+    """
+    spark, seen_path = batch.sparkSession, f"{table_path.rstrip('/')}_sessions"
+    keys = [f.name for f in SESSION_SCHEMA.fields]
+    reached = funnel_rows(batch).select(*keys).distinct().persist()
+    try:
+        days = [r[0] for r in reached.select("event_day").distinct().collect()]  # days in one batch
+        touched = F.col("event_day").isin(days) if days else F.lit(False)
+        seen = read_written(spark, seen_path, SESSION_SCHEMA).where(touched).select(*[F.col(c).alias(f"_{c}") for c in keys])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+        reached.join(seen, same, "left_anti").hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(seen_path)
+    finally:
+        reached.unpersist()
+    counts = read_written(spark, seen_path, SESSION_SCHEMA).where(touched).groupBy("event_day", "stage").agg(F.count(F.lit(1)).alias("sessions"))
+    counts.select("event_day", "stage", stage_name(F.col("stage")).alias("stage_name"), "sessions").coalesce(1).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(table_path)
+
+
+def read_daily_funnel(spark: SparkSession, table_path: str) -> DataFrame:
+    """The daily funnel table: distinct sessions per UTC day and stage."""
+    return read_written(spark, table_path, "event_day date, stage int, stage_name string, sessions bigint").select(
+        "event_day", "stage", "stage_name", "sessions")
 
 
 def run_daily_funnel(spark: SparkSession, landing_root: str, table_path: str, checkpoint: str,
                      files_per_batch: int = 512) -> None:
-    """Bring the daily funnel table up to date with the landing folder and
-    stop. Each batch rewrites the (small) table from the complete counts, so
-    re-running a batch after a failure leaves the same table."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("event_day", F.col("stage").cast("int").alias("stage"),
-                     stage_name(F.col("stage")).alias("stage_name"),
-                     F.col("sessions").cast("bigint").alias("sessions")) \
-            .write.mode("overwrite").parquet(table_path)
-
-    query = (daily_funnel(read_landing_stream(spark, landing_root, files_per_batch))
-             .writeStream.outputMode("complete").foreachBatch(publish)
+    """Bring the daily funnel table up to date with the landing folder and stop.
+    Progress lives in the checkpoint, so a restart resumes where it left."""
+    query = (read_landing_stream(spark, landing_root, files_per_batch)
+             .writeStream.foreachBatch(lambda batch, batch_id: count_new_sessions(batch, table_path))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from shoplens.streaming.clickstream import (
-    LANDING_SCHEMA, read_bronze_events, run_clickstream_dedup, run_daily_funnel,
+    LANDING_SCHEMA, count_new_sessions, read_bronze_events, read_daily_funnel, run_clickstream_dedup, run_daily_funnel,
 )
 
 DAY1 = 1704103200000000  # 2024-01-01 10:00 UTC
@@ -60,5 +60,9 @@ def test_daily_funnel_ignores_redelivery_and_bad_rows(spark):
     run_daily_funnel(spark, landing, table, ckpt, files_per_batch=1)
     _land(spark, landing, "ga_export_20240103_00.jsonl", [s1, v1, late])
     run_daily_funnel(spark, landing, table, ckpt, files_per_batch=1)
-    got = sorted((str(r.event_day), r.stage, r.sessions) for r in spark.read.parquet(table).collect())
+    got = sorted((str(r.event_day), r.stage, r.sessions) for r in read_daily_funnel(spark, table).collect())
     assert got == [("2024-01-01", 1, 2), ("2024-01-01", 2, 1), ("2024-01-02", 1, 1)]
+    # A batch that was cut off and runs again changes nothing, nor does one without funnel events.
+    for rows in ([s1, v1, late], [bad_date]):
+        count_new_sessions(spark.createDataFrame([r + ("again",) for r in rows], LANDING_SCHEMA), table)
+        assert sorted((str(r.event_day), r.stage, r.sessions) for r in read_daily_funnel(spark, table).collect()) == got
