@@ -39,8 +39,11 @@ def main(argv: list[str] | None = None) -> None:
     if not args.root:
         parser.error("the folder of raw tables is required")
     job = getattr(jobs, args.job)
-    if args.contract and "contracts" not in inspect.signature(job).parameters:
+    takes = inspect.signature(job).parameters.get("contracts")
+    if args.contract and takes is None:
         parser.error(f"{args.job} takes no contract file")
+    if not args.contract and takes is not None and takes.default is takes.empty:
+        parser.error(f"{args.job} needs a contract file (--contract)")
     from shoplens.operators.contract import read_contract_file
     from shoplens.session import build_session
 

@@ -212,6 +212,7 @@ def kpi_year_over_year(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_executive_summary(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
+    lake.compute_once("dim_customer", "fact_sales")
     k = _kpis()
     churn = k.kpi_churn_retention(lake.rfm_history, lake.start, lake.end)
     cac = k.kpi_cac(lake.dim_customer, lake.marketing_payback, lake.actions, lake.start, lake.end)
@@ -849,6 +850,7 @@ def churn_browsing_signals(spark: SparkSession, root: str) -> DataFrame:
     from shoplens.plans.browsing import churn_browsing_signals as signals
 
     lake = Lake(spark, root)
+    lake.compute_once("dim_customer", "fact_sales")
     return signals(lake.rfm_segments, lake.fact_sales, lake.silver("ga_events"), dt.date(2025, 9, 30))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.contract import CONTRACT
 from shoplens.operators.quality import silver_rows, tag_table
+from shoplens.session import materialize
 
 DEFAULT_START = dt.date(2024, 1, 1)
 DEFAULT_END = dt.date(2025, 12, 31)
@@ -33,6 +34,12 @@ class Lake:
         self._raw: dict[str, DataFrame] = dict(tables or {})
         self._tagged: dict[str, DataFrame] = {}
 
+    def compute_once(self, *layers: str) -> None:
+        """Compute layers now, in this order, so that the results built on them read
+        their rows instead of deriving them again."""
+        for name in layers:
+            setattr(self, name, materialize(getattr(self, name)))
+
     # -- raw (bronze) ---------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
