@@ -155,9 +155,13 @@ def _shared_lists(sets: DataFrame, percent: int) -> DataFrame:
                 pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in n]))],
                 ["token", "grouped", "size", "place"])
 
-    tokens = sets.where("size > 0").select("grouped", "size", "prefix").mapInArrow(
-        explode, "token long, grouped long, size int, place int")
-    shared = tokens.groupBy("token").agg(F.min("grouped").alias("low"), F.max("grouped").alias("high")).where("low <> high")
+    # One document speaks for its group, so a shingle counted twice has two groups,
+    # unless that document's row is repeated; such a list does no harm.
+    speakers = stored(sets.where("size > 0").groupBy("grouped").agg(F.min(F.struct("text_key", "id")).alias("speaker")).select(
+        F.col("grouped").alias("g"), "speaker.*").toDF("g", "key", "one"))
+    heads = sets.join(broadcast_if_small(speakers), (F.col("grouped") == F.col("g")) & (F.col("text_key") == F.col("key")) & F.col("id").eqNullSafe(F.col("one")))
+    tokens = heads.select("grouped", "size", "prefix").mapInArrow(explode, "token long, grouped long, size int, place int")
+    shared = tokens.groupBy("token").count().where("count > 1")
     return tokens.join(shared.select("token"), "token").distinct()
 
 
