@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from shoplens.llm.store import broadcast_if_small, stored
 from shoplens.llm.wordhash import mix, shingle_hashes, word_hashes
 
 BUCKETS = 1 << 16  # shingle frequencies are counted per hash bucket
-SKETCH_BITS = 1 << 10
+SKETCH_BITS = 1 << 10  # at least; large sets get a bit per shingle or more
 
 
 def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -70,15 +71,15 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
     """Per document id, text_key, size (of its shingle set) and class."""
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     sets = stored(_prefixes(texts, _shingle_counts(texts, words), words, percent))
-    records = sets.where("size > 0").groupBy("record").agg(
-        F.min("grouped").alias("grouped"), F.min("size").alias("size"), F.min(F.struct("text_key", "id")).alias("sample"))
+    records = sets.where("size > 0").groupBy("record", "text_key", "id").agg(
+        F.min("grouped").alias("grouped"), F.min("size").alias("size"), F.count("*").alias("n")).groupBy("record").agg(
+        F.min("grouped").alias("grouped"), F.min("size").alias("size"), F.min(F.struct("text_key", "id", "n")).alias("sample"))
     lists = stored(_shared_lists(sets, percent))
     members = stored(_members(lists, records))
-    bodies = stored(_bodies(texts, members))
 
-    links = _verified(_leader_pairs(lists, members, percent), sets, bodies, words, percent)
+    links = _verified(_leader_pairs(lists, members, percent), sets, members, texts, words, percent)
     first = stored(connected_components(links))
-    rest = _verified(_open_pairs(lists, members, first, percent), sets, bodies, words, percent)
+    rest = _verified(_open_pairs(lists, members, first, percent), sets, members, texts, words, percent)
     # What the second pass links are classes of the first.
     for side in ("a", "b"):
         rest = rest.join(first.withColumnRenamed("node", side), side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
@@ -126,8 +127,9 @@ def _prefixes(texts: DataFrame, counts: np.ndarray, words: int, percent: int) ->
                 records.append(mix(own).sum(dtype=np.uint64))
                 groups.append(mix(mix(head).sum(dtype=np.uint64, keepdims=True) + np.uint64(size))[0])
                 heads.append(head.tobytes())
-                places = (own >> np.uint64(32)) % np.uint64(SKETCH_BITS)
-                sketches.append(np.packbits(np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes())
+                bits = max(SKETCH_BITS, 1 << size.bit_length())
+                places = (own >> np.uint64(32)) % np.uint64(bits)
+                sketches.append(np.packbits(np.bincount(places.astype(np.int64), minlength=bits) & 1).tobytes())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
                 pa.array(np.array(records, np.uint64).view(np.int64)), pa.array(np.array(groups, np.uint64).view(np.int64)),
@@ -155,9 +157,11 @@ def _shared_lists(sets: DataFrame, percent: int) -> DataFrame:
                 pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in n]))],
                 ["token", "grouped", "size", "place"])
 
+    # The aggregate reads whole rows, so that it shares one shuffle with the join.
     tokens = sets.where("size > 0").select("grouped", "size", "prefix").mapInArrow(
-        explode, "token long, grouped long, size int, place int")
-    shared = tokens.groupBy("token").agg(F.min("grouped").alias("low"), F.max("grouped").alias("high")).where("low <> high")
+        explode, "token long, grouped long, size int, place int").repartition("token")
+    row = F.struct("grouped", "size", "place")
+    shared = tokens.groupBy("token").agg(F.min(row).alias("low"), F.max(row).alias("high")).where("low.grouped <> high.grouped")
     return tokens.join(shared.select("token"), "token").distinct()
 
 
@@ -171,11 +175,13 @@ def _members(lists: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _bodies(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """A whole text for each member. Id and text together pick the row, so of a
-    text's many copies only one is read on; a row repeated with its id stays so."""
-    wanted = stored(members.select("record", F.col("sample.text_key").alias("key"), F.col("sample.id").alias("one")))
-    return texts.join(broadcast_if_small(wanted), (F.xxhash64("text") == F.col("key")) & F.col("id").eqNullSafe(F.col("one"))).select(
-        "record", "text")
+    """One whole text for each member. Id and text together pick the row, so of a
+    text's many copies only one is read on. Only rows that are repeated with
+    their id need a grouping."""
+    wanted = stored(members.select("record", F.col("sample.text_key").alias("key"), F.col("sample.id").alias("one"), "sample.n"))
+    found = stored(texts.join(broadcast_if_small(wanted), (F.xxhash64("text") == F.col("key")) & F.col("id").eqNullSafe(F.col("one"))).select(
+        "record", "text", "n"))
+    return found.where("n = 1").union(found.where("n > 1").dropDuplicates(["record"])).select("record", "text")
 
 
 def _may_link(percent: int) -> Column:
@@ -234,14 +240,22 @@ def _rows_of(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
 def _within_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that their sketches don't rule out. Two sketches differ in
-    no more bits than their sets differ in shingles, so no link is lost."""
+    no more bits than their sets differ in shingles, so no link is lost. The
+    longer sketch is folded to the length of the other."""
+
+    def words_of(sketches: pa.Array, length: int) -> np.ndarray:
+        rows = np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1, length // 8)
+        return np.bitwise_xor.reduce(rows, axis=1)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, SKETCH_BITS // 64) for c in ("x", "y"))
-            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-            sizes = batch.column("sizes").to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(100 * (sizes - apart) >= percent * (sizes + apart)))
+            lengths = np.array([pc.binary_length(batch.column(c)).to_numpy() for c in ("x", "y")])
+            for pair in np.unique(lengths, axis=1).T:
+                same = batch.filter(pa.array((lengths == pair[:, None]).all(axis=0)))
+                x, y = (words_of(same.column(c), int(pair.min())) for c in ("x", "y"))
+                apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+                sizes = same.column("sizes").to_numpy()
+                yield same.select(["a", "b"]).filter(pa.array(100 * (sizes - apart) >= percent * (sizes + apart)))
 
     sketches = _rows_of(pairs, sets.select("record", "size", "sketch")).dropDuplicates(["record"])
     return pairs.join(sketches.select(F.col("record").alias("a"), F.col("size").alias("n"), F.col("sketch").alias("x")), "a").join(
@@ -249,7 +263,7 @@ def _within_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "a", "b", (F.col("n") + F.col("m")).alias("sizes"), "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts' whole shingle sets reach the threshold."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +278,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, bodies: DataFrame, words: int,
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     pairs = stored(_within_reach(stored(pairs), sets, percent))
-    bodies = stored(_rows_of(pairs, bodies).dropDuplicates(["record"]))
+    bodies = _bodies(texts, _rows_of(pairs, members))
     return pairs.join(bodies.select(F.col("record").alias("a"), F.col("text").alias("x")), "a").join(
         bodies.select(F.col("record").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(
         verify, "a long, b long")
