@@ -34,3 +34,8 @@ def money_share(amount: Column, value: Column, base: Column) -> Column:
     numerator = (amount.cast("decimal(20,4)") * value.cast("decimal(20,4)")).cast(_PRODUCT)
     denom = base.cast(_BASE)
     return F.when(denom != 0, F.round(numerator / denom, 2).cast(MONEY))
+
+
+def zero_money() -> Column:
+    """Nothing, as a money amount."""
+    return F.lit(0).cast(MONEY)

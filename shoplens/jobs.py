@@ -827,6 +827,15 @@ def seasonal_campaign_effect(spark: SparkSession, root: str) -> DataFrame:
     return effect(lake.fact_sales, rollup(lake.silver("mkt_spend"), lake.actions, lake.campaigns), lake.start, lake.end)
 
 
+def campaign_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each seasonal campaign on days that it shared with another one."""
+    from shoplens.plans.marketing import budget_rollup as rollup
+    from shoplens.plans.retention import campaign_overlap as overlap
+
+    lake = Lake(spark, root)
+    return overlap(lake.fact_sales, rollup(lake.silver("mkt_spend"), lake.actions, lake.campaigns))
+
+
 def cart_recovery_list(spark: SparkSession, root: str) -> DataFrame:
     """Customers who left a cart behind and haven't ordered since."""
     from shoplens.plans.browsing import cart_recovery_list as carts

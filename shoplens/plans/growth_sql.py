@@ -70,6 +70,15 @@ SELECT 1, count(*), NULL, (SELECT coalesce(sum(revenue), 0) FROM r WHERE day IN
        (SELECT count(*) FROM n WHERE day IN (SELECT day FROM q)), (SELECT avg(CAST(back AS INTEGER)) FROM n WHERE ripe AND day IN (SELECT day FROM q))
 FROM q HAVING count(*) > 0""")
 
+CAMPAIGN_OVERLAP_SQL = with_gold("""
+b AS (SELECT campaign_id, min(start_date) AS a, max(end_date) AS z FROM actions WHERE campaign_id IN (SELECT campaign_id FROM campaigns) GROUP BY 1),
+s AS (SELECT campaign_id, CAST(unnest(generate_series(a, z, INTERVAL 1 DAY)) AS DATE) AS day FROM b WHERE campaign_id <> 1 AND a <= z),
+d AS (SELECT s.*, (SELECT count(*) FROM s o WHERE o.day = s.day) AS n,
+             (SELECT CAST(coalesce(sum(net_revenue), 0) AS DOUBLE) FROM fact_sales WHERE sale_date = s.day) AS revenue FROM s)""", """
+SELECT campaign_id, count(*) AS days, count(*) FILTER (n > 1) AS shared_days, sum(revenue) AS revenue,
+       coalesce(sum(revenue) FILTER (n > 1), 0) AS shared_revenue, sum(revenue / n) AS credited_revenue
+FROM d GROUP BY 1""")
+
 CART_RECOVERY_LIST_SQL = with_gold(PRODUCTS_TAGGED_CTE + """,
 e AS (SELECT * FROM silver_events WHERE ga_session_id IS NOT NULL AND user_pseudo_id IS NOT NULL),
 s AS (SELECT ga_session_id, user_pseudo_id, max(event_timestamp) AS t FROM e GROUP BY 1, 2

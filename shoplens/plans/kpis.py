@@ -11,12 +11,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import MONEY
+from shoplens.functions.money import MONEY, zero_money
 from shoplens.functions.ranking import rank_within
 from shoplens.plans.stats import month_spine
 
-_ZERO = F.lit(0).cast(MONEY)
-
 
 def _ratio(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when den is 0 or NULL."""
@@ -47,7 +45,7 @@ def kpi_cac(dim_customer: DataFrame, payback: DataFrame, actions: DataFrame,
            .select("month_end", "channel", F.lit(None).cast(MONEY).alias("spend"),
                    F.lit(1).alias("_new")))
     both = spend.unionByName(new).groupBy("month_end", "channel").agg(
-        F.coalesce(F.sum("spend"), _ZERO).cast(MONEY).alias("spend"),
+        F.coalesce(F.sum("spend"), zero_money()).cast(MONEY).alias("spend"),
         F.sum("_new").cast("bigint").alias("new_customers"))
     return both.where((F.col("spend") > 0) | (F.col("new_customers") > 0)).select(
         "month_end", "channel", "spend", "new_customers",
@@ -66,9 +64,9 @@ def kpi_channel_return(payback: DataFrame, actions: DataFrame) -> DataFrame:
     rest are our definitions of the named indicators."""
     rows = payback.join(channel_of(actions), "action_id", "inner")
     sums = rows.rollup("channel").agg(
-        F.coalesce(F.sum("spend"), _ZERO).cast(MONEY).alias("spend"),
-        F.coalesce(F.sum("revenue"), _ZERO).cast(MONEY).alias("revenue"),
-        F.coalesce(F.sum("profit"), _ZERO).cast(MONEY).alias("profit"),
+        F.coalesce(F.sum("spend"), zero_money()).cast(MONEY).alias("spend"),
+        F.coalesce(F.sum("revenue"), zero_money()).cast(MONEY).alias("revenue"),
+        F.coalesce(F.sum("profit"), zero_money()).cast(MONEY).alias("profit"),
         F.grouping_id().alias("_total"))
     return sums.select(
         F.when(F.col("_total") == 0, F.col("channel")).alias("channel"),
@@ -83,8 +81,8 @@ def kpi_cumulative_return(payback: DataFrame) -> DataFrame:
     """Running spend against running attributed profit, month by month, with
     a break-even flag (our definition of the dashboard's return curve)."""
     monthly = payback.groupBy("month_end").agg(
-        F.coalesce(F.sum("spend"), _ZERO).cast(MONEY).alias("spend"),
-        F.coalesce(F.sum("profit"), _ZERO).cast(MONEY).alias("profit"))
+        F.coalesce(F.sum("spend"), zero_money()).cast(MONEY).alias("spend"),
+        F.coalesce(F.sum("profit"), zero_money()).cast(MONEY).alias("profit"))
     # One row per month of the period: a bounded, tiny window.
     upto = Window.orderBy("month_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = monthly.select(
@@ -369,11 +367,11 @@ def campaign_performance(payback: DataFrame, dim_customer: DataFrame, actions: D
                 .groupBy("campaign_id").agg(F.count(F.lit(1)).alias("_new")))
     out = campaigns.select("campaign_id", F.col("name").alias("campaign"), "code").join(
         money, "campaign_id", "left").join(acquired, "campaign_id", "left")
-    spend = F.coalesce(F.col("_spend"), _ZERO).cast(MONEY)
-    revenue = F.coalesce(F.col("_revenue"), _ZERO).cast(MONEY)
+    spend = F.coalesce(F.col("_spend"), zero_money()).cast(MONEY)
+    revenue = F.coalesce(F.col("_revenue"), zero_money()).cast(MONEY)
     new = F.coalesce(F.col("_new"), F.lit(0)).cast("bigint")
     return out.select("campaign_id", "campaign", "code", spend.alias("spend"), revenue.alias("revenue"),
-                      F.coalesce(F.col("_profit"), _ZERO).cast(MONEY).alias("profit"),
+                      F.coalesce(F.col("_profit"), zero_money()).cast(MONEY).alias("profit"),
                       _ratio(revenue, spend).alias("roas"), new.alias("new_customers"),
                       _ratio(spend, new).alias("cac"))
 

@@ -8,11 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import MONEY
+from shoplens.functions.money import MONEY, zero_money
 from shoplens.plans.dims import dim_calendar
 
-_ZERO = F.lit(0).cast(MONEY)
-
 
 def rfm_segment_moves(segments: DataFrame, start: dt.date) -> DataFrame:
     """Customers moving from each segment to each other one, per month-end after
@@ -35,8 +33,8 @@ def purchase_days(sales: DataFrame) -> DataFrame:
     aggregated before anything is ordered within a customer, so one who places a
     third of all orders is as small as any other."""
     days = sales.where("customer_id IS NOT NULL").groupBy("customer_id", "sale_date").agg(
-        F.countDistinct("order_id").alias("orders"), F.coalesce(F.sum("net_revenue"), _ZERO).alias("revenue"),
-        F.coalesce(F.sum("profit"), _ZERO).alias("profit"), F.max("action_id").alias("action_id"))
+        F.countDistinct("order_id").alias("orders"), F.coalesce(F.sum("net_revenue"), zero_money()).alias("revenue"),
+        F.coalesce(F.sum("profit"), zero_money()).alias("profit"), F.max("action_id").alias("action_id"))
     return days.withColumn("first_day", F.min("sale_date").over(Window.partitionBy("customer_id")))
 
 
@@ -69,9 +67,9 @@ def channel_customer_value(sales: DataFrame, payback: DataFrame, actions: DataFr
     customers = first_year.groupBy("customer_id").agg(
         F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"), F.max("action_id").alias("action_id"))
     won = customers.join(channels, "action_id", "left").select("channel", F.lit(1).alias("customers"), F.when(F.col("orders") == 1, 1).otherwise(0).alias("one_time"),
-                                                               "revenue", "profit", _ZERO.alias("spend"))
+                                                               "revenue", "profit", zero_money().alias("spend"))
     spent = payback.where(F.year("month_end") == year).join(channels, "action_id").select(
-        "channel", F.lit(0).alias("customers"), F.lit(0).alias("one_time"), _ZERO.alias("revenue"), _ZERO.alias("profit"), F.coalesce("spend", _ZERO).alias("spend"))
+        "channel", F.lit(0).alias("customers"), F.lit(0).alias("one_time"), zero_money().alias("revenue"), zero_money().alias("profit"), F.coalesce("spend", zero_money()).alias("spend"))
     total = won.unionByName(spent).groupBy("channel").agg(
         F.sum("customers").alias("customers"), F.sum("one_time").alias("one_time_buyers"),
         *[F.sum(c).cast(MONEY).alias(c) for c in ("revenue", "profit", "spend")]).where("customers > 0 OR spend > 0")
@@ -119,3 +117,18 @@ def seasonal_campaign_effect(sales: DataFrame, budgets: DataFrame, start: dt.dat
         (F.col("during") / F.col("days")).alias("daily_revenue"),
         F.when(seasonal_one & F.col("after_known"), F.col("after") / F.col("days")).alias("daily_after"),
         F.col("new").alias("new_customers"), F.when(F.col("ripe") > 0, F.col("returned") / F.col("ripe")).alias("return_share"))
+
+
+def campaign_overlap(sales: DataFrame, budgets: DataFrame, always_on: int = 1) -> DataFrame:
+    """Revenue in each seasonal campaign's days, the part of it from days when another
+    seasonal campaign ran too, and the revenue to credit it with when each day's is
+    split evenly among the campaigns running. Credits add up to the revenue of all
+    campaign days. Campaigns without dates, or that end before they start, are left out."""
+    running = budgets.where((F.col("campaign_id") != always_on) & (F.col("start_date") <= F.col("end_date"))).select(
+        "campaign_id", F.explode(F.sequence("start_date", "end_date", F.expr("interval 1 day"))).alias("day"))
+    together = running.groupBy("day").agg(F.count("*").alias("campaigns"))
+    by_day = sales.groupBy(F.col("sale_date").alias("day")).agg(F.sum("net_revenue").cast("double").alias("revenue"))
+    revenue, shared = F.coalesce("revenue", F.lit(0.0)), F.col("campaigns") > 1
+    return running.join(together, "day").join(by_day, "day", "left").groupBy("campaign_id").agg(
+        F.count("*").alias("days"), F.count_if(shared).alias("shared_days"), F.sum(revenue).alias("revenue"),
+        F.sum(F.when(shared, revenue).otherwise(0.0)).alias("shared_revenue"), F.sum(revenue / F.col("campaigns")).alias("credited_revenue"))

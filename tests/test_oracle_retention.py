@@ -13,6 +13,7 @@ CASES = [
     ("repurchase_timing", jobs.repurchase_timing, G.REPURCHASE_TIMING_SQL),
     ("channel_customer_value", jobs.channel_customer_value, G.CHANNEL_CUSTOMER_VALUE_SQL),
     ("seasonal_campaign_effect", jobs.seasonal_campaign_effect, G.SEASONAL_CAMPAIGN_EFFECT_SQL),
+    ("campaign_overlap", jobs.campaign_overlap, G.CAMPAIGN_OVERLAP_SQL),
     ("cart_recovery_list", jobs.cart_recovery_list, G.CART_RECOVERY_LIST_SQL),
     ("rfm_segment_moves", jobs.rfm_segment_moves, G.RFM_SEGMENT_MOVES_SQL),
     ("churn_browsing_signals", jobs.churn_browsing_signals, G.CHURN_BROWSING_SIGNALS_SQL),
