@@ -63,33 +63,34 @@ def _landed_rows(spark: SparkSession, bronze_path: str, days: list) -> DataFrame
     cond = F.col("event_day").isin(known) if known else F.lit(False)
     if any(d is None for d in days):
         cond = cond | F.col("event_day").isNull()
-    return landed.where(cond).select(*[F.col(c).alias(f"_old_{c}") for c in IDENTITY])
+    return landed.where(cond).select(*IDENTITY)
 
 
-def land_new_events(batch: DataFrame, bronze_path: str) -> None:
+def land_new_events(batch: DataFrame, bronze_path: str, rows_per_file: int = 2_000_000) -> None:
     """Write the batch's event identities that bronze does not hold yet.
 
-    Copies inside the batch collapse to one row carrying the smallest file;
-    identities already landed (by an earlier batch, or by an interrupted
-    attempt at this one) are removed by an anti join against just the
-    bronze partitions of the event days the batch touches. Re-running a
-    batch therefore writes nothing twice.
+    The batch's rows are grouped by identity together with those that bronze
+    holds for the event days the batch touches. Copies inside the batch
+    collapse to one row carrying the smallest file, and an identity already
+    landed (by an earlier batch, or by an interrupted attempt at this one) is
+    left out. Re-running a batch therefore writes nothing twice.
+
+    Rows are dealt out by day, so that one shuffle serves both the grouping
+    and the files: one file per day, or one per `rows_per_file` rows or so
+    of a busier day.
     """
     spark = batch.sparkSession
-    firsts = batch.groupBy(*IDENTITY).agg(F.min("load_file").alias("first_file")).withColumn(
-        "event_day", _event_day())
-    days = [r[0] for r in firsts.select("event_day").distinct().collect()]  # days in one batch
-    landed = _landed_rows(spark, bronze_path, days)
+    sizes = batch.groupBy(_event_day().alias("event_day")).agg(F.count(F.lit(1)).alias("n")).collect()  # days in one batch
+    rows = batch.select(*IDENTITY, "load_file", F.lit(False).alias("_landed"))
+    landed = _landed_rows(spark, bronze_path, [r.event_day for r in sizes])
     if landed is not None:
-        same = None
-        for c in IDENTITY:
-            term = F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-            same = term if same is None else same & term
-        firsts = firsts.join(landed, same, "left_anti")
-    # About one file per day; a very busy day is still split over tasks.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.xxhash64(*IDENTITY)
-    (firsts.repartitionByRange(n, F.col("event_day").asc(), spread.asc())
+        rows = rows.unionByName(landed.select("*", F.lit(None).cast("string").alias("load_file"), F.lit(True).alias("_landed")))
+    busy = [F.when(F.col("event_day").eqNullSafe(F.lit(r.event_day)), -(-r.n // rows_per_file)) for r in sizes if r.n > rows_per_file]
+    share = F.pmod(F.xxhash64(*IDENTITY), F.coalesce(*busy, F.lit(1)))
+    dealt = rows.withColumn("event_day", _event_day()).withColumn("_share", share).repartition("event_day", "_share")
+    firsts = dealt.groupBy("event_day", "_share", *IDENTITY).agg(
+        F.min("load_file").alias("first_file"), F.bool_or("_landed").alias("_landed"))
+    (firsts.where(~F.col("_landed")).select(*IDENTITY, "first_file", "event_day")
      .write.mode("append").partitionBy("event_day").parquet(bronze_path))
 
 

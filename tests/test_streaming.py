@@ -1,10 +1,11 @@
 """Streaming jobs on a tiny landing folder built here (made-up events)."""
 
+import glob
 import os
 import tempfile
 
 from shoplens.streaming.clickstream import (
-    LANDING_SCHEMA, count_new_sessions, read_bronze_events, read_daily_funnel, run_clickstream_dedup, run_daily_funnel,
+    LANDING_SCHEMA, count_new_sessions, land_new_events, read_bronze_events, read_daily_funnel, run_clickstream_dedup, run_daily_funnel,
 )
 
 DAY1 = 1704103200000000  # 2024-01-01 10:00 UTC
@@ -66,3 +67,28 @@ def test_daily_funnel_ignores_redelivery_and_bad_rows(spark):
     for rows in ([s1, v1, late], [bad_date]):
         count_new_sessions(spark.createDataFrame([r + ("again",) for r in rows], LANDING_SCHEMA), table)
         assert sorted((str(r.event_day), r.stage, r.sessions) for r in read_daily_funnel(spark, table).collect()) == got
+
+
+def test_a_batch_writes_one_file_per_day_and_more_for_a_busy_day(spark, tmp_path):
+    days = {"2024-01-01": 60, "2024-01-02": 5, "no date": 7}
+    rows = [_event("view_item", DAY1 + i, f"s{i}", date=day) for day, n in days.items() for i in range(n)]
+    batch = spark.createDataFrame([r + (f,) for r in rows for f in ("b", "a")], LANDING_SCHEMA)
+    bronze = f"{tmp_path}/bronze"
+
+    def files():
+        return {os.path.basename(d).split("=")[1]: len(glob.glob(f"{d}/part-*")) for d in glob.glob(f"{bronze}/event_day=*")}
+
+    land_new_events(batch, bronze)
+    assert files() == {"2024-01-01": 1, "2024-01-02": 1, "__HIVE_DEFAULT_PARTITION__": 1}
+    # The same events again, with some new ones: only these are written, a busy day's to several files.
+    more = [_event("view_item", DAY1 + i, f"s{i}", date="2024-01-01") for i in range(60, 160)] + [_event("view_item", DAY1, "new", date=None)]
+    again = batch.unionByName(spark.createDataFrame([r + ("c",) for r in more], LANDING_SCHEMA))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        land_new_events(again, bronze, rows_per_file=30)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    found = files()
+    assert found["2024-01-02"] == 1 and found["__HIVE_DEFAULT_PARTITION__"] == 2 and found["2024-01-01"] > 2
+    got = sorted((r.event_date or "", r.ga_session_id, r.first_file) for r in read_bronze_events(spark, bronze).collect())
+    assert got == sorted([(r[1], r[6], "a") for r in rows] + [(r[1] or "", r[6], "c") for r in more])
