@@ -115,12 +115,10 @@ def ingest_clickstream_files(spark: SparkSession, landing_root: str, bronze_path
 
 def _land(spark: SparkSession, landing_root: str, bronze_path: str, paths: list[str]) -> set[str]:
     """Write these files to bronze in one job; returns those that can't be read."""
-    rows = read_event_files(spark, landing_root, paths)
-    # Contiguous runs of files per task: one output file per export, and a
-    # very large export is still split over several tasks.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The scan gives each task whole exports, or a part of a very large one, so
+    # every export gets its own output without a shuffle.
     try:
-        (rows.repartitionByRange(n, F.col("source_file").asc(), F.col("event_timestamp").asc_nulls_last())
+        (read_event_files(spark, landing_root, paths)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(bronze_path))
     except Exception as error:

@@ -108,3 +108,23 @@ def test_landing_is_idempotent_without_a_landed_list(spark):
     report = ingest_clickstream_files(spark, landing, bronze).collect()
     assert [r.file for r in report] == ["ga_export_20240102_00.jsonl"]
     assert spark.read.parquet(bronze).count() == 3
+
+
+def test_landing_reads_and_writes_exports_without_a_shuffle(spark):
+    base = tempfile.mkdtemp(prefix="landing-test-")
+    landing, bronze = os.path.join(base, "landing"), os.path.join(base, "bronze")
+    names = [f"ga_export_2024010{i}_00.jsonl" for i in range(1, 5)]
+    for i, name in enumerate(names):
+        _write(os.path.join(landing, name), [f'{{"event_name": "view_item", "event_timestamp": {k}}}' for k in range(9 + i)])
+    context = spark.sparkContext
+    context.setJobGroup(base, "landing")
+    try:
+        report = ingest_clickstream_files(spark, landing, bronze)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(i) for i in tracker.getJobIdsForGroup(base)]
+    assert jobs and all(len(j.stageIds) == 1 for j in jobs)
+    for name in names:
+        assert len([f for f in os.listdir(os.path.join(bronze, f"source_file={name}")) if f.startswith("part-")]) == 1
+    assert sorted((r.file, r.rows) for r in report.collect()) == [(name, 9 + i) for i, name in enumerate(names)]
