@@ -14,6 +14,8 @@ Parts, and the documents within them, are in ascending order of doc_id.
 
 from __future__ import annotations
 
+import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -57,36 +59,61 @@ def _encoder(spec: str, by_word: bool, width: int):
     """A function from the UTF-8 bytes of texts to their ids as little-endian bytes."""
     from tokenizers import Tokenizer
 
+    # Each task has one core; threads of the tokenizer's own would only contend for it.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(spec)
     kind = f"<u{width}"
     known: dict[bytes, bytes] = {}
     pieces: dict[bytes, bytes] = {b"": b""}
+    suffix = json.loads(spec)["model"].get("end_of_word_suffix")
+    ends_word = np.zeros(max(tokenizer.get_vocab().values(), default=0) + 1, bool)
+    if suffix:
+        ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def tokenized(texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def tokenized_words(words: list[str]) -> list[bytes]:
+        """The ids of words of letters alone. They are tokenised as one text, which is
+        faster, and parted after each id that ends a word."""
+        (ids,) = tokenized([" ".join(words)])
+        ends = ((np.flatnonzero(ends_word[np.frombuffer(ids, kind)]) + 1) * width).tolist()
+        if len(ends) != len(words):  # a tokenizer that doesn't mark ends, or parts some word
+            return tokenized(words)
+        return [ids[i:j] for i, j in zip([0, *ends], ends, strict=False)]
 
     def encode(texts: list[bytes]) -> list[bytes]:
         if not by_word:
-            return [np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+            return tokenized([t.decode() for t in texts])
         split = [t.split() for t in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
         if len(pieces) > CACHED_PIECES:
             pieces.clear()
             pieces[b""] = b""
-        parts = {w: _pieces(w) for words in split for w in words if w not in known}
-        new = list({p for pair in parts.values() for p in pair if p not in pieces})
-        for piece, found in zip(new, tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False), strict=True):
-            pieces[piece] = np.array(found.ids, kind).tobytes()
-        known.update({w: pieces[a] + pieces[b] for w, (a, b) in parts.items()})
-        return [b"".join([known[w] for w in words]) for words in split]
+        words = set().union(*split).difference(known)
+        parts = [_pieces(w) for w in words]
+        new = {p: p.decode() for pair in parts for p in pair if p not in pieces}
+        for some, run in (({p: t for p, t in new.items() if t.isalpha()}, tokenized_words), ({p: t for p, t in new.items() if not t.isalpha()}, tokenized)):
+            if some:
+                pieces.update(zip(some, run(list(some.values())), strict=True))
+        known.update(zip(words, [pieces[a] + pieces[b] for a, b in parts], strict=True))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 
 
 def _pieces(word: bytes) -> tuple[bytes, bytes]:
     """A word in lower case and the punctuation after it, which are tokenised
-    apart. A word that may hold a special token is left whole."""
-    stem = word.rstrip(b".,;:!?")
-    if b"<" in word or not stem[-1:].isalnum():
+    apart. A word that may hold a special token is left whole, and so is one
+    that ends in anything but a digit or a letter of a European script."""
+    stem = word.rstrip(b".,;:!?%$&*#")
+    if b"<" in word:
         return word, b""
+    if not stem[-1:].isalnum():
+        last = stem[-2:].decode(errors="ignore")[-1:] if stem[-1:] > b"\x7f" else ""
+        if not (last.lower().isalpha() and "\xbf" < last < "\u0530"):  # some letter turns into a letter and a mark
+            return word, b""
     return stem.lower(), word[len(stem):]
 
 
@@ -119,8 +146,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), f"<u{width}"), minlength=vocabulary)
+            for some in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                total += np.bincount(np.frombuffer(b"".join(some.column(0).to_pylist()), f"<u{width}"), minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["token", "n"])
 

@@ -177,6 +177,19 @@ def test_token_files_hold_the_ids_of_whole_texts(spark, docs, no_docs, rows, tmp
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_words_are_tokenised_as_in_their_texts():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    # Made-up words: letters that change length in lower case, marks, runs of punctuation and contractions.
+    texts = ["plain words, and MORE words%%%", "caf\u00e9$$$ \u0130. cafe\u0301! \u4e2d. \u03a3\u03a3*", "it's 12.5% <b> a_b x\u00bb.", "", "<|endoftext|>. \u00c9T\u00c9#"]
+    whole = Tokenizer.from_str(spec)
+    assert token_files._encoder(spec, True, 4)([t.encode() for t in texts]) == [
+        np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert token_files._pieces("caf\u00e9$$$".encode()) == ("caf\u00e9".encode(), b"$$$")
+
+
 # Sharding
 
 def test_shards_take_turns_claiming_slots():
