@@ -18,9 +18,11 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,9 +31,12 @@ from shoplens.llm.store import stored
 
 # For each control byte the lengths of its four numbers; the lowest bits come first.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
-# Remembered by each Python worker, in about 250 MB. Pieces cost a run of the
-# tokenizer, words only a look at their pieces.
-CACHED_PIECES, CACHED_WORDS = 1_000_000, 300_000
+# Words that each Python worker remembers, in about 200 MB.
+CACHED_WORDS = 1_000_000
+# Bytes of text whose distinct words are looked up together; whole texts are tokenised in smaller batches.
+TEXT_BYTES = 1 << 23
+# Punctuation that is parted from the word before it.
+MARKS = tuple(b"%c" % c for c in b".,;:!?%$&*#")
 
 
 def encode_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -64,7 +69,6 @@ def _encoder(spec: str, by_word: bool, width: int):
     tokenizer = Tokenizer.from_str(spec)
     kind = f"<u{width}"
     known: dict[bytes, bytes] = {}
-    pieces: dict[bytes, bytes] = {b"": b""}
     suffix = json.loads(spec)["model"].get("end_of_word_suffix")
     ends_word = np.zeros(max(tokenizer.get_vocab().values(), default=0) + 1, bool)
     if suffix:
@@ -82,39 +86,48 @@ def _encoder(spec: str, by_word: bool, width: int):
             return tokenized(words)
         return [ids[i:j] for i, j in zip([0, *ends], ends, strict=False)]
 
-    def encode(texts: list[bytes]) -> list[bytes]:
+    def encode(texts: pa.Array | list[bytes]) -> list[bytes]:
+        texts = pa.array(texts, pa.string())
         if not by_word:
-            return tokenized([t.decode() for t in texts])
-        split = [t.split() for t in texts]
+            return tokenized(texts.to_pylist())
+        # Words come in lower case, but for texts that may hold a special token or a letter that joins the mark after it.
+        texts = pc.if_else(pc.match_substring_regex(texts, r"<|[A-Z]\pM"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
+        places = split.values.dictionary_encode()
+        words = places.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(known) > CACHED_WORDS:
             known.clear()
-        if len(pieces) > CACHED_PIECES:
-            pieces.clear()
-            pieces[b""] = b""
-        words = set().union(*split).difference(known)
-        parts = [_pieces(w) for w in words]
-        new = {p: p.decode() for pair in parts for p in pair if p not in pieces}
-        for some, run in (({p: t for p, t in new.items() if t.isalpha()}, tokenized_words), ({p: t for p, t in new.items() if not t.isalpha()}, tokenized)):
-            if some:
-                pieces.update(zip(some, run(list(some.values())), strict=True))
-        known.update(zip(words, [pieces[a] + pieces[b] for a, b in parts], strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        unseen = {*words}.difference(known)
+        parted = {w: _pieces(w) for w in unseen if w.endswith(MARKS)}
+        unseen.difference_update(parted)
+        unseen.update(set(chain.from_iterable(parted.values())).difference(known))
+        new = [w.decode() for w in unseen]
+        for some, run in (([w for w in new if w.isalpha()], tokenized_words), ([w for w in new if not w.isalpha()], tokenized)):
+            for i in range(0, len(some), 20_000):  # the tokenizer takes much memory for long texts
+                few = some[i:i + 20_000]
+                known.update(zip(map(str.encode, few), run(few), strict=True))
+        known.update([(w, known[stem] + known[marks]) for w, (stem, marks) in parted.items()])
+        # The ids of all words in their order lie in one buffer, which is cut at the ends of texts.
+        found = pa.array(map(known.__getitem__, words), pa.large_binary()).take(places.indices)
+        _, ends, data = found.buffers()
+        cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        return [data[i:j].to_pybytes() for i, j in pairwise(cuts)]
 
     return encode
 
 
 def _pieces(word: bytes) -> tuple[bytes, bytes]:
-    """A word in lower case and the punctuation after it, which are tokenised
-    apart. A word that may hold a special token is left whole, and so is one
-    that ends in anything but a digit or a letter of a European script."""
-    stem = word.rstrip(b".,;:!?%$&*#")
+    """A word and the punctuation after it, which are tokenised apart.
+    A word that may hold a special token is left whole, and so is one that ends in
+    anything but a digit or a letter of a European script."""
+    stem = word.rstrip(b"".join(MARKS))
     if b"<" in word:
         return word, b""
     if not stem[-1:].isalnum():
         last = stem[-2:].decode(errors="ignore")[-1:] if stem[-1:] > b"\x7f" else ""
         if not (last.lower().isalpha() and "\xbf" < last < "\u0530"):  # some letter turns into a letter and a mark
             return word, b""
-    return stem.lower(), word[len(stem):]
+    return stem, word[len(stem):]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False,
@@ -139,8 +152,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(spec, by_word, width)
         for batch in batches:
-            for some in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [x + end for x in encode(some.column(2).cast(pa.binary()).to_pylist())]
+            ends = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(ends // (TEXT_BYTES if by_word else TEXT_BYTES >> 3), prepend=-1)).tolist()
+            for i, j in pairwise([*cuts, batch.num_rows]):
+                some = batch.slice(i, j - i)
+                ids = [x + end for x in encode(some.column(2))]
                 yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), pa.array(ids, pa.binary())], ["id", "text_key", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -190,6 +190,18 @@ def test_words_are_tokenised_as_in_their_texts():
     assert token_files._pieces("caf\u00e9$$$".encode()) == ("caf\u00e9".encode(), b"$$$")
 
 
+def test_capitals_and_odd_characters_are_tokenised_as_in_their_texts():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    # Made-up texts: capitals that join the mark after them in lower case only, control characters and other kinds of space.
+    texts = ["J\u030cH\u0331a, J\u030c.", "T\u093c\u0308b!", "a\x1cB\x1f\x85c\xa0D\x0bE\u2003f", "  ", "Plain WORDS, Plain words."]
+    whole = Tokenizer.from_str(spec)
+    assert token_files._encoder(spec, True, 2)([t.encode() for t in texts]) == [
+        np.array(whole.encode(t, add_special_tokens=False).ids, "<u2").tobytes() for t in texts]
+
+
 # Sharding
 
 def test_shards_take_turns_claiming_slots():
