@@ -12,9 +12,6 @@ it covers, however long the stream has run.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,23 +139,33 @@ def count_new_sessions(batch: DataFrame, table_path: str) -> None:
     """Bring the daily funnel table up to date with a batch.
 
     A session counts once per day and stage however often its events are
-    delivered. Those counted so far are kept by day in `<table_path>_sessions`; the
-    batch adds what is missing there and counts its own days anew. Re-running a
-    batch therefore changes nothing.
+    delivered. Those counted so far are kept by day in `<table_path>_sessions`. The
+    batch is merged with those of its own days, which gives both the new counts of
+    these days and the sessions to add. They are added last, so a batch that was cut
+    off and runs again ends with the same counts.
     """
     spark, seen_path = batch.sparkSession, f"{table_path.rstrip('/')}_sessions"
-    keys = [f.name for f in SESSION_SCHEMA.fields]
-    reached = funnel_rows(batch).select(*keys).distinct().persist()
+    keys = SESSION_SCHEMA.fieldNames()
+    reached = funnel_rows(batch).select(*keys).persist()
     try:
         days = [r[0] for r in reached.select("event_day").distinct().collect()]  # days in one batch
         touched = F.col("event_day").isin(days) if days else F.lit(False)
-        seen = read_written(spark, seen_path, SESSION_SCHEMA).where(touched).select(*[F.col(c).alias(f"_{c}") for c in keys])
-        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
-        reached.join(seen, same, "left_anti").hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(seen_path)
+        seen = read_written(spark, seen_path, SESSION_SCHEMA).where(touched)
+        sessions = reached.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True))).groupBy(*keys).agg(
+            F.bool_or("_seen").alias("_seen")).persist()
+        try:
+            _write_daily_counts(sessions, table_path)
+            sessions.where(~F.col("_seen")).drop("_seen").hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(seen_path)
+        finally:
+            sessions.unpersist()
     finally:
         reached.unpersist()
-    counts = read_written(spark, seen_path, SESSION_SCHEMA).where(touched).groupBy("event_day", "stage").agg(F.count(F.lit(1)).alias("sessions"))
-    counts.select("event_day", "stage", stage_name(F.col("stage")).alias("stage_name"), "sessions").coalesce(1).write.mode("overwrite").option(
+
+
+def _write_daily_counts(sessions: DataFrame, table_path: str) -> None:
+    """Replace the daily funnel table's rows for the days of these sessions."""
+    counts = sessions.groupBy("event_day", "stage").agg(F.count(F.lit(1)).alias("sessions"))
+    counts.select("event_day", "stage", stage_name(F.col("stage")).alias("stage_name"), "sessions").hint("rebalance", "event_day").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(table_path)
 
 

@@ -2,8 +2,10 @@
 
 import glob
 import os
+import shutil
 import tempfile
 
+from shoplens.streaming import clickstream
 from shoplens.streaming.clickstream import (
     LANDING_SCHEMA, count_new_sessions, land_new_events, read_bronze_events, read_daily_funnel, run_clickstream_dedup, run_daily_funnel,
 )
@@ -69,6 +71,31 @@ def test_daily_funnel_ignores_redelivery_and_bad_rows(spark):
         assert sorted((str(r.event_day), r.stage, r.sessions) for r in read_daily_funnel(spark, table).collect()) == got
 
 
+def test_a_batch_reads_the_counted_sessions_once(spark, tmp_path, monkeypatch):
+    first = [_event("view_item", DAY1, "a"), _event("view_item", DAY1 + 1, "a"), _event("view_item", DAY1, None, pseudo=None)]
+    later = [*first, _event("view_item", DAY1 + 2, "b"), _event("view_item", DAY2, "a"), _event("view_item", None, "c")]
+    table, read = f"{tmp_path}/table", []
+    first, later = (spark.createDataFrame([e + ("file",) for e in rows], LANDING_SCHEMA) for rows in (first, later))
+
+    def counts(at):
+        return sorted((str(r.event_day), r.stage, r.sessions) for r in read_daily_funnel(spark, at).collect())
+
+    count_new_sessions(first, table)
+    # The first batch again, cut off between its two writes.
+    shutil.copytree(table, f"{tmp_path}/cut_off")
+    monkeypatch.setattr(clickstream, "read_written", lambda s, path, schema, f=clickstream.read_written: read.append(path) or f(s, path, schema))
+    for at in (table, f"{tmp_path}/cut_off"):
+        count_new_sessions(first, at)
+        assert counts(at) == [("2024-01-01", 2, 2)]
+        read.clear()
+        count_new_sessions(later, at)
+        assert read == [f"{at}_sessions"]
+        assert counts(at) == [("2024-01-01", 2, 3), ("2024-01-02", 2, 1)]
+        sessions = [tuple(r) for r in spark.read.parquet(f"{at}_sessions").collect()]
+        assert len(sessions) == len(set(sessions)) == 4
+        assert all(len(glob.glob(f"{day}/part-*")) == 1 for day in glob.glob(f"{at}/event_day=*"))
+
+
 def test_a_batch_writes_one_file_per_day_and_more_for_a_busy_day(spark, tmp_path):
     days = {"2024-01-01": 60, "2024-01-02": 5, "no date": 7}
     rows = [_event("view_item", DAY1 + i, f"s{i}", date=day) for day, n in days.items() for i in range(n)]
