Region funnel: shuffle sessions instead of each stage they reached

Symptom: kpi_funnel_by_region shuffled 448 MB for 84 MB of clickstream.
Evidence: Each session was shuffled twice with a row for every stage it had reached, and the search for regions shuffled all sessions twice more, although most have no region.
Fix: A session has one row per month with a flag for each stage, and only events with a region take part in finding a session's region. No broadcast is asked for. kpi_funnel_by_traffic shares the first part.
Effect: at 1 GB of input CPU 800 -> 627 s, shuffle 4.65 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 3909 -> 2910 s, shuffle 28.01 -> 10.58 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 6.71 GB, longest task 44 -> 50 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 773 -> 659 s, shuffle 4.76 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -88,18 +88,20 @@ def _funnel_split(events: DataFrame, start: dt.date, end: dt.date, per_session:
     has the session key and `_value`), with each value's share of the
     month's and stage's sessions.
 
-    Events collapse to distinct (month, stage, session) before meeting the
-    per-session attribute, so the join carries sessions, not events.
+    Events collapse to one row per session and month, with a flag for each
+    stage, before meeting the per-session attribute, so the join carries
+    sessions, not events. Sessions that `per_session` lacks have a NULL value.
     """
-    visits = staged_events(events, start, end).select(
-        "month_end", "stage", "ga_session_id", "user_pseudo_id").distinct()
+    stages = {str(number): F.col("stage") == number for number, _ in STAGES}
+    visits = staged_events(events, start, end).groupBy("month_end", "ga_session_id", "user_pseudo_id").agg(
+        *[F.bool_or(reached).alias(stage) for stage, reached in stages.items()])
     # NULL-safe join: NULL session ids and pseudo ids are values too.
     s = visits.alias("e").join(
         per_session.alias("a"),
         F.col("e.ga_session_id").eqNullSafe(F.col("a.ga_session_id"))
         & F.col("e.user_pseudo_id").eqNullSafe(F.col("a.user_pseudo_id")), "left")
-    counts = s.groupBy(F.col("e.month_end").alias("month_end"), F.col("a._value").alias(name),
-                       F.col("e.stage").alias("stage")).agg(F.count(F.lit(1)).alias("sessions"))
+    counts = s.groupBy("month_end", F.col("a._value").alias(name)).agg(*[F.count_if(stage).alias(stage) for stage in stages])
+    counts = counts.unpivot(["month_end", name], [*stages], "stage", "sessions").where(F.col("sessions") > 0)
     total = F.sum("sessions").over(Window.partitionBy("month_end", "stage"))
     return counts.select("month_end", name, F.col("stage").cast("int").alias("stage"),
                          "sessions", (F.col("sessions") / total).alias("share"))
@@ -109,7 +111,8 @@ def funnel_by_region(events: DataFrame, start: dt.date, end: dt.date) -> DataFra
     """Monthly stage counts split by the session's region (the smallest
     region any of its events carries, NULL when none), with each region's
     share of the month's and stage's sessions."""
-    region = events.groupBy("ga_session_id", "user_pseudo_id").agg(F.min("region").alias("_value"))
+    known = events.where(F.col("region").isNotNull())
+    region = known.groupBy("ga_session_id", "user_pseudo_id").agg(F.min("region").alias("_value"))
     return _funnel_split(events, start, end, region, "region")
 
 

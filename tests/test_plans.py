@@ -95,3 +95,21 @@ def test_daily_shares_with_zero_budgets_are_zero(spark):
                                     "action_id long, campaign_id long, budget double, start_date date, end_date date")
     day = dt.date(2024, 1, 1)
     assert [r.share for r in campaign_daily_share(actions, day, day).collect()] == [0.0, 0.0]
+
+
+def test_the_region_funnel_shuffles_sessions_not_their_stages(spark):
+    import datetime as dt
+
+    from shoplens.plans.funnel import funnel_by_region
+
+    january, february, march = (1704103200000000 + days * 86_400_000_000 for days in (0, 31, 60))
+    # Made-up events: a session over two months with its regions on other events, one without ids, one without a region.
+    rows = [("session_start", january, "a", "p", None), ("view_item", january, "a", "p", None), ("view_item", january, "a", "p", "SP"),
+            ("purchase", february, "a", "p", None), ("scroll", january, "a", "p", "RJ"), ("view_item", march, "a", "p", "AC"),
+            ("view_item", january, None, None, "SP"), ("view_item", january, "b", "p", None), ("view_item", None, "b", "p", None)]
+    events = spark.createDataFrame(rows, "event_name string, event_timestamp long, ga_session_id string, user_pseudo_id string, region string")
+    funnel = funnel_by_region(events, dt.date(2024, 1, 1), dt.date(2024, 2, 29))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", _plan(funnel))
+    assert keys and not any("stage" in k and "ga_session_id" in k for k in keys)
+    got = {(r.month_end.month, r.region, r.stage): (r.sessions, round(r.share, 3)) for r in funnel.collect()}
+    assert got == {(1, "AC", 1): (1, 1.0), (1, "AC", 2): (1, 0.333), (1, "SP", 2): (1, 0.333), (1, None, 2): (1, 0.333), (2, "AC", 5): (1, 1.0)}
